@@ -1,0 +1,6 @@
+"""No streaming jobs.
+
+The marketplace reports are rebuilt in full from each monthly export, so every job
+in this package is a batch DataFrame job. Incremental or real-time refresh is out
+of scope; this package exists so that a future streaming load has an obvious home.
+"""
