@@ -40,6 +40,12 @@ def delivered_lines(wh: Warehouse, period: Period | None = ALL_TIME, order_colum
     return wh.fact_order_items.join(orders, "order_id", "inner")
 
 
+def _month_end(first_day):
+    import calendar
+
+    return first_day.replace(day=calendar.monthrange(first_day.year, first_day.month)[1])
+
+
 def _in_calendar(wh: Warehouse) -> F.Column:
     # The calendar is one contiguous range, so an inner join to it is a range test.
     return in_period(F.col("purchase_date"), wh.calendar)
