@@ -1,0 +1,287 @@
+"""Reference SQL (DuckDB dialect) for the business queries, default parameters.
+
+Each constant is the warehouse prefix plus the query; rounding uses the same exact
+half-away-from-zero rule as the jobs.
+"""
+
+from __future__ import annotations
+
+from marketlens.operators.reference_sql import WAREHOUSE_VIEWS
+from marketlens.sqltext import exact_round_sql as r
+
+P = "DATE '2017-01-01' AND DATE '2018-07-31'"
+CAL = "DATE '2016-01-01' AND DATE '2018-12-31'"
+
+_DL = """
+, dl AS (
+    SELECT i.*, o.purchase_date FROM fact_order_items i JOIN fact_orders o ON o.order_id = i.order_id
+    WHERE o.order_status = 'delivered'
+)
+"""
+_OD = """
+, od AS (SELECT * FROM fact_orders WHERE order_status = 'delivered')
+"""
+
+_HEADLINE = f"""
+SELECT CAST(SUM(price) AS DOUBLE) AS total_revenue, COUNT(*) AS units_sold,
+       COUNT(DISTINCT order_id) AS total_orders,
+       {r('SUM(price)', 'COUNT(DISTINCT order_id)', 2, n_scale=2)} AS average_order_value,
+       COUNT(DISTINCT customer_unique_id) AS active_customers
+FROM dl
+"""
+
+HEADLINE_ALL_TIME = WAREHOUSE_VIEWS + _DL + _HEADLINE
+HEADLINE_PERIOD = WAREHOUSE_VIEWS + _DL + _HEADLINE + f" WHERE purchase_date BETWEEN {P}"
+
+MONTHLY_REVENUE_TREND = WAREHOUSE_VIEWS + _DL + f"""
+, m AS (
+    SELECT strftime(purchase_date, '%Y-%m') AS year_month, SUM(price) AS revenue,
+           COUNT(DISTINCT order_id) AS orders, MIN(purchase_date) AS first_sale
+    FROM dl WHERE purchase_date BETWEEN {CAL} GROUP BY 1
+), t AS (SELECT *, LAG(revenue) OVER (ORDER BY year_month) AS prior FROM m)
+SELECT year_month, CAST(revenue AS DOUBLE) AS revenue, orders,
+       {r('revenue', 'orders', 2, n_scale=2)} AS average_order_value,
+       {r('revenue - prior', 'prior', 1, 100, 2, 2)} AS revenue_mom_pct
+FROM t WHERE first_sale BETWEEN {P} ORDER BY year_month
+"""
+
+CATEGORY_MIX = WAREHOUSE_VIEWS + _DL + f"""
+, c AS (
+    SELECT p.category, SUM(dl.price) AS revenue, COUNT(*) AS units, COUNT(DISTINCT dl.order_id) AS orders,
+           SUM(dl.freight_value) AS freight
+    FROM dl JOIN dim_product p ON p.product_id = dl.product_id
+    WHERE dl.purchase_date BETWEEN {P} GROUP BY p.category
+), t AS (SELECT *, SUM(revenue) OVER () AS total FROM c)
+SELECT category, CAST(revenue AS DOUBLE) AS revenue, units AS units_sold, orders,
+       {r('revenue', 'orders', 2, n_scale=2)} AS average_order_value,
+       {r('revenue', 'total', 1, 100, 2, 2)} AS revenue_share_pct,
+       {r('freight', 'revenue', 1, 100, 2, 2)} AS freight_cost_ratio_pct
+FROM t ORDER BY t.revenue DESC, category ASC
+"""
+
+_PREV = "DATE '2016-12-01' AND DATE '2018-06-30'"
+
+CATEGORY_MOM_MATERIAL = WAREHOUSE_VIEWS + _DL + f"""
+, c AS (
+    SELECT p.category,
+           SUM(dl.price) FILTER (WHERE dl.purchase_date BETWEEN {P}) AS cur,
+           SUM(dl.price) FILTER (WHERE dl.purchase_date BETWEEN {_PREV}) AS prev
+    FROM dl JOIN dim_product p ON p.product_id = dl.product_id GROUP BY p.category
+), t AS (SELECT *, SUM(cur) OVER () AS total FROM c WHERE cur IS NOT NULL)
+SELECT category, CAST(cur AS DOUBLE) AS revenue,
+       CASE WHEN cur >= 50000 THEN {r('cur - prev', 'prev', 1, 100, 2, 2)} END AS revenue_mom_pct_material,
+       {r('cur', 'total', 1, 100, 2, 2)} AS revenue_share_pct
+FROM t
+ORDER BY CASE WHEN cur >= 50000 AND prev <> 0 THEN CAST(cur - prev AS DOUBLE) / CAST(prev AS DOUBLE) END
+         DESC NULLS LAST, cur DESC, category
+"""
+
+CATEGORY_MOM_TOTAL = WAREHOUSE_VIEWS + _DL + f"""
+, t AS (
+    SELECT SUM(price) FILTER (WHERE purchase_date BETWEEN {P}) AS cur,
+           SUM(price) FILTER (WHERE purchase_date BETWEEN {_PREV}) AS prev
+    FROM dl
+)
+SELECT 'Total' AS category, CAST(cur AS DOUBLE) AS revenue,
+       {r('cur - prev', 'prev', 1, 100, 2, 2)} AS revenue_mom_pct_material, 100.0 AS revenue_share_pct
+FROM t
+"""
+
+_REPEAT = f"""
+, per AS (SELECT customer_unique_id, COUNT(DISTINCT order_id) AS n FROM dl {{where}} GROUP BY 1)
+SELECT COUNT(*) AS active_customers, COUNT(*) FILTER (WHERE n > 1) AS repeat_customers,
+       {r('COUNT(*) FILTER (WHERE n > 1)', 'COUNT(*)', 2, 100)} AS repeat_purchase_rate_pct
+FROM per
+"""
+
+REPEAT_RATE_LIFETIME = WAREHOUSE_VIEWS + _DL + _REPEAT.format(where="")
+REPEAT_RATE_PERIOD = WAREHOUSE_VIEWS + _DL + _REPEAT.format(where=f"WHERE purchase_date BETWEEN {P}")
+
+NEW_VS_RETURNING = WAREHOUSE_VIEWS + _DL + f"""
+, a AS (SELECT DISTINCT customer_unique_id FROM dl WHERE purchase_date BETWEEN {P})
+SELECT COUNT(*) AS active_customers,
+       COUNT(*) FILTER (WHERE c.first_order_date BETWEEN {P}) AS new_customers,
+       COUNT(*) - COUNT(*) FILTER (WHERE c.first_order_date BETWEEN {P}) AS returning_customers
+FROM a JOIN dim_customer c ON c.customer_unique_id = a.customer_unique_id
+"""
+
+NEW_VS_RETURNING_MONTHLY = WAREHOUSE_VIEWS + _DL + f"""
+, a AS (
+    SELECT DISTINCT strftime(purchase_date, '%Y-%m') AS year_month, customer_unique_id FROM dl
+    WHERE purchase_date BETWEEN {P} AND purchase_date BETWEEN {CAL}
+)
+SELECT a.year_month, COUNT(*) AS active_customers,
+       COUNT(*) FILTER (WHERE strftime(c.first_order_date, '%Y-%m') = a.year_month) AS new_customers,
+       COUNT(*) - COUNT(*) FILTER (WHERE strftime(c.first_order_date, '%Y-%m') = a.year_month) AS returning_customers
+FROM a JOIN dim_customer c ON c.customer_unique_id = a.customer_unique_id
+GROUP BY a.year_month ORDER BY a.year_month
+"""
+
+REVENUE_BY_CUSTOMER_STATE = WAREHOUSE_VIEWS + _DL + f"""
+, s AS (
+    SELECT c.most_recent_customer_state AS customer_state, SUM(dl.price) AS revenue,
+           COUNT(DISTINCT dl.customer_unique_id) AS active, COUNT(DISTINCT dl.order_id) AS orders
+    FROM dl JOIN dim_customer c ON c.customer_unique_id = dl.customer_unique_id
+    WHERE dl.purchase_date BETWEEN {P} GROUP BY 1
+)
+SELECT customer_state, CAST(revenue AS DOUBLE) AS revenue, active AS active_customers,
+       {r('revenue', 'active', 2, n_scale=2)} AS revenue_per_customer,
+       {r('revenue', 'orders', 2, n_scale=2)} AS average_order_value
+FROM s ORDER BY s.revenue DESC, customer_state ASC NULLS FIRST
+"""
+
+SELLER_CONCENTRATION = WAREHOUSE_VIEWS + _DL + f"""
+, s AS (SELECT seller_id, SUM(price) AS revenue FROM dl WHERE purchase_date BETWEEN {P} GROUP BY 1),
+  ranked AS (SELECT *, ROW_NUMBER() OVER (ORDER BY revenue DESC, seller_id) AS rn FROM s),
+  t AS (SELECT COUNT(*) AS sellers, SUM(revenue) AS total, SUM(revenue) FILTER (WHERE rn <= 10) AS top FROM ranked)
+SELECT sellers AS total_sellers, {r('top', 'total', 1, 100, 2, 2)} AS top_10_seller_revenue_share_pct FROM t
+"""
+
+TOP_SELLERS = WAREHOUSE_VIEWS + _DL + f"""
+SELECT dl.seller_id, s.seller_state, CAST(SUM(dl.price) AS DOUBLE) AS revenue, COUNT(DISTINCT dl.order_id) AS orders
+FROM dl JOIN dim_seller s ON s.seller_id = dl.seller_id
+WHERE dl.purchase_date BETWEEN {P}
+GROUP BY dl.seller_id, s.seller_state
+ORDER BY SUM(dl.price) DESC, dl.seller_id LIMIT 15
+"""
+
+_SCORECARD = WAREHOUSE_VIEWS + _DL + f"""
+, so AS (
+    SELECT DISTINCT i.seller_id, i.order_id, o.order_status, o.is_late
+    FROM fact_order_items i JOIN fact_orders o ON o.order_id = i.order_id
+    WHERE o.purchase_date BETWEEN {P}
+), rv AS (
+    SELECT so.seller_id, COUNT(DISTINCT r.review_id) AS review_count, SUM(r.review_score) AS s, COUNT(*) AS n
+    FROM so JOIN fact_reviews r ON r.order_id = so.order_id GROUP BY 1
+), dv AS (
+    SELECT seller_id, COUNT(*) AS delivered, COUNT(*) FILTER (WHERE is_late = 1) AS late
+    FROM so WHERE order_status = 'delivered' GROUP BY 1
+), rev AS (SELECT seller_id, SUM(price) AS revenue FROM dl WHERE purchase_date BETWEEN {P} GROUP BY 1),
+card AS (
+    SELECT rv.seller_id, ds.seller_state, COALESCE(rev.revenue, 0) AS revenue, rv.review_count, rv.s, rv.n,
+           dv.delivered, dv.late
+    FROM rv JOIN dim_seller ds ON ds.seller_id = rv.seller_id
+    LEFT JOIN dv ON dv.seller_id = rv.seller_id LEFT JOIN rev ON rev.seller_id = rv.seller_id
+)
+"""
+
+_SCORECARD_COLUMNS = f"""
+SELECT seller_id, seller_state, CAST(revenue AS DOUBLE) AS revenue, review_count,
+       {r('s', 'n', 2)} AS avg_review_score, {r('late', 'delivered', 1, 100)} AS late_delivery_rate_pct
+FROM card
+"""
+
+WORST_SELLERS = _SCORECARD + _SCORECARD_COLUMNS + """
+WHERE review_count >= 20 ORDER BY CAST(s AS DOUBLE) / n, seller_id LIMIT 20
+"""
+
+SELLER_WATCHLIST = _SCORECARD + _SCORECARD_COLUMNS + """
+WHERE review_count >= 20 AND CAST(s AS DOUBLE) / n < 3.5 ORDER BY CAST(s AS DOUBLE) / n, seller_id
+"""
+
+CANCELLATION_RATES = WAREHOUSE_VIEWS + f"""
+, o AS (
+    SELECT f.order_status IN ('canceled', 'unavailable') AS cancelled,
+           EXISTS (SELECT 1 FROM fact_order_items i WHERE i.order_id = f.order_id) AS has_lines
+    FROM fact_orders f WHERE f.purchase_date BETWEEN {P}
+)
+SELECT {r('COUNT(*) FILTER (WHERE cancelled)', 'COUNT(*)', 1, 100)} AS marketplace_cancellation_rate_pct,
+       {r('COUNT(*) FILTER (WHERE cancelled AND has_lines)', 'COUNT(*) FILTER (WHERE has_lines)', 1, 100)}
+           AS seller_scoped_cancellation_rate_pct
+FROM o
+"""
+
+DELIVERY_HEADLINE = WAREHOUSE_VIEWS + _OD + f"""
+, p AS (SELECT * FROM od WHERE purchase_date BETWEEN {P}),
+  a AS (SELECT SUM(delivery_days) AS ds, COUNT(delivery_days) AS dn, COUNT(*) AS n,
+               COUNT(*) FILTER (WHERE is_late = 0) AS on_time, COUNT(*) FILTER (WHERE is_late = 1) AS late FROM p),
+  b AS (SELECT SUM(r.review_score) AS s, COUNT(r.review_score) AS c
+        FROM fact_reviews r WHERE r.order_id IN (SELECT order_id FROM p))
+SELECT {r('ds', 'dn', 1)} AS average_delivery_days, {r('on_time', 'n', 1, 100)} AS on_time_delivery_rate_pct,
+       {r('late', 'n', 1, 100)} AS late_delivery_rate_pct, {r('s', 'c', 2)} AS average_review_score
+FROM a, b
+"""
+
+REVIEW_GAP = WAREHOUSE_VIEWS + _OD + f"""
+, rows AS (
+    SELECT r.review_score, o.is_late FROM fact_reviews r JOIN od o ON o.order_id = r.order_id
+    WHERE o.purchase_date BETWEEN {P}
+), t AS (
+    SELECT COUNT(*) FILTER (WHERE is_late = 0) AS c0, SUM(review_score) FILTER (WHERE is_late = 0) AS s0,
+           COUNT(*) FILTER (WHERE is_late = 1) AS c1, SUM(review_score) FILTER (WHERE is_late = 1) AS s1
+    FROM rows
+)
+SELECT c0 AS on_time_reviews, {r('s0', 'c0', 2)} AS avg_review_score_on_time,
+       c1 AS late_reviews, {r('s1', 'c1', 2)} AS avg_review_score_late,
+       {r('s0 * c1 - s1 * c0', 'c0 * c1', 2)} AS late_delivery_review_gap
+FROM t
+"""
+
+REVIEW_COVERAGE_ALL_TIME = WAREHOUSE_VIEWS + _OD + f"""
+, t AS (
+    SELECT COUNT(*) FILTER (WHERE order_id IN (SELECT order_id FROM fact_reviews)) AS reviewed, COUNT(*) AS delivered
+    FROM od
+)
+SELECT reviewed, delivered, {r('reviewed', 'delivered', 2, 100)} AS coverage_pct FROM t
+"""
+
+REVIEW_COVERAGE_MONITOR = WAREHOUSE_VIEWS + _OD + f"""
+, t AS (
+    SELECT COUNT(*) FILTER (WHERE order_id IN (SELECT order_id FROM fact_reviews)) AS reviewed, COUNT(*) AS delivered
+    FROM od
+)
+SELECT reviewed, delivered, {r("reviewed", "delivered", 2, 100)} AS coverage_pct, CAST(99.33 AS DOUBLE) AS baseline_pct,
+       CASE WHEN delivered > 0 THEN reviewed * 100.0 < 99.33 * delivered END AS below_baseline
+FROM t
+"""
+
+LATE_RATE_BY_STATE = WAREHOUSE_VIEWS + _OD + f"""
+, s AS (
+    SELECT c.most_recent_customer_state AS customer_state, COUNT(*) AS n, SUM(o.delivery_days) AS ds,
+           COUNT(o.delivery_days) AS dn, COUNT(*) FILTER (WHERE o.is_late = 1) AS late
+    FROM od o JOIN dim_customer c ON c.customer_unique_id = o.customer_unique_id
+    WHERE o.purchase_date BETWEEN {P} GROUP BY 1
+)
+SELECT customer_state, n AS delivered_orders, {r('ds', 'dn', 1)} AS average_delivery_days,
+       {r('late', 'n', 1, 100)} AS late_delivery_rate_pct
+FROM s ORDER BY late_delivery_rate_pct DESC, customer_state ASC NULLS FIRST
+"""
+
+MONTHLY_DELIVERY_TREND = WAREHOUSE_VIEWS + _OD + f"""
+, m AS (
+    SELECT strftime(purchase_date, '%Y-%m') AS year_month, COUNT(*) AS n, SUM(delivery_days) AS ds,
+           COUNT(delivery_days) AS dn, COUNT(*) FILTER (WHERE is_late = 0) AS on_time
+    FROM od WHERE purchase_date BETWEEN {P} AND purchase_date BETWEEN {CAL} GROUP BY 1
+)
+SELECT year_month, n AS delivered_orders, {r('ds', 'dn', 1)} AS average_delivery_days,
+       {r('on_time', 'n', 1, 100)} AS on_time_delivery_rate_pct
+FROM m ORDER BY year_month
+"""
+
+
+def business_sql() -> dict[str, str]:
+    """Reference SQL of the business queries at their default parameters."""
+    return {
+        "headline_all_time": HEADLINE_ALL_TIME,
+        "headline_period": HEADLINE_PERIOD,
+        "monthly_revenue_trend": MONTHLY_REVENUE_TREND,
+        "category_mix": CATEGORY_MIX,
+        "category_mom_material": CATEGORY_MOM_MATERIAL,
+        "category_mom_total": CATEGORY_MOM_TOTAL,
+        "repeat_rate_lifetime": REPEAT_RATE_LIFETIME,
+        "repeat_rate_period": REPEAT_RATE_PERIOD,
+        "new_vs_returning": NEW_VS_RETURNING,
+        "new_vs_returning_monthly": NEW_VS_RETURNING_MONTHLY,
+        "revenue_by_customer_state": REVENUE_BY_CUSTOMER_STATE,
+        "seller_concentration": SELLER_CONCENTRATION,
+        "top_sellers": TOP_SELLERS,
+        "worst_sellers": WORST_SELLERS,
+        "seller_watchlist": SELLER_WATCHLIST,
+        "cancellation_rates": CANCELLATION_RATES,
+        "delivery_headline": DELIVERY_HEADLINE,
+        "review_gap": REVIEW_GAP,
+        "review_coverage_all_time": REVIEW_COVERAGE_ALL_TIME,
+        "review_coverage_monitor": REVIEW_COVERAGE_MONITOR,
+        "late_rate_by_state": LATE_RATE_BY_STATE,
+        "monthly_delivery_trend": MONTHLY_DELIVERY_TREND,
+    }

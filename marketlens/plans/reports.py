@@ -292,5 +292,10 @@ REPORT_DATASETS = {
     "delivery_review_cards": delivery_review_cards,
 }
 
-# Datasets written ordered by month.
-MONTHLY_DATASETS = ("executive_monthly", "category_top_trend", "customer_monthly", "delivery_monthly")
+# Datasets written ordered by month, with their sort columns.
+MONTHLY_DATASETS = {
+    "executive_monthly": ["year_month"],
+    "category_top_trend": ["year_month", "category"],
+    "customer_monthly": ["year_month"],
+    "delivery_monthly": ["year_month"],
+}

@@ -1,0 +1,21 @@
+"""Helpers for writing reference SQL (DuckDB dialect) that rounds like the jobs do."""
+
+from __future__ import annotations
+
+
+def exact_round_sql(n: str, d: str, places: int, multiplier: int = 1, n_scale: int = 0, d_scale: int = 0) -> str:
+    """SQL for ``multiplier * n / d`` rounded half away from zero with wide integers."""
+    big_n = f"CAST(({n}) * {10 ** n_scale} AS HUGEINT)"
+    big_d = f"CAST(({d}) * {10 ** d_scale} AS HUGEINT)"
+    exponent = places + d_scale - n_scale
+    top = f"abs({big_n}) * {multiplier}"
+    bottom = f"abs({big_d})"
+    if exponent >= 0:
+        top = f"{top} * {10 ** exponent}"
+    else:
+        bottom = f"{bottom} * {10 ** (-exponent)}"
+    sign = f"(CASE WHEN ({big_n}) < 0 THEN -1 ELSE 1 END) * (CASE WHEN ({big_d}) < 0 THEN -1 ELSE 1 END)"
+    return (
+        f"(CASE WHEN ({big_d}) <> 0 THEN CAST({sign} * ((2 * {top} + {bottom}) // (2 * {bottom})) AS DOUBLE)"
+        f" / {float(10 ** places)} END)"
+    )
