@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import date_attribute, date_key, lit_date
 from marketlens.operators.staging import StagedTables, stage
 from marketlens.params import DEFAULT_CALENDAR, DELIVERED, Period
-from marketlens.sources.raw import raw_from_folder
+from marketlens.sources.raw import RawTables, raw_from_folder
 
 # Calendars longer than this are almost certainly a mistake in the bounds; the
 # calendar is broadcast to the facts, so its size must stay bounded.
@@ -168,10 +168,21 @@ def build_warehouse(spark: SparkSession, staged: StagedTables, calendar: Period
     )
 
 
+_PLANNED: dict[tuple, tuple[RawTables, Warehouse]] = {}
+
+
 def warehouse_from_exports(spark: SparkSession, folder: str, calendar: Period = DEFAULT_CALENDAR) -> Warehouse:
     """A lazy warehouse planned straight from the Parquet exports in ``folder``.
 
     Queries over it read only the columns and rows they need from the exports; a
-    stored warehouse (see ``plans.pipeline``) is the production path.
+    stored warehouse (see ``plans.pipeline``) is the production path. The plan is
+    reused while the raw plan is (that is, while the export files are unchanged).
     """
-    return build_warehouse(spark, stage(raw_from_folder(spark, folder)), calendar)
+    raw = raw_from_folder(spark, folder)
+    key = (id(spark), folder.rstrip("/"), calendar)
+    cached = _PLANNED.get(key)
+    if cached is not None and cached[0] is raw:
+        return cached[1]
+    wh = build_warehouse(spark, stage(raw), calendar)
+    _PLANNED[key] = (raw, wh)
+    return wh

@@ -61,7 +61,8 @@ def _compatible(declared, found) -> bool:
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    df = spark.read.parquet(path)
+    found = {f.name: f.dataType for f in df.schema.fields}
     for field in schema.fields:
         if field.name not in found:
             raise RawSchemaError(f"{path}: column {field.name} is missing")
@@ -70,8 +71,12 @@ def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFra
                 f"{path}: column {field.name} is {found[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
             )
-    df = spark.read.parquet(path)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(
+        [
+            (F.col(f.name) if found[f.name] == f.dataType else F.col(f.name).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool) -> DataFrame:
@@ -87,7 +92,8 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType, multiline: boo
     return df.select([f.name for f in schema.fields])
 
 
-def _export_path(spark: SparkSession, folder: str, table: str, fmt: str) -> tuple[str, str]:
+def _export_path(spark: SparkSession, folder: str, table: str, fmt: str) -> tuple[str, str, str]:
+    """The export's path, its format and a fingerprint of its files (name, size, mtime)."""
     base = folder.rstrip("/")
     candidates = [fmt] if fmt != "auto" else ["parquet", "csv"]
     jvm = spark.sparkContext._jvm
@@ -95,11 +101,22 @@ def _export_path(spark: SparkSession, folder: str, table: str, fmt: str) -> tupl
     for kind in candidates:
         path = f"{base}/{table}.{kind}"
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        if hpath.getFileSystem(conf).exists(hpath):
-            return path, kind
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath):
+            files = fs.listFiles(hpath, True)
+            entries = []
+            while files.hasNext():
+                status = files.next()
+                entries.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+            return path, kind, "|".join(sorted(entries))
     raise RawSchemaError(f"raw export {table} not found in {folder} (looked for {candidates})")
 
 
+# Planned (lazy) raw tables per session and folder, reused while the files are
+# unchanged: listing and footer reads are the fixed cost of planning a job.
+_PLANNED: dict[tuple, tuple[str, RawTables]] = {}
+
+
 def load_raw_exports(spark: SparkSession, folder: str, fmt: str = "auto") -> RawTables:
     """Read the eight exports of ``folder`` (``<table>.parquet`` or ``<table>.csv``).
 
@@ -107,14 +124,22 @@ def load_raw_exports(spark: SparkSession, folder: str, fmt: str = "auto") -> Raw
     a missing column or a type mismatch raises ``RawSchemaError`` (text values that do
     not parse fail the read itself).
     """
+    located = {table: _export_path(spark, folder, table, fmt) for table in RAW_SCHEMAS}
+    fingerprint = "\n".join(f"{t}={p}={k}={f}" for t, (p, k, f) in sorted(located.items()))
+    key = (spark.sparkContext.applicationId, id(spark), folder.rstrip("/"), fmt)
+    cached = _PLANNED.get(key)
+    if cached is not None and cached[0] == fingerprint:
+        return cached[1]
     tables = {}
     for table, schema in RAW_SCHEMAS.items():
-        path, kind = _export_path(spark, folder, table, fmt)
+        path, kind, _ = located[table]
         if kind == "parquet":
             tables[table] = _read_parquet(spark, path, schema)
         else:
             tables[table] = _read_csv(spark, path, schema, table in _MULTILINE)
-    return RawTables(**tables)
+    raw = RawTables(**tables)
+    _PLANNED[key] = (fingerprint, raw)
+    return raw
 
 
 def raw_from_folder(spark: SparkSession, folder: str) -> RawTables:
