@@ -1,0 +1,36 @@
+"""Every job with reference SQL returns exactly what the SQL returns (DuckDB)."""
+
+import pytest
+
+from marketlens import jobs
+from marketlens.operators.reference_sql import staging_and_warehouse_sql
+from marketlens.plans.business_reference_sql import business_sql
+from tests.conftest import assert_same_rows, duck, normalise, rows_of
+
+REFERENCE = {**staging_and_warehouse_sql(), **business_sql()}
+
+# Queries whose result order is part of the answer.
+ORDERED = {
+    "monthly_revenue_trend",
+    "category_mix",
+    "category_mom_material",
+    "new_vs_returning_monthly",
+    "revenue_by_customer_state",
+    "top_sellers",
+    "worst_sellers",
+    "seller_watchlist",
+    "late_rate_by_state",
+    "monthly_delivery_trend",
+}
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_job_matches_reference_sql(spark, request, dataset, name):
+    folder = request.getfixturevalue(dataset)
+    df = getattr(jobs, name)(spark, folder)
+    result = duck(folder).execute(REFERENCE[name])
+    expected_columns = [d[0] for d in result.description]
+    expected = [tuple(normalise(v) for v in r) for r in result.fetchall()]
+    assert df.columns == expected_columns
+    assert_same_rows(rows_of(df), expected, ordered=name in ORDERED)
