@@ -67,7 +67,7 @@ def median_order_value(wh: Warehouse, filters: Filters = Filters()) -> DataFrame
         a, b = _kth_smallest(orders, "value", [(n - 1) // 2, n // 2])
         median = float((a + b) / 2)
     row = spark.createDataFrame(
-        [(int(n), float(totals.total / n) if n else None, median)],
+        [(int(n), float(totals.total) / n if n else None, median)],
         "orders bigint, mean_order_value double, median_order_value double",
     )
     return row

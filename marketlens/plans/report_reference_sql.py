@@ -1,0 +1,390 @@
+"""Reference SQL (DuckDB dialect) for the report datasets and follow-up analyses at
+their defaults: the default period and no other slicer.
+
+Ratios are unrounded: exact sums cast to double and divided, as the jobs do.
+"""
+
+from __future__ import annotations
+
+from marketlens.operators.reference_sql import WAREHOUSE_VIEWS
+
+P = "DATE '2017-01-01' AND DATE '2018-07-31'"
+# The period moved back one calendar month (31 July is a month end, so the shifted
+# range ends on the last day of June) and back twelve months.
+PREV_MONTH = "DATE '2016-12-01' AND DATE '2018-06-30'"
+
+
+def _div(n: str, d: str) -> str:
+    return f"(CAST({n} AS DOUBLE) / NULLIF(CAST({d} AS DOUBLE), 0))"
+
+
+FRAMES = WAREHOUSE_VIEWS + f"""
+, o AS (
+    SELECT f.order_id, f.customer_unique_id, f.order_status, f.purchase_date, f.is_late, f.delivery_days,
+           strftime(f.purchase_date, '%Y-%m') AS year_month, c.most_recent_customer_state AS customer_state,
+           c.first_order_date
+    FROM fact_orders f JOIN dim_customer c ON c.customer_unique_id = f.customer_unique_id
+    WHERE f.purchase_date BETWEEN {P}
+), od AS (SELECT * FROM o WHERE order_status = 'delivered'),
+l AS (
+    SELECT i.order_id, i.product_id, i.seller_id, i.price, i.freight_value, o.customer_unique_id, o.order_status,
+           o.purchase_date, o.year_month, o.is_late, o.delivery_days, o.customer_state, o.first_order_date,
+           p.category, s.seller_state
+    FROM fact_order_items i JOIN o ON o.order_id = i.order_id
+    LEFT JOIN dim_product p ON p.product_id = i.product_id
+    LEFT JOIN dim_seller s ON s.seller_id = i.seller_id
+), ld AS (SELECT * FROM l WHERE order_status = 'delivered'),
+all_ld AS (
+    SELECT i.*, f.purchase_date FROM fact_order_items i JOIN fact_orders f ON f.order_id = i.order_id
+    WHERE f.order_status = 'delivered'
+), partial AS (
+    SELECT CASE WHEN last_day(MAX(purchase_date)) <> MAX(purchase_date)
+                THEN strftime(MAX(purchase_date), '%Y-%m') END AS month
+    FROM fact_orders
+)
+"""
+
+_NOT_PARTIAL = "year_month IS DISTINCT FROM (SELECT month FROM partial)"
+
+EXECUTIVE_CARDS = FRAMES + f"""
+, prev AS (SELECT SUM(price) AS prev FROM all_ld WHERE purchase_date BETWEEN {PREV_MONTH}),
+  cur AS (SELECT SUM(price) AS rev, COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT customer_unique_id) AS people
+          FROM ld),
+  dlv AS (SELECT COUNT(*) FILTER (WHERE is_late = 0) AS on_time, COUNT(*) AS n FROM od)
+SELECT CAST(rev AS DOUBLE) AS total_revenue, orders AS total_orders, {_div('rev', 'orders')} AS average_order_value,
+       people AS active_customers, {_div('on_time', 'n')} AS on_time_delivery_rate,
+       {_div('COALESCE(rev, 0) - prev', 'prev')} AS revenue_mom_change
+FROM cur, dlv, prev
+"""
+
+EXECUTIVE_MONTHLY = FRAMES + f"""
+SELECT year_month, CAST(SUM(price) AS DOUBLE) AS total_revenue, COUNT(DISTINCT order_id) AS total_orders
+FROM ld WHERE {_NOT_PARTIAL} GROUP BY year_month ORDER BY year_month
+"""
+
+EXECUTIVE_TOP_CATEGORIES = FRAMES + """
+, c AS (SELECT category, SUM(price) AS rev FROM ld GROUP BY category),
+  r AS (SELECT category, rev, CAST(RANK() OVER (ORDER BY rev DESC) AS INTEGER) AS revenue_rank FROM c)
+SELECT category, CAST(rev AS DOUBLE) AS total_revenue, revenue_rank FROM r WHERE revenue_rank <= 8
+ORDER BY rev DESC, category NULLS FIRST
+"""
+
+EXECUTIVE_CATEGORY_MATRIX = FRAMES + f"""
+, cur AS (SELECT category, SUM(price) AS rev FROM ld GROUP BY category),
+  prev AS (
+    SELECT p.category, SUM(a.price) AS prev FROM all_ld a
+    JOIN o_all ON o_all.order_id = a.order_id
+    LEFT JOIN dim_product p ON p.product_id = a.product_id
+    WHERE a.purchase_date BETWEEN {PREV_MONTH} GROUP BY p.category
+  ),
+  tot AS (SELECT SUM(price) AS rev FROM ld),
+  tot_prev AS (SELECT SUM(price) AS prev FROM all_ld WHERE purchase_date BETWEEN {PREV_MONTH}),
+  rows AS (
+    SELECT cur.category, FALSE AS is_total, cur.rev, prev.prev, tot.rev AS total FROM cur
+    LEFT JOIN prev ON prev.category IS NOT DISTINCT FROM cur.category CROSS JOIN tot
+    UNION ALL
+    SELECT NULL, TRUE, tot.rev, tot_prev.prev, tot.rev FROM tot, tot_prev
+  ), shaped AS (
+    SELECT category, is_total, rev,
+           CASE WHEN COALESCE(rev, 0) >= 50000 THEN {_div('COALESCE(rev, 0) - prev', 'prev')} END AS change,
+           {_div('rev', 'total')} AS share
+    FROM rows
+  )
+SELECT category, is_total, CAST(rev AS DOUBLE) AS total_revenue, change AS revenue_mom_change_material,
+       share AS category_revenue_share
+FROM shaped ORDER BY is_total, change DESC NULLS LAST, rev DESC, category NULLS FIRST
+""".replace(
+    "JOIN o_all ON o_all.order_id = a.order_id\n", ""
+)
+
+CATEGORY_CARDS = FRAMES + f"""
+SELECT CAST(SUM(price) AS DOUBLE) AS total_revenue, COUNT(*) AS units_sold,
+       {_div('SUM(price)', 'COUNT(DISTINCT order_id)')} AS average_order_value,
+       {_div('SUM(freight_value)', 'SUM(price)')} AS freight_cost_ratio
+FROM ld
+"""
+
+CATEGORY_TOP_TREND = FRAMES + f"""
+, c AS (SELECT category, SUM(price) AS rev FROM ld GROUP BY category),
+  top AS (SELECT category FROM (SELECT category, RANK() OVER (ORDER BY rev DESC) AS rk FROM c) WHERE rk <= 5)
+SELECT category, year_month, CAST(SUM(price) AS DOUBLE) AS total_revenue
+FROM ld WHERE category IN (SELECT category FROM top) AND {_NOT_PARTIAL}
+GROUP BY category, year_month ORDER BY year_month, category NULLS FIRST
+"""
+
+CATEGORY_DETAIL = FRAMES + f"""
+, rows AS (
+    SELECT category, FALSE AS is_total, SUM(price) AS rev, COUNT(*) AS units, COUNT(DISTINCT order_id) AS orders
+    FROM ld GROUP BY category
+    UNION ALL
+    SELECT NULL, TRUE, SUM(price), COUNT(*), COUNT(DISTINCT order_id) FROM ld
+  ), tot AS (SELECT SUM(price) AS total FROM ld)
+SELECT category, is_total, CAST(rev AS DOUBLE) AS total_revenue, units AS units_sold, orders AS total_orders,
+       {_div('rev', 'orders')} AS average_order_value, {_div('rev', 'total')} AS category_revenue_share
+FROM rows, tot ORDER BY is_total, rev DESC, category NULLS FIRST
+"""
+
+CATEGORY_FREIGHT = FRAMES + f"""
+SELECT category, CAST(SUM(price) AS DOUBLE) AS total_revenue, {_div('SUM(freight_value)', 'SUM(price)')} AS freight_cost_ratio
+FROM ld GROUP BY category ORDER BY SUM(price) DESC, category NULLS FIRST
+"""
+
+_PEOPLE = """
+, per AS (
+    SELECT {keys}customer_unique_id, COUNT(DISTINCT order_id) AS n, MIN(first_order_date) AS first_order_date
+    FROM {frame} GROUP BY {keys}customer_unique_id
+)
+"""
+
+CUSTOMER_CARDS = FRAMES + _PEOPLE.format(keys="", frame="ld") + f"""
+, life AS (
+    SELECT COUNT(*) AS active, COUNT(*) FILTER (WHERE n > 1) AS rep
+    FROM (SELECT customer_unique_id, COUNT(DISTINCT order_id) AS n FROM all_ld GROUP BY 1)
+  ), cur AS (
+    SELECT COUNT(*) AS active, COUNT(*) FILTER (WHERE first_order_date BETWEEN {P}) AS new,
+           COUNT(*) FILTER (WHERE n > 1) AS rep FROM per
+  ), rev AS (SELECT SUM(price) AS rev FROM ld)
+SELECT cur.active AS active_customers, cur.new AS new_customers, cur.active - cur.new AS returning_customers,
+       {_div('cur.rep', 'cur.active')} AS repeat_purchase_rate, {_div('rev.rev', 'cur.active')} AS revenue_per_customer,
+       {_div('life.rep', 'life.active')} AS lifetime_repeat_purchase_rate
+FROM cur, rev, life
+"""
+
+CUSTOMER_MONTHLY = FRAMES + _PEOPLE.format(keys="year_month, ", frame="ld") + f"""
+SELECT year_month, COUNT(*) AS active_customers, {_div('COUNT(*) FILTER (WHERE n > 1)', 'COUNT(*)')} AS repeat_purchase_rate
+FROM per WHERE {_NOT_PARTIAL} GROUP BY year_month ORDER BY year_month
+"""
+
+CUSTOMER_TOP_STATES = FRAMES + """
+, c AS (SELECT customer_state, SUM(price) AS rev FROM ld GROUP BY customer_state),
+  r AS (SELECT customer_state, rev, CAST(RANK() OVER (ORDER BY rev DESC) AS INTEGER) AS revenue_rank FROM c)
+SELECT customer_state, CAST(rev AS DOUBLE) AS total_revenue, revenue_rank FROM r WHERE revenue_rank <= 10
+ORDER BY rev DESC, customer_state NULLS FIRST
+"""
+
+CUSTOMER_REGION_DETAIL = FRAMES + f"""
+, s AS (SELECT customer_state, SUM(price) AS rev, COUNT(DISTINCT customer_unique_id) AS people,
+               COUNT(DISTINCT order_id) AS orders FROM ld GROUP BY customer_state)
+SELECT customer_state, CAST(rev AS DOUBLE) AS total_revenue, people AS active_customers,
+       {_div('rev', 'people')} AS revenue_per_customer, {_div('rev', 'orders')} AS average_order_value
+FROM s ORDER BY rev DESC, customer_state NULLS FIRST
+"""
+
+SELLER_CARDS = FRAMES + f"""
+, s AS (SELECT seller_id, SUM(price) AS rev FROM ld GROUP BY seller_id),
+  top AS (SELECT SUM(rev) AS top FROM (SELECT rev, RANK() OVER (ORDER BY rev DESC) AS rk FROM s) WHERE rk <= 10),
+  tot AS (SELECT COUNT(DISTINCT seller_id) AS sellers, SUM(price) AS rev FROM ld),
+  rv AS (SELECT SUM(r.review_score) AS s, COUNT(r.review_score) AS n FROM fact_reviews r JOIN od ON od.order_id = r.order_id),
+  b AS (SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE order_status IN ('canceled', 'unavailable')) AS c
+        FROM (SELECT DISTINCT order_id, order_status FROM l))
+SELECT tot.sellers AS total_sellers, {_div('top.top', 'tot.rev')} AS top10_seller_revenue_share,
+       {_div('rv.s', 'rv.n')} AS average_review_score, {_div('b.c', 'b.n')} AS seller_cancellation_rate
+FROM tot, top, rv, b
+"""
+
+SELLER_TOP = FRAMES + """
+, c AS (SELECT seller_id, SUM(price) AS rev FROM ld GROUP BY seller_id),
+  r AS (SELECT seller_id, rev, CAST(RANK() OVER (ORDER BY rev DESC) AS INTEGER) AS revenue_rank FROM c)
+SELECT seller_id, CAST(rev AS DOUBLE) AS total_revenue, revenue_rank FROM r WHERE revenue_rank <= 15
+ORDER BY rev DESC, seller_id
+"""
+
+_SELLER_ORDERS = """
+, b AS (SELECT DISTINCT seller_id, order_id, order_status, is_late, delivery_days FROM l)
+"""
+
+SELLER_QUALITY = FRAMES + _SELLER_ORDERS + f"""
+, rv AS (SELECT b.seller_id, COUNT(DISTINCT r.review_id) AS ids, SUM(r.review_score) AS s, COUNT(r.review_score) AS n
+         FROM b JOIN fact_reviews r ON r.order_id = b.order_id GROUP BY b.seller_id),
+  dv AS (SELECT seller_id, SUM(delivery_days) AS ds, COUNT(delivery_days) AS dn FROM b
+         WHERE order_status = 'delivered' GROUP BY seller_id),
+  rev AS (SELECT seller_id, SUM(price) AS rev FROM ld GROUP BY seller_id),
+  sellers AS (SELECT DISTINCT seller_id FROM b)
+SELECT s.seller_id, COALESCE(rv.ids, 0) AS review_count,
+       CASE WHEN COALESCE(rv.ids, 0) >= 20 THEN {_div('rv.s', 'rv.n')} END AS avg_seller_review_score,
+       {_div('dv.ds', 'dv.dn')} AS avg_seller_delivery_days, CAST(rev.rev AS DOUBLE) AS total_revenue
+FROM sellers s LEFT JOIN rv ON rv.seller_id = s.seller_id LEFT JOIN dv ON dv.seller_id = s.seller_id
+LEFT JOIN rev ON rev.seller_id = s.seller_id
+ORDER BY s.seller_id
+"""
+
+DELIVERY_CARDS = FRAMES + f"""
+, a AS (SELECT SUM(delivery_days) AS ds, COUNT(delivery_days) AS dn, COUNT(*) AS n,
+               COUNT(*) FILTER (WHERE is_late = 0) AS on_time FROM od),
+  rv AS (SELECT SUM(r.review_score) AS s, COUNT(r.review_score) AS c FROM fact_reviews r JOIN od ON od.order_id = r.order_id),
+  cov AS (SELECT COUNT(DISTINCT order_id) AS orders,
+                 COUNT(DISTINCT order_id) FILTER (WHERE order_id IN (SELECT order_id FROM fact_reviews)) AS reviewed
+          FROM ld)
+SELECT {_div('a.ds', 'a.dn')} AS average_delivery_days, {_div('a.on_time', 'a.n')} AS on_time_delivery_rate,
+       CAST(1 AS DOUBLE) - {_div('a.on_time', 'a.n')} AS late_delivery_rate, {_div('rv.s', 'rv.c')} AS average_review_score,
+       {_div('cov.reviewed', 'cov.orders')} AS review_coverage
+FROM a, rv, cov
+"""
+
+DELIVERY_MONTHLY = FRAMES + f"""
+SELECT year_month, {_div('SUM(delivery_days)', 'COUNT(delivery_days)')} AS average_delivery_days,
+       {_div('COUNT(*) FILTER (WHERE is_late = 0)', 'COUNT(*)')} AS on_time_delivery_rate
+FROM od WHERE {_NOT_PARTIAL} GROUP BY year_month ORDER BY year_month
+"""
+
+DELIVERY_BY_STATE = FRAMES + f"""
+SELECT customer_state, {_div('COUNT(*) FILTER (WHERE is_late = 1)', 'COUNT(*)')} AS late_delivery_rate
+FROM od GROUP BY customer_state ORDER BY late_delivery_rate DESC, customer_state NULLS FIRST
+"""
+
+DELIVERY_REVIEW_CARDS = FRAMES + f"""
+, rv AS (SELECT r.review_score, od.is_late FROM fact_reviews r JOIN od ON od.order_id = r.order_id),
+  m AS (SELECT {_div('SUM(review_score) FILTER (WHERE is_late = 0)', 'COUNT(review_score) FILTER (WHERE is_late = 0)')} AS m0,
+               {_div('SUM(review_score) FILTER (WHERE is_late = 1)', 'COUNT(review_score) FILTER (WHERE is_late = 1)')} AS m1
+        FROM rv)
+SELECT m0 AS avg_review_score_on_time, m1 AS avg_review_score_late, m0 - m1 AS late_delivery_review_gap FROM m
+"""
+
+MEDIAN_ORDER_VALUE = FRAMES + """
+, v AS (SELECT order_id, SUM(price) AS value FROM ld GROUP BY order_id),
+  n AS (SELECT COUNT(*) AS n, SUM(value) AS total FROM v),
+  ranked AS (SELECT value, ROW_NUMBER() OVER (ORDER BY value) - 1 AS k FROM v),
+  mid AS (SELECT SUM(value) AS two FROM ranked, n WHERE k IN ((n.n - 1) // 2, n.n // 2))
+SELECT n.n AS orders, CAST(n.total AS DOUBLE) / NULLIF(CAST(n.n AS DOUBLE), 0) AS mean_order_value,
+       CASE WHEN n.n > 0 THEN CAST(CASE WHEN n.n % 2 = 1 THEN 2 * mid.two ELSE mid.two END AS DOUBLE) / 2 END
+           AS median_order_value
+FROM n, mid
+"""
+
+ROLLING_REPEAT_RATE = WAREHOUSE_VIEWS + f"""
+, months AS (
+    SELECT CAST(m AS DATE) AS window_end FROM generate_series(TIMESTAMP '2017-01-01', TIMESTAMP '2018-07-01',
+                                                              INTERVAL 1 MONTH) AS g(m)
+), orders AS (
+    SELECT DISTINCT f.order_id, f.customer_unique_id, f.purchase_date
+    FROM fact_orders f JOIN fact_order_items i ON i.order_id = f.order_id WHERE f.order_status = 'delivered'
+), per AS (
+    SELECT m.window_end, o.customer_unique_id, COUNT(*) AS n
+    FROM months m JOIN orders o
+      ON o.purchase_date BETWEEN CAST(m.window_end - INTERVAL 11 MONTH AS DATE) AND last_day(m.window_end)
+    GROUP BY 1, 2
+), agg AS (SELECT window_end, COUNT(*) AS active, COUNT(*) FILTER (WHERE n > 1) AS rep FROM per GROUP BY 1)
+SELECT strftime(m.window_end, '%Y-%m') AS year_month, COALESCE(agg.active, 0) AS active_customers,
+       COALESCE(agg.rep, 0) AS repeat_customers, {_div('agg.rep', 'agg.active')} AS repeat_purchase_rate
+FROM months m LEFT JOIN agg ON agg.window_end = m.window_end ORDER BY year_month
+"""
+
+NEW_CUSTOMER_TREND = WAREHOUSE_VIEWS + f"""
+, dl AS (
+    SELECT i.customer_unique_id, f.purchase_date FROM fact_order_items i JOIN fact_orders f ON f.order_id = i.order_id
+    WHERE f.order_status = 'delivered' AND f.purchase_date BETWEEN {P}
+      AND f.purchase_date BETWEEN DATE '2016-01-01' AND DATE '2018-12-31'
+), a AS (SELECT DISTINCT strftime(purchase_date, '%Y-%m') AS year_month, customer_unique_id FROM dl),
+  first_month AS (SELECT strftime(MIN(first_order_date), '%Y-%m') AS m FROM dim_customer)
+SELECT a.year_month, COUNT(*) AS active_customers,
+       COUNT(*) FILTER (WHERE strftime(c.first_order_date, '%Y-%m') = a.year_month) AS new_customers,
+       COUNT(*) - COUNT(*) FILTER (WHERE strftime(c.first_order_date, '%Y-%m') = a.year_month) AS returning_customers
+FROM a JOIN dim_customer c ON c.customer_unique_id = a.customer_unique_id
+WHERE a.year_month IS DISTINCT FROM (SELECT m FROM first_month)
+GROUP BY a.year_month ORDER BY a.year_month
+"""
+
+REPEAT_RATE_BY_CATEGORY = FRAMES + _PEOPLE.format(keys="category, ", frame="ld") + f"""
+SELECT category, COUNT(*) AS active_customers, COUNT(*) FILTER (WHERE n > 1) AS repeat_customers,
+       {_div('COUNT(*) FILTER (WHERE n > 1)', 'COUNT(*)')} AS repeat_purchase_rate
+FROM per GROUP BY category ORDER BY active_customers DESC, category NULLS FIRST
+"""
+
+REVENUE_YOY_BY_MONTH_STATE = WAREHOUSE_VIEWS + f"""
+, lines AS (
+    SELECT strftime(f.purchase_date, '%Y-%m') AS year_month, f.purchase_date, c.most_recent_customer_state AS customer_state,
+           i.price
+    FROM fact_order_items i JOIN fact_orders f ON f.order_id = i.order_id
+    JOIN dim_customer c ON c.customer_unique_id = f.customer_unique_id
+    WHERE f.order_status = 'delivered'
+), monthly AS (
+    SELECT year_month, customer_state, SUM(price) AS rev FROM lines GROUP BY 1, 2
+), months AS (
+    SELECT strftime(m, '%Y-%m') AS year_month, strftime(m - INTERVAL 1 MONTH, '%Y-%m') AS prev_month,
+           strftime(m - INTERVAL 12 MONTH, '%Y-%m') AS prev_year
+    FROM generate_series(TIMESTAMP '2017-01-01', TIMESTAMP '2018-07-01', INTERVAL 1 MONTH) AS g(m)
+), cells AS (
+    SELECT m.year_month, s.customer_state, cur.rev AS cur, pm.rev AS pm, py.rev AS py
+    FROM months m CROSS JOIN (SELECT DISTINCT customer_state FROM monthly) s
+    LEFT JOIN monthly cur ON cur.year_month = m.year_month AND cur.customer_state IS NOT DISTINCT FROM s.customer_state
+    LEFT JOIN monthly pm ON pm.year_month = m.prev_month AND pm.customer_state IS NOT DISTINCT FROM s.customer_state
+    LEFT JOIN monthly py ON py.year_month = m.prev_year AND py.customer_state IS NOT DISTINCT FROM s.customer_state
+)
+SELECT year_month, customer_state, CAST(cur AS DOUBLE) AS total_revenue, CAST(pm AS DOUBLE) AS revenue_previous_month,
+       {_div('COALESCE(cur, 0) - pm', 'pm')} AS revenue_mom_change, CAST(py AS DOUBLE) AS revenue_previous_year,
+       {_div('COALESCE(cur, 0) - py', 'py')} AS revenue_yoy_change
+FROM cells WHERE cur IS NOT NULL OR pm IS NOT NULL OR py IS NOT NULL
+ORDER BY year_month, customer_state NULLS FIRST
+"""
+
+CUSTOMER_FREQUENCY_BY_STATE = FRAMES + _PEOPLE.format(keys="customer_state, ", frame="ld") + f"""
+, s AS (SELECT customer_state, SUM(price) AS rev, COUNT(DISTINCT order_id) AS orders FROM ld GROUP BY 1),
+  p AS (SELECT customer_state, COUNT(*) AS active, COUNT(*) FILTER (WHERE n > 1) AS rep FROM per GROUP BY 1)
+SELECT p.customer_state, p.active AS active_customers, p.rep AS repeat_customers,
+       {_div('p.rep', 'p.active')} AS repeat_purchase_rate, {_div('s.orders', 'p.active')} AS orders_per_customer,
+       {_div('s.rev', 'p.active')} AS revenue_per_customer
+FROM p JOIN s ON s.customer_state IS NOT DISTINCT FROM p.customer_state
+ORDER BY active_customers DESC, p.customer_state NULLS FIRST
+"""
+
+CANCELLATION_RATE_MONTHLY = FRAMES + f"""
+, a AS (SELECT year_month, COUNT(*) AS n, COUNT(*) FILTER (WHERE order_status IN ('canceled', 'unavailable')) AS c
+        FROM o GROUP BY 1),
+  b AS (SELECT year_month, COUNT(*) AS n, COUNT(*) FILTER (WHERE order_status IN ('canceled', 'unavailable')) AS c
+        FROM (SELECT DISTINCT year_month, order_id, order_status FROM l) GROUP BY 1)
+SELECT a.year_month, a.n AS all_orders, {_div('a.c', 'a.n')} AS cancellation_rate, COALESCE(b.n, 0) AS bridged_orders,
+       {_div('b.c', 'b.n')} AS seller_cancellation_rate
+FROM a LEFT JOIN b ON b.year_month = a.year_month ORDER BY a.year_month
+"""
+
+REVIEW_COVERAGE_BY_CATEGORY = FRAMES + f"""
+, c AS (SELECT DISTINCT category, order_id FROM ld),
+  agg AS (SELECT category, COUNT(*) AS n,
+                 COUNT(*) FILTER (WHERE order_id IN (SELECT order_id FROM fact_reviews)) AS reviewed FROM c GROUP BY 1)
+SELECT category, n AS total_orders, reviewed AS reviewed_orders, {_div('reviewed', 'n')} AS review_coverage
+FROM agg ORDER BY total_orders DESC, category NULLS FIRST
+"""
+
+SELLER_DELIVERY_RATES = FRAMES + _SELLER_ORDERS + f"""
+SELECT seller_id, COUNT(*) AS orders, COUNT(*) FILTER (WHERE order_status = 'delivered') AS delivered_orders,
+       {_div("SUM(delivery_days) FILTER (WHERE order_status = 'delivered')", "COUNT(delivery_days) FILTER (WHERE order_status = 'delivered')")}
+           AS avg_seller_delivery_days,
+       {_div("COUNT(*) FILTER (WHERE order_status = 'delivered' AND is_late = 1)", "COUNT(*) FILTER (WHERE order_status = 'delivered')")}
+           AS seller_late_delivery_rate,
+       {_div("COUNT(*) FILTER (WHERE order_status IN ('canceled', 'unavailable'))", "COUNT(*)")} AS seller_cancellation_rate
+FROM b GROUP BY seller_id ORDER BY seller_id
+"""
+
+
+def report_sql() -> dict[str, str]:
+    """Reference SQL of the report datasets and analyses at their defaults."""
+    return {
+        "executive_cards": EXECUTIVE_CARDS,
+        "executive_monthly": EXECUTIVE_MONTHLY,
+        "executive_top_categories": EXECUTIVE_TOP_CATEGORIES,
+        "executive_category_matrix": EXECUTIVE_CATEGORY_MATRIX,
+        "category_cards": CATEGORY_CARDS,
+        "category_top_trend": CATEGORY_TOP_TREND,
+        "category_detail": CATEGORY_DETAIL,
+        "category_freight": CATEGORY_FREIGHT,
+        "customer_cards": CUSTOMER_CARDS,
+        "customer_monthly": CUSTOMER_MONTHLY,
+        "customer_top_states": CUSTOMER_TOP_STATES,
+        "customer_region_detail": CUSTOMER_REGION_DETAIL,
+        "seller_cards": SELLER_CARDS,
+        "seller_top": SELLER_TOP,
+        "seller_quality": SELLER_QUALITY,
+        "delivery_cards": DELIVERY_CARDS,
+        "delivery_monthly": DELIVERY_MONTHLY,
+        "delivery_by_state": DELIVERY_BY_STATE,
+        "delivery_review_cards": DELIVERY_REVIEW_CARDS,
+        "median_order_value": MEDIAN_ORDER_VALUE,
+        "rolling_repeat_rate": ROLLING_REPEAT_RATE,
+        "new_customer_trend": NEW_CUSTOMER_TREND,
+        "repeat_rate_by_category": REPEAT_RATE_BY_CATEGORY,
+        "revenue_yoy_by_month_state": REVENUE_YOY_BY_MONTH_STATE,
+        "customer_frequency_by_state": CUSTOMER_FREQUENCY_BY_STATE,
+        "cancellation_rate_monthly": CANCELLATION_RATE_MONTHLY,
+        "review_coverage_by_category": REVIEW_COVERAGE_BY_CATEGORY,
+        "seller_delivery_rates": SELLER_DELIVERY_RATES,
+    }

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from marketlens.operators.warehouse import Warehouse
 from marketlens.params import Filters
 from marketlens.plans.measures import Settings, kpi_table
-from marketlens.plans.slicing import latest_complete_month_filter
+from marketlens.functions.rounding import ratio
+from marketlens.plans.slicing import Slicer, latest_complete_month_filter
 
 
 def _top(df: DataFrame, member: str, n: int) -> DataFrame:
@@ -251,9 +252,12 @@ def delivery_monthly(wh: Warehouse, filters: Filters = Filters(), settings: Sett
 
 
 def delivery_by_state(wh: Warehouse, filters: Filters = Filters(), settings: Settings = Settings()) -> DataFrame:
-    """Late delivery rate per customer state, highest first."""
-    df = kpi_table(wh, ["late_delivery_rate"], ["customer_state"], filters.order_level(), settings)
-    return df.where(F.col("late_delivery_rate").isNotNull()).orderBy(
+    """Late delivery rate (late / delivered orders) per customer state, highest first."""
+    od = Slicer(wh, filters.order_level()).delivered_orders(["customer_state"])
+    per_state = od.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("delivered"), F.count_if(F.col("is_late") == 1).alias("late")
+    )
+    return per_state.select("customer_state", ratio(F.col("late"), F.col("delivered")).alias("late_delivery_rate")).orderBy(
         F.desc("late_delivery_rate"), F.asc("customer_state")
     )
 

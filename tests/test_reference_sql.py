@@ -5,9 +5,10 @@ import pytest
 from marketlens import jobs
 from marketlens.operators.reference_sql import staging_and_warehouse_sql
 from marketlens.plans.business_reference_sql import business_sql
+from marketlens.plans.report_reference_sql import report_sql
 from tests.conftest import assert_same_rows, duck, normalise, rows_of
 
-REFERENCE = {**staging_and_warehouse_sql(), **business_sql()}
+REFERENCE = {**staging_and_warehouse_sql(), **business_sql(), **report_sql()}
 
 # Queries whose result order is part of the answer.
 ORDERED = {
@@ -21,6 +22,21 @@ ORDERED = {
     "seller_watchlist",
     "late_rate_by_state",
     "monthly_delivery_trend",
+    "executive_monthly",
+    "executive_top_categories",
+    "executive_category_matrix",
+    "category_top_trend",
+    "category_detail",
+    "customer_monthly",
+    "customer_top_states",
+    "customer_region_detail",
+    "seller_top",
+    "delivery_monthly",
+    "delivery_by_state",
+    "rolling_repeat_rate",
+    "new_customer_trend",
+    "revenue_yoy_by_month_state",
+    "cancellation_rate_monthly",
 }
 
 
