@@ -80,7 +80,15 @@ def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool) -> DataFrame:
-    options = {"header": "true", "escape": '"', "mode": "FAILFAST", "multiLine": str(multiline).lower()}
+    options = {
+        "header": "true",
+        "escape": '"',
+        "mode": "FAILFAST",
+        "multiLine": str(multiline).lower(),
+        # Raw values are loaded unchanged: padding is data that staging reports on.
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
     header = spark.read.options(**options).csv(path).columns
     missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
