@@ -9,7 +9,7 @@ counts never need to join back to orders.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,9 +125,44 @@ def fact_reviews(stg_reviews: DataFrame) -> DataFrame:
     return stg_reviews.select("review_id", "order_id", "review_score", "review_creation_date")
 
 
+def report_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders with their buyer's most recent location, first delivered purchase date
+    and purchase month: the order-level frame every report slices.
+
+    Every order's person is in the customer dimension, so the join keeps all orders.
+    """
+    people = customers.select(
+        "customer_unique_id",
+        F.col("most_recent_customer_state").alias("customer_state"),
+        F.col("most_recent_customer_city").alias("customer_city"),
+        "first_order_date",
+    )
+    return (
+        orders.select("order_id", "customer_unique_id", "order_status", "purchase_date", "is_late", "delivery_days")
+        .join(people, "customer_unique_id", "left")
+        .withColumn("year_month", date_attribute("year_month", F.col("purchase_date")))
+    )
+
+
+def report_lines(items: DataFrame, orders_view: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Order lines carrying every attribute a slicer or grouping can ask for: the
+    order's status, dates, delivery figures and buyer location, the product category
+    and the seller location. Unknown products and sellers give NULL attributes.
+
+    Stored once per refresh, it turns every slicer into a filter on one table and
+    every grouping into a column, so report queries run without joining the line
+    fact to four other tables each time.
+    """
+    lines = items.select("order_id", "product_id", "seller_id", "price", "freight_value").join(
+        orders_view, "order_id", "inner"
+    )
+    lines = lines.join(products.select("product_id", "category"), "product_id", "left")
+    return lines.join(sellers.select("seller_id", "seller_state", "seller_city"), "seller_id", "left")
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """The seven warehouse tables plus the calendar bounds they were built with."""
+    """The seven warehouse tables, the two reporting views and the calendar bounds."""
 
     dim_date: DataFrame
     dim_customer: DataFrame
@@ -137,9 +172,24 @@ class Warehouse:
     fact_order_items: DataFrame
     fact_reviews: DataFrame
     calendar: Period = DEFAULT_CALENDAR
+    report_orders: DataFrame | None = None
+    report_lines: DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        if self.report_orders is None:
+            object.__setattr__(self, "report_orders", report_orders(self.fact_orders, self.dim_customer))
+        if self.report_lines is None:
+            object.__setattr__(
+                self,
+                "report_lines",
+                report_lines(self.fact_order_items, self.report_orders, self.dim_product, self.dim_seller),
+            )
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self) if f.name != "calendar"}
+        return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
+
+    def views(self) -> dict[str, DataFrame]:
+        return {"report_orders": self.report_orders, "report_lines": self.report_lines}
 
 
 WAREHOUSE_TABLES = (

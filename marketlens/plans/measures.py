@@ -191,17 +191,15 @@ class _Bases:
         per_person = (
             self.s.delivered_lines(self.by)
             .groupBy(*self.by, "customer_unique_id")
-            .agg(F.count_distinct("order_id").alias("_n"))
+            .agg(F.count_distinct("order_id").alias("_n"), F.min("first_order_date").alias("first_order_date"))
         )
         period = self.s.period
         first = F.col("first_order_date")
         new = first.between(lit_date(period.start), lit_date(period.end))
         for a in (c for c in self.by if c in DATE_ATTRIBUTES):
             new = new & (date_attribute(a, first) == F.col(a))
-        firsts = self.s.wh.dim_customer.select("customer_unique_id", "first_order_date")
         return (
-            per_person.join(firsts, "customer_unique_id", "left")
-            .groupBy(*self.by)
+            per_person.groupBy(*self.by)
             .agg(
                 F.count(F.lit(1)).alias("_active"),
                 F.count_if(F.col("_n") > 1).alias("_repeat"),

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import quality
 from marketlens.operators.staging import StagedTables, stage
-from marketlens.operators.warehouse import WAREHOUSE_TABLES, Warehouse, build_warehouse
+from marketlens.operators.warehouse import (
+    WAREHOUSE_TABLES,
+    Warehouse,
+    build_warehouse,
+    fact_order_items,
+    report_lines,
+    report_orders,
+)
 from marketlens.params import DEFAULT_CALENDAR, DEFAULT_PERIOD, Filters, Period
 from marketlens.plans.measures import Settings
 from marketlens.plans.reports import MONTHLY_DATASETS, REPORT_DATASETS
@@ -28,6 +35,7 @@ from marketlens.sources.raw import RAW_TABLES, RawTables, load_raw_exports
 
 STAGING_TABLES = tuple(StagedTables.__dataclass_fields__)
 CONTROL_FIGURES = "control_figures"
+REPORT_VIEWS = ("report_orders", "report_lines")
 
 
 def _listing_fingerprint(spark: SparkSession, folder: str, extra: str) -> str:
@@ -52,15 +60,15 @@ def _count_rows(tables: dict[str, DataFrame], label: str) -> DataFrame:
 def load_raw(store: LayerStore, exports: str, fmt: str = "auto") -> tuple[RawTables, DataFrame]:
     """Read the exports with declared schemas and store them unchanged as the raw layer."""
     raw = load_raw_exports(store.spark, exports, fmt)
-    stored = {name: store.write("raw", name, df) for name, df in raw.as_dict().items()}
+    stored = store.write_all("raw", raw.as_dict())
     return RawTables(**stored), _count_rows(stored, "table_name")
 
 
 def build_staging(store: LayerStore, raw: RawTables, normalise_status: bool = False) -> tuple[StagedTables, DataFrame]:
     """Stage the stored raw layer: nine tables, rejections stored before the clean orders."""
-    staged = stage(raw, normalise_status)
-    stored = {name: store.write("staging", name, df) for name, df in staged.as_dict().items()}
-    return StagedTables(**stored), _count_rows(stored, "table_name")
+    staged = stage(raw, normalise_status).as_dict()
+    stored = store.write_all("staging", staged)
+    return StagedTables(**{name: stored[name] for name in staged}), _count_rows(stored, "table_name")
 
 
 def build_warehouse_layer(
@@ -68,16 +76,23 @@ def build_warehouse_layer(
 ) -> tuple[Warehouse, DataFrame]:
     """Model the stored staging layer; the line fact is built from the stored order
     fact. Fails with ``PrimaryKeyViolation`` before anything is committed."""
-    planned = build_warehouse(store.spark, staged, calendar)
-    tables = planned.tables()
-    stored = {}
-    for name in WAREHOUSE_TABLES:
-        if name == "fact_order_items":
-            from marketlens.operators.warehouse import fact_order_items
-
-            tables[name] = fact_order_items(staged.stg_order_items, stored["fact_orders"])
-        stored[name] = store.write("warehouse", name, tables[name])
-    wh = Warehouse(**stored, calendar=calendar)
+    planned = build_warehouse(store.spark, staged, calendar).tables()
+    # Three waves: what reads staging only, then what reads the stored order fact,
+    # then the line view, which reads the stored line fact and order view.
+    first = store.write_all("warehouse", {n: df for n, df in planned.items() if n != "fact_order_items"})
+    second = store.write_all(
+        "warehouse",
+        {
+            "fact_order_items": fact_order_items(staged.stg_order_items, first["fact_orders"]),
+            "report_orders": report_orders(first["fact_orders"], first["dim_customer"]),
+        },
+        partition_by=None,
+        per_table={"report_orders": {"partition_by": ["year_month"]}},
+    )
+    lines = report_lines(second["fact_order_items"], second["report_orders"], first["dim_product"], first["dim_seller"])
+    third = store.write_all("warehouse", {"report_lines": lines}, partition_by=["year_month"])
+    tables = {**first, "fact_order_items": second["fact_order_items"]}
+    wh = Warehouse(**tables, calendar=calendar, report_orders=second["report_orders"], report_lines=third["report_lines"])
     quality.assert_primary_keys(wh)
     return wh, quality.warehouse_row_counts(wh)
 
@@ -133,7 +148,8 @@ def refresh(
 def stored_warehouse(spark: SparkSession, root: str, calendar: Period = DEFAULT_CALENDAR) -> Warehouse:
     """The warehouse of the newest committed refresh under ``root``."""
     store = LayerStore(spark, root)
-    return Warehouse(**{t: store.read("warehouse", t) for t in WAREHOUSE_TABLES}, calendar=calendar)
+    tables = {t: store.read("warehouse", t) for t in (*WAREHOUSE_TABLES, *REPORT_VIEWS)}
+    return Warehouse(**tables, calendar=calendar)
 
 
 def previous_control_figures(spark: SparkSession, root: str) -> DataFrame:
@@ -156,9 +172,8 @@ def publish_report(
     wh = stored_warehouse(spark, root, calendar)
     run_id = "report-" + hashlib.sha1(repr((filters, settings, calendar)).encode()).hexdigest()[:16]
     store = LayerStore(spark, root, run_id=run_id)
-    written = {}
-    for name, build in REPORT_DATASETS.items():
-        df = build(wh, filters, settings)
-        written[name] = store.write("reports", name, df, sort_by=MONTHLY_DATASETS.get(name))
+    datasets = {name: build(wh, filters, settings) for name, build in REPORT_DATASETS.items()}
+    sorts = {name: {"sort_by": columns} for name, columns in MONTHLY_DATASETS.items()}
+    written = store.write_all("reports", datasets, per_table=sorts)
     store.commit()
     return _count_rows(written, "dataset")

@@ -218,7 +218,11 @@ def seller_worst(wh: Warehouse, filters: Filters = Filters(), settings: Settings
         F.col("seller_review_count") >= settings.min_reviews
     )
     qualifying = rows.select("seller_id")
-    only_them = replace(wh, fact_order_items=wh.fact_order_items.join(qualifying, "seller_id", "left_semi"))
+    only_them = replace(
+        wh,
+        fact_order_items=wh.fact_order_items.join(qualifying, "seller_id", "left_semi"),
+        report_lines=wh.report_lines.join(qualifying, "seller_id", "left_semi"),
+    )
     total = kpi_table(only_them, measures, [], filters, settings).withColumn(
         "seller_state", F.lit(None).cast("string")
     )

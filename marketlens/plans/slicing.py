@@ -8,10 +8,11 @@
   orders and reviews, counting an order once per group.
 
 Filters flow from the dimensions to the facts and never back: the category and
-seller-state slicers reach lines only. Dimension attributes are attached with left
-joins, so a line whose product or seller is unknown carries NULL, passes only unset
-slicers and groups under NULL. Slicer values are literals, so every filter is pushed
-to the scan or to the (small) filtered dimension before the join.
+seller-state slicers reach lines only. The frames are cut from the warehouse's two
+reporting views (orders and lines with every sliceable attribute attached), so each
+slicer is a literal filter pushed to the scan and, on stored views, a month-partition
+prune. A line whose product or seller is unknown carries NULL attributes, passes
+only unset slicers and groups under NULL.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ LINE_DIMENSIONS = PRODUCT_DIMENSIONS | SELLER_DIMENSIONS
 DIMENSIONS = ORDER_DIMENSIONS | LINE_DIMENSIONS
 
 _ORDER_COLUMNS = ("order_id", "customer_unique_id", "order_status", "purchase_date", "is_late", "delivery_days")
+_LINE_COLUMNS = (*_ORDER_COLUMNS, "first_order_date", "product_id", "seller_id", "price", "freight_value")
 
 
 def check_dimensions(by: list[str] | tuple[str, ...]) -> list[str]:
@@ -72,27 +74,35 @@ class Slicer:
     def with_filters(self, filters: Filters) -> Slicer:
         return Slicer(self.wh, filters)
 
-    def orders(self, by: list[str] = (), filters: Filters | None = None) -> DataFrame:
-        """O with the order-level grouping columns of ``by`` attached."""
-        f = self.filters if filters is None else filters
-        o = self.wh.fact_orders.select(*_ORDER_COLUMNS)
+    def _sliced(self, frame: DataFrame, f: Filters, line_slicers: bool) -> DataFrame:
         if f.period is not None:
-            o = o.where(in_period(F.col("purchase_date"), f.period))
-        wanted = [c for c in by if c in CUSTOMER_ATTRIBUTES]
-        if f.customer_states is not None or wanted:
-            people = self.wh.dim_customer.select(
-                "customer_unique_id", *[F.col(src).alias(name) for name, src in CUSTOMER_ATTRIBUTES.items()]
+            frame = frame.where(in_period(F.col("purchase_date"), f.period))
+            # Redundant with the date test; lets a table stored by month skip partitions.
+            frame = frame.where(
+                F.col("year_month").between(f.period.start.strftime("%Y-%m"), f.period.end.strftime("%Y-%m"))
             )
-            if f.customer_states is not None:
-                people = people.where(_isin(F.col("customer_state"), f.customer_states))
-            if wanted:
-                o = o.join(people.select("customer_unique_id", *wanted), "customer_unique_id", "inner")
-            else:
-                o = o.join(people.select("customer_unique_id"), "customer_unique_id", "left_semi")
+        if f.customer_states is not None:
+            frame = frame.where(_isin(F.col("customer_state"), f.customer_states))
+        if line_slicers and f.categories is not None:
+            frame = frame.where(_isin(F.col("category"), f.categories))
+        if line_slicers and f.seller_states is not None:
+            frame = frame.where(_isin(F.col("seller_state"), f.seller_states))
+        return frame
+
+    @staticmethod
+    def _with_dates(frame: DataFrame, by: list[str]) -> DataFrame:
         for name in by:
-            if name in DATE_ATTRIBUTES and name not in o.columns:
-                o = o.withColumn(name, date_attribute(name, F.col("purchase_date")))
-        return o
+            if name in DATE_ATTRIBUTES and name not in frame.columns:
+                frame = frame.withColumn(name, date_attribute(name, F.col("purchase_date")))
+        return frame
+
+    def orders(self, by: list[str] = (), filters: Filters | None = None) -> DataFrame:
+        """O with the order-level grouping columns of ``by`` attached."""
+        f = self.filters if filters is None else filters
+        o = self._sliced(self.wh.report_orders, f, line_slicers=False)
+        wanted = [c for c in by if c in ORDER_DIMENSIONS and c not in _ORDER_COLUMNS]
+        o = self._with_dates(o, wanted)
+        return o.select(*_ORDER_COLUMNS, "first_order_date", *wanted)
 
     def delivered_orders(self, by: list[str] = (), filters: Filters | None = None) -> DataFrame:
         """Od."""
@@ -101,21 +111,10 @@ class Slicer:
     def lines(self, by: list[str] = (), filters: Filters | None = None) -> DataFrame:
         """L: lines of O passing the line slicers, with every column of ``by``."""
         f = self.filters if filters is None else filters
-        items = self.wh.fact_order_items.select("order_id", "product_id", "seller_id", "price", "freight_value")
-        want_product = [c for c in by if c in PRODUCT_ATTRIBUTES]
-        if f.categories is not None or want_product:
-            products = self.wh.dim_product.select("product_id", "category")
-            items = items.join(products, "product_id", "left")
-            if f.categories is not None:
-                items = items.where(_isin(F.col("category"), f.categories))
-        want_seller = [c for c in by if c in SELLER_ATTRIBUTES]
-        if f.seller_states is not None or want_seller:
-            sellers = self.wh.dim_seller.select("seller_id", *SELLER_ATTRIBUTES)
-            items = items.join(sellers, "seller_id", "left")
-            if f.seller_states is not None:
-                items = items.where(_isin(F.col("seller_state"), f.seller_states))
-        order_by = [c for c in by if c in ORDER_DIMENSIONS]
-        return items.join(self.orders(order_by, f), "order_id", "inner")
+        lines = self._sliced(self.wh.report_lines, f, line_slicers=True)
+        wanted = [c for c in by if c not in _LINE_COLUMNS]
+        lines = self._with_dates(lines, wanted)
+        return lines.select(*_LINE_COLUMNS, *wanted)
 
     def delivered_lines(self, by: list[str] = (), filters: Filters | None = None) -> DataFrame:
         """Ld."""
