@@ -93,60 +93,60 @@ def _score_late(s: Settings) -> Column:
 MEASURES: dict[str, Measure] = {
     m.name: m
     for m in [
-        Measure("total_revenue", "A", ("ld",), lambda s: money(_c("_revenue"))),
-        Measure("total_orders", "A", ("ld",), _count("_orders"), True),
-        Measure("average_order_value", "A", ("ld",), lambda s: ratio(_c("_revenue"), _c("_orders"))),
-        Measure("units_sold", "A", ("ld",), _count("_units"), True),
-        Measure("revenue_previous_month", "A", ("prev_month",), lambda s: money(_c("_prev_month"))),
-        Measure("revenue_mom_change", "A", ("ld", "prev_month"), _mom("_prev_month")),
+        Measure("total_revenue", "A", ("lines",), lambda s: money(_c("_revenue"))),
+        Measure("total_orders", "A", ("lines",), _count("_orders"), True),
+        Measure("average_order_value", "A", ("lines",), lambda s: ratio(_c("_revenue"), _c("_orders"))),
+        Measure("units_sold", "A", ("lines",), _count("_units"), True),
+        Measure("revenue_previous_month", "A", ("shifted",), lambda s: money(_c("_prev_month"))),
+        Measure("revenue_mom_change", "A", ("lines", "shifted"), _mom("_prev_month")),
         Measure(
             "revenue_mom_change_material",
             "A",
-            ("ld", "prev_month"),
+            ("lines", "shifted"),
             lambda s: F.when(F.coalesce(_c("_revenue"), F.lit(0)) >= F.lit(s.materiality), _mom("_prev_month")(s)),
         ),
-        Measure("revenue_previous_year", "A", ("prev_year",), lambda s: money(_c("_prev_year"))),
-        Measure("revenue_yoy_change", "A", ("ld", "prev_year"), _mom("_prev_year")),
-        Measure("category_revenue_share", "A", ("ld", "category_total"), lambda s: ratio(_c("_revenue"), _c("_category_total"))),
-        Measure("freight_cost_ratio", "A", ("ld",), lambda s: ratio(_c("_freight"), _c("_revenue"))),
-        Measure("active_customers", "A", ("people",), _count("_active"), True),
-        Measure("new_customers", "A", ("people",), _count("_new"), True),
+        Measure("revenue_previous_year", "A", ("shifted",), lambda s: money(_c("_prev_year"))),
+        Measure("revenue_yoy_change", "A", ("lines", "shifted"), _mom("_prev_year")),
+        Measure("category_revenue_share", "A", ("lines", "category_total"), lambda s: ratio(_c("_revenue"), _c("_category_total"))),
+        Measure("freight_cost_ratio", "A", ("lines",), lambda s: ratio(_c("_freight"), _c("_revenue"))),
+        Measure("active_customers", "A", ("lines",), _count("_active"), True),
+        Measure("new_customers", "A", ("lines",), _count("_new"), True),
         Measure(
             "returning_customers",
             "A",
-            ("people",),
+            ("lines",),
             lambda s: (F.coalesce(_c("_active"), F.lit(0)) - F.coalesce(_c("_new"), F.lit(0))).cast("long"),
             True,
         ),
-        Measure("repeat_customers", "A", ("people",), _count("_repeat"), True),
-        Measure("repeat_purchase_rate", "A", ("people",), lambda s: ratio(_c("_repeat"), _c("_active"))),
-        Measure("orders_per_customer", "A", ("ld", "people"), lambda s: ratio(_c("_orders"), _c("_active"))),
-        Measure("revenue_per_customer", "A", ("ld", "people"), lambda s: ratio(_c("_revenue"), _c("_active"))),
-        Measure("total_sellers", "A", ("ld",), _count("_sellers"), True),
-        Measure("seller_review_count", "S", ("bridge_reviews",), _count("_review_ids"), True),
+        Measure("repeat_customers", "A", ("lines",), _count("_repeat"), True),
+        Measure("repeat_purchase_rate", "A", ("lines",), lambda s: ratio(_c("_repeat"), _c("_active"))),
+        Measure("orders_per_customer", "A", ("lines",), lambda s: ratio(_c("_orders"), _c("_active"))),
+        Measure("revenue_per_customer", "A", ("lines",), lambda s: ratio(_c("_revenue"), _c("_active"))),
+        Measure("total_sellers", "A", ("sellers",), _count("_sellers"), True),
+        Measure("seller_review_count", "S", ("review_ids",), _count("_review_ids"), True),
         Measure(
             "avg_seller_review_score",
             "S",
-            ("bridge_reviews",),
+            ("review_ids", "bridge"),
             lambda s: F.when(
                 F.coalesce(_c("_review_ids"), F.lit(0)) >= s.min_reviews, ratio(_c("_bscore_sum"), _c("_bscore_rows"))
             ),
         ),
-        Measure("avg_seller_delivery_days", "S", ("bridge_delivery",), lambda s: ratio(_c("_bdays_sum"), _c("_bdays_rows"))),
-        Measure("seller_late_delivery_rate", "S", ("bridge_delivery",), lambda s: ratio(_c("_blate"), _c("_bdelivered"))),
-        Measure("seller_cancellation_rate", "S", ("bridge_orders",), lambda s: ratio(_c("_bcancelled"), _c("_borders"))),
+        Measure("avg_seller_delivery_days", "S", ("bridge",), lambda s: ratio(_c("_bdays_sum"), _c("_bdays_rows"))),
+        Measure("seller_late_delivery_rate", "S", ("bridge",), lambda s: ratio(_c("_blate"), _c("_bdelivered"))),
+        Measure("seller_cancellation_rate", "S", ("bridge",), lambda s: ratio(_c("_bcancelled"), _c("_borders"))),
         Measure(
-            "top10_seller_revenue_share", "A", ("top_sellers", "seller_total"), lambda s: ratio(_c("_top_revenue"), _c("_seller_total"))
+            "top10_seller_revenue_share", "A", ("sellers", "seller_total"), lambda s: ratio(_c("_top_revenue"), _c("_seller_total"))
         ),
         Measure("average_delivery_days", "O", ("orders",), lambda s: ratio(_c("_od_days_sum"), _c("_od_days_rows"))),
         Measure("on_time_delivery_rate", "O", ("orders",), lambda s: ratio(_c("_od_on_time"), _c("_od"))),
         Measure("late_delivery_rate", "O", ("orders",), lambda s: F.lit(1.0) - ratio(_c("_od_on_time"), _c("_od"))),
-        Measure("average_review_score", "O", ("order_reviews",), lambda s: ratio(_c("_r_sum"), _c("_r_rows"))),
-        Measure("reviewed_orders", "A", ("reviewed",), _count("_reviewed_orders"), True),
-        Measure("review_coverage", "A", ("reviewed", "ld"), lambda s: ratio(_c("_reviewed_orders"), _c("_orders"))),
-        Measure("avg_review_score_on_time", "O", ("order_reviews",), _score_on_time),
-        Measure("avg_review_score_late", "O", ("order_reviews",), _score_late),
-        Measure("late_delivery_review_gap", "O", ("order_reviews",), lambda s: _score_on_time(s) - _score_late(s)),
+        Measure("average_review_score", "O", ("orders",), lambda s: ratio(_c("_r_sum"), _c("_r_rows"))),
+        Measure("reviewed_orders", "A", ("bridge",), _count("_reviewed_orders"), True),
+        Measure("review_coverage", "A", ("bridge", "lines"), lambda s: ratio(_c("_reviewed_orders"), _c("_orders"))),
+        Measure("avg_review_score_on_time", "O", ("orders",), _score_on_time),
+        Measure("avg_review_score_late", "O", ("orders",), _score_late),
+        Measure("late_delivery_review_gap", "O", ("orders",), lambda s: _score_on_time(s) - _score_late(s)),
         Measure("cancellation_rate", "O", ("orders",), lambda s: ratio(_c("_o_cancelled"), _c("_o_all"))),
     ]
 }
@@ -154,7 +154,7 @@ MEASURES: dict[str, Measure] = {
 MEASURE_NAMES = tuple(MEASURES)
 
 # Which base aggregates come from order-level frames (reachable keys only).
-_ORDER_SCOPED_BASES = {"orders", "order_reviews"}
+_ORDER_SCOPED_BASES = {"orders"}
 
 
 def _without(by: list[str], dims: frozenset) -> list[str]:
@@ -162,57 +162,80 @@ def _without(by: list[str], dims: frozenset) -> list[str]:
 
 
 class _Bases:
-    """Computes base aggregates for one grouping under one slicer."""
+    """Computes base aggregates for one grouping under one slicer.
 
-    def __init__(self, slicer: Slicer, by: list[str], settings: Settings, needs: set[str]):
+    Measures that share a base frame share one aggregate: all line measures come
+    from one two-level aggregate over (by, person), all bridge measures from one
+    aggregate over B joined to per-order review totals, all order measures from one
+    aggregate over O joined to the same totals.
+    """
+
+    def __init__(self, slicer: Slicer, by: list[str], settings: Settings, needs: set[str], shifts: tuple[int, ...]):
         self.s = slicer
         self.by = by
         self.settings = settings
         self.needs = needs
+        self.shifts = shifts
         self.order_by = [c for c in by if c in ORDER_DIMENSIONS]
 
     @property
     def spark(self) -> SparkSession:
         return self.s.wh.fact_orders.sparkSession
 
-    def ld(self, columns: set[str]) -> DataFrame:
-        aggs = [F.sum("price").alias("_revenue")]
-        if "_units" in columns:
-            aggs.append(F.count(F.lit(1)).alias("_units"))
-        if "_freight" in columns:
-            aggs.append(F.sum("freight_value").alias("_freight"))
-        if "_orders" in columns:
-            aggs.append(F.count_distinct("order_id").alias("_orders"))
-        if "_sellers" in columns:
-            aggs.append(F.count_distinct("seller_id").alias("_sellers"))
-        return self.s.delivered_lines(self.by).groupBy(*self.by).agg(*aggs)
-
-    def people(self) -> DataFrame:
+    def lines(self) -> DataFrame:
+        """Revenue, units, freight, orders, active, repeat and new customers.
+
+        Lines are reduced to (by, person) first; an order belongs to one person, so
+        the persons' distinct orders add up to the group's distinct orders.
+        """
         per_person = (
             self.s.delivered_lines(self.by)
             .groupBy(*self.by, "customer_unique_id")
-            .agg(F.count_distinct("order_id").alias("_n"), F.min("first_order_date").alias("first_order_date"))
+            .agg(
+                F.sum("price").alias("_p_revenue"),
+                F.count(F.lit(1)).alias("_p_units"),
+                F.sum("freight_value").alias("_p_freight"),
+                F.count_distinct("order_id").alias("_n"),
+                F.min("first_order_date").alias("first_order_date"),
+            )
         )
         period = self.s.period
         first = F.col("first_order_date")
         new = first.between(lit_date(period.start), lit_date(period.end))
         for a in (c for c in self.by if c in DATE_ATTRIBUTES):
             new = new & (date_attribute(a, first) == F.col(a))
-        return (
-            per_person.groupBy(*self.by)
-            .agg(
-                F.count(F.lit(1)).alias("_active"),
-                F.count_if(F.col("_n") > 1).alias("_repeat"),
-                F.count_if(F.coalesce(new, F.lit(False))).alias("_new"),
-            )
+        return per_person.groupBy(*self.by).agg(
+            F.sum("_p_revenue").alias("_revenue"),
+            F.sum("_p_units").alias("_units"),
+            F.sum("_p_freight").alias("_freight"),
+            F.sum("_n").alias("_orders"),
+            F.count(F.lit(1)).alias("_active"),
+            F.count_if(F.col("_n") > 1).alias("_repeat"),
+            F.count_if(F.coalesce(new, F.lit(False))).alias("_new"),
         )
 
-    def shifted(self, months: int, alias: str) -> DataFrame:
-        """Revenue over the selected dates moved back ``months`` calendar months.
+    def sellers(self) -> DataFrame:
+        """Selling sellers and the revenue of the top sellers (competition rank, ties kept)."""
+        keys = self.by + ([] if "seller_id" in self.by else ["seller_id"])
+        per_seller = self.s.delivered_lines(self.by).groupBy(*keys).agg(F.sum("price").alias("_seller_revenue"))
+        count = per_seller.groupBy(*self.by).agg(F.count(F.lit(1)).alias("_sellers"))
+        # A rank filter: Spark keeps only the top rows of each task before ranking.
+        rank = F.rank().over(Window.partitionBy(*self.by).orderBy(F.desc("_seller_revenue")))
+        top = (
+            per_seller.withColumn("_rank", rank)
+            .where(F.col("_rank") <= self.settings.top_sellers)
+            .groupBy(*self.by)
+            .agg(F.sum("_seller_revenue").alias("_top_revenue"))
+        )
+        return _merge(count, top, self.by)
+
+    def shifted(self) -> DataFrame:
+        """Revenue over the selected dates moved back by each requested number of months.
 
         Each selected date maps to its shifted dates through a small mapping frame
-        (one row per selected day, bounded by the period length) that is broadcast
-        to the lines; the period slicer is replaced by the mapping, the others stay.
+        (one row per selected day and shift, bounded by the period length) that is
+        broadcast to the lines; the period slicer is replaced by the mapping, the
+        other slicers stay, and every shift is read in the same scan.
         """
         period = self.s.period
         days = (period.end - period.start).days + 1
@@ -221,14 +244,22 @@ class _Bases:
         date_by = [c for c in self.by if c in DATE_ATTRIBUTES]
         rest = [c for c in self.by if c not in DATE_ATTRIBUTES]
         x = F.col("_selected")
-        mapping = (
-            self.spark.range(1)
-            .select(F.explode(F.sequence(lit_date(period.start), lit_date(period.end))).alias("_selected"))
-            .select(*[date_attribute(a, x).alias(a) for a in date_by],
-                    F.explode(month_end_shift_targets(x, months)).alias("_target"))
-            .distinct()
+        selected = self.spark.range(1).select(
+            F.explode(F.sequence(lit_date(period.start), lit_date(period.end))).alias("_selected")
         )
-        lower = shift_back(period, months).start
+        mappings = [
+            selected.select(
+                *[date_attribute(a, x).alias(a) for a in date_by],
+                F.lit(months).alias("_shift"),
+                F.explode(month_end_shift_targets(x, months)).alias("_target"),
+            )
+            for months in self.shifts
+        ]
+        mapping = mappings[0]
+        for more in mappings[1:]:
+            mapping = mapping.unionByName(more)
+        mapping = mapping.distinct()
+        lower = shift_back(period, max(self.shifts)).start
         widened = Filters(
             period=Period(lower, period.end),
             categories=self.s.filters.categories,
@@ -237,101 +268,83 @@ class _Bases:
         )
         lines = self.s.delivered_lines(rest, widened)
         joined = lines.join(F.broadcast(mapping), F.col("purchase_date") == F.col("_target"), "inner")
-        return joined.groupBy(*self.by).agg(F.sum("price").alias(alias))
+        return joined.groupBy(*self.by).agg(
+            *[F.sum(F.when(F.col("_shift") == m, F.col("price"))).alias(_shift_column(m)) for m in self.shifts]
+        )
 
-    def category_total(self) -> tuple[DataFrame, list[str]]:
-        keys = _without(self.by, PRODUCT_DIMENSIONS)
-        cleared = self.s.filters.without("categories")
-        lines = self.s.delivered_lines(keys, cleared)
-        return lines.groupBy(*keys).agg(F.sum("price").alias("_category_total")), keys
+    def _total_with(self, cleared: str, dims: frozenset, alias: str) -> tuple[DataFrame | None, list[str]]:
+        keys = _without(self.by, dims)
+        if getattr(self.s.filters, cleared) is None and keys == self.by:
+            return None, keys
+        lines = self.s.delivered_lines(keys, self.s.filters.without(cleared))
+        return lines.groupBy(*keys).agg(F.sum("price").alias(alias)), keys
 
-    def top_sellers(self) -> DataFrame:
-        keys = self.by + ([] if "seller_id" in self.by else ["seller_id"])
-        per_seller = self.s.delivered_lines(self.by).groupBy(*keys).agg(F.sum("price").alias("_seller_revenue"))
-        rank = F.rank().over(Window.partitionBy(*self.by).orderBy(F.desc("_seller_revenue")))
-        top = per_seller.withColumn("_rank", rank).where(F.col("_rank") <= self.settings.top_sellers)
-        return top.groupBy(*self.by).agg(F.sum("_seller_revenue").alias("_top_revenue"))
+    def category_total(self) -> tuple[DataFrame | None, list[str]]:
+        """Revenue with the category slicer cleared (None: equal to the group's revenue)."""
+        return self._total_with("categories", PRODUCT_DIMENSIONS, "_category_total")
 
-    def seller_total(self) -> tuple[DataFrame, list[str]]:
-        keys = _without(self.by, SELLER_DIMENSIONS)
-        cleared = self.s.filters.without("seller_states")
-        lines = self.s.delivered_lines(keys, cleared)
-        return lines.groupBy(*keys).agg(F.sum("price").alias("_seller_total")), keys
+    def seller_total(self) -> tuple[DataFrame | None, list[str]]:
+        """Revenue with the seller-state slicer cleared (None: equal to the group's revenue)."""
+        return self._total_with("seller_states", SELLER_DIMENSIONS, "_seller_total")
 
-    def bridge_reviews(self) -> DataFrame:
-        reviews = self.s.wh.fact_reviews.select("order_id", "review_id", "review_score")
-        b = self.s.bridge(self.by).select(*self.by, "order_id")
-        return (
-            b.join(reviews, "order_id", "inner")
-            .groupBy(*self.by)
-            .agg(
-                F.count_distinct("review_id").alias("_review_ids"),
-                F.sum("review_score").alias("_bscore_sum"),
-                F.count("review_score").alias("_bscore_rows"),
-            )
+    def _review_totals(self) -> DataFrame:
+        return self.s.wh.fact_reviews.groupBy("order_id").agg(
+            F.count(F.lit(1)).alias("_rows"), F.sum("review_score").alias("_score")
         )
 
-    def bridge_delivery(self) -> DataFrame:
-        b = self.s.bridge(self.by).where(F.col("order_status") == "delivered")
-        return b.groupBy(*self.by).agg(
-            F.count(F.lit(1)).alias("_bdelivered"),
-            F.count_if(F.col("is_late") == 1).alias("_blate"),
-            F.sum("delivery_days").alias("_bdays_sum"),
-            F.count("delivery_days").alias("_bdays_rows"),
+    def review_ids(self) -> DataFrame:
+        """Distinct review ids on the bridged orders (a shared id counts once)."""
+        reviews = self.s.wh.fact_reviews.select("order_id", "review_id")
+        b = self.s.bridge(self.by).select(*self.by, "order_id")
+        return b.join(reviews, "order_id", "inner").groupBy(*self.by).agg(
+            F.count_distinct("review_id").alias("_review_ids")
         )
 
-    def bridge_orders(self) -> DataFrame:
-        b = self.s.bridge(self.by)
+    def bridge(self) -> DataFrame:
+        """Bridged orders: status, delivery and review figures, one aggregate."""
+        b = self.s.bridge(self.by).join(self._review_totals(), "order_id", "left")
+        delivered = F.col("order_status") == "delivered"
         return b.groupBy(*self.by).agg(
             F.count(F.lit(1)).alias("_borders"),
             F.count_if(F.col("order_status").isin(*CANCELLED_STATUSES)).alias("_bcancelled"),
+            F.count_if(delivered).alias("_bdelivered"),
+            F.count_if(delivered & (F.col("is_late") == 1)).alias("_blate"),
+            F.sum(F.when(delivered, F.col("delivery_days"))).alias("_bdays_sum"),
+            F.count(F.when(delivered, F.col("delivery_days"))).alias("_bdays_rows"),
+            F.sum("_score").alias("_bscore_sum"),
+            F.sum("_rows").alias("_bscore_rows"),
+            F.count_if(delivered & F.col("_rows").isNotNull()).alias("_reviewed_orders"),
         )
 
-    def reviewed(self) -> DataFrame:
-        b = self.s.bridge(self.by).where(F.col("order_status") == "delivered").select(*self.by, "order_id")
-        reviewed = b.join(self.s.wh.fact_reviews.select("order_id"), "order_id", "left_semi")
-        return reviewed.groupBy(*self.by).agg(F.count(F.lit(1)).alias("_reviewed_orders"))
-
     def orders(self) -> DataFrame:
+        """O: status and delivery counts and review figures of delivered orders."""
+        o = self.s.orders(self.order_by).join(self._review_totals(), "order_id", "left")
         delivered = F.col("order_status") == "delivered"
-        return (
-            self.s.orders(self.order_by)
-            .groupBy(*self.order_by)
-            .agg(
-                F.count(F.lit(1)).alias("_o_all"),
-                F.count_if(F.col("order_status").isin(*CANCELLED_STATUSES)).alias("_o_cancelled"),
-                F.count_if(delivered).alias("_od"),
-                F.count_if(delivered & (F.col("is_late") == 0)).alias("_od_on_time"),
-                F.sum(F.when(delivered, F.col("delivery_days"))).alias("_od_days_sum"),
-                F.count(F.when(delivered, F.col("delivery_days"))).alias("_od_days_rows"),
-            )
+        on_time = delivered & (F.col("is_late") == 0)
+        late = delivered & (F.col("is_late") == 1)
+        return o.groupBy(*self.order_by).agg(
+            F.count(F.lit(1)).alias("_o_all"),
+            F.count_if(F.col("order_status").isin(*CANCELLED_STATUSES)).alias("_o_cancelled"),
+            F.count_if(delivered).alias("_od"),
+            F.count_if(on_time).alias("_od_on_time"),
+            F.sum(F.when(delivered, F.col("delivery_days"))).alias("_od_days_sum"),
+            F.count(F.when(delivered, F.col("delivery_days"))).alias("_od_days_rows"),
+            F.sum(F.when(delivered, F.col("_score"))).alias("_r_sum"),
+            F.sum(F.when(delivered, F.col("_rows"))).alias("_r_rows"),
+            F.sum(F.when(on_time, F.col("_score"))).alias("_r0_sum"),
+            F.sum(F.when(on_time, F.col("_rows"))).alias("_r0_rows"),
+            F.sum(F.when(late, F.col("_score"))).alias("_r1_sum"),
+            F.sum(F.when(late, F.col("_rows"))).alias("_r1_rows"),
         )
 
-    def order_reviews(self) -> DataFrame:
-        od = self.s.delivered_orders(self.order_by).select(*self.order_by, "order_id", "is_late")
-        rows = od.join(self.s.wh.fact_reviews.select("order_id", "review_score"), "order_id", "inner")
-        on_time, late = F.col("is_late") == 0, F.col("is_late") == 1
-        score = F.col("review_score")
-        return rows.groupBy(*self.order_by).agg(
-            F.sum(score).alias("_r_sum"),
-            F.count(score).alias("_r_rows"),
-            F.sum(F.when(on_time, score)).alias("_r0_sum"),
-            F.count(F.when(on_time, score)).alias("_r0_rows"),
-            F.sum(F.when(late, score)).alias("_r1_sum"),
-            F.count(F.when(late, score)).alias("_r1_rows"),
-        )
 
+_SHIFT_COLUMNS = {1: "_prev_month", 12: "_prev_year"}
 
-# Columns of the line aggregate each measure needs.
-_LD_COLUMNS = {
-    "total_orders": {"_orders"},
-    "average_order_value": {"_orders"},
-    "units_sold": {"_units"},
-    "freight_cost_ratio": {"_freight"},
-    "orders_per_customer": {"_orders"},
-    "total_sellers": {"_sellers"},
-    "review_coverage": {"_orders"},
-}
+
+def _shift_column(months: int) -> str:
+    return _SHIFT_COLUMNS.get(months, f"_prev_{months}")
+_SHIFTS_OF = {"revenue_previous_month": 1, "revenue_mom_change": 1, "revenue_mom_change_material": 1,
+              "revenue_previous_year": 12, "revenue_yoy_change": 12}
 
 
 def _merge(left: DataFrame | None, right: DataFrame, keys: list[str], how: str = "full") -> DataFrame:
@@ -375,33 +388,31 @@ def kpi_table(
         raise ValueError(f"order-level measures cannot be grouped by line columns {line_keys}")
 
     needs = {b for m in chosen for b in m.bases}
-    ld_columns = set().union(*[_LD_COLUMNS.get(m.name, set()) for m in chosen])
-    bases = _Bases(Slicer(wh, filters), by, settings, needs)
+    shifts = tuple(sorted({_SHIFTS_OF[m.name] for m in chosen if m.name in _SHIFTS_OF}))
+    bases = _Bases(Slicer(wh, filters), by, settings, needs, shifts)
 
-    full: DataFrame | None = None
     lookups: list[tuple[DataFrame, list[str]]] = []
+    aliases: list[Column] = []
+    for base, alias in (("category_total", "_category_total"), ("seller_total", "_seller_total")):
+        if base in needs:
+            total, keys = getattr(bases, base)()
+            if total is None:
+                # No slicer to clear and no column to roll up: the group's own revenue.
+                needs.add("lines")
+                aliases.append(F.col("_revenue").alias(alias))
+            else:
+                lookups.append((total, keys))
+
+    full: DataFrame | None = None
     order_level: list[DataFrame] = []
-    for base in sorted(needs):
-        if base == "ld":
-            full = _merge(full, bases.ld(ld_columns), by)
-        elif base == "prev_month":
-            full = _merge(full, bases.shifted(1, "_prev_month"), by)
-        elif base == "prev_year":
-            full = _merge(full, bases.shifted(12, "_prev_year"), by)
-        elif base == "category_total":
-            lookups.append(bases.category_total())
-        elif base == "seller_total":
-            lookups.append(bases.seller_total())
-        elif base in _ORDER_SCOPED_BASES:
+    for base in sorted(needs - {"category_total", "seller_total"}):
+        if base in _ORDER_SCOPED_BASES:
             order_level.append(getattr(bases, base)())
         else:
             full = _merge(full, getattr(bases, base)(), by)
 
     if full is None:
-        if line_keys:
-            rows = bases.s.lines(by).select(*by).distinct()
-        else:
-            rows = None
+        rows = bases.s.lines(by).select(*by).distinct() if line_keys else None
         for agg in order_level:
             rows = _merge(rows, agg, bases.order_by, "left" if rows is not None and line_keys else "full")
         full = rows
@@ -412,5 +423,69 @@ def kpi_table(
             full = _merge(full, agg, bases.order_by, "left" if line_keys else "full")
     for lookup, keys in lookups:
         full = _merge(full, lookup, keys, "left")
+    if aliases:
+        full = full.select("*", *aliases)
 
     return full.select(*by, *[m.expression(settings).alias(m.name) for m in chosen])
+
+
+def measure(
+    wh: Warehouse,
+    name: str,
+    by: list[str] | tuple[str, ...] = (),
+    filters: Filters = Filters(),
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """One measure as a frame ``(by..., value)``."""
+    return kpi_table(wh, [name], by, filters, settings).withColumnRenamed(name, "value")
+
+
+def shift_period(
+    wh: Warehouse, by: list[str] | tuple[str, ...] = (), filters: Filters = Filters(), months: int = 1
+) -> DataFrame:
+    """Delivered revenue over the selected dates moved back ``months`` calendar months,
+    other slicers kept: ``(by..., revenue)``. A whole month maps to a whole month."""
+    by = check_dimensions(by)
+    if months < 1:
+        raise ValueError("months must be at least 1")
+    bases = _Bases(Slicer(wh, filters), by, Settings(), {"shifted"}, (months,))
+    return bases.shifted().select(*by, money(F.col(_shift_column(months))).alias("revenue"))
+
+
+def share_of_total(df: DataFrame, value: str, keep: list[str] | tuple[str, ...] = (), name: str | None = None) -> DataFrame:
+    """``value`` over its sum within each group of ``keep`` columns (all rows when
+    empty), for aggregated rows such as a kpi table; NULL when the sum is 0."""
+    total = F.sum(value).over(Window.partitionBy(*keep))
+    return df.withColumn(name or f"{value}_share", ratio(F.col(value), total))
+
+
+def suppress_below(df: DataFrame, metric: str, base: str, minimum: float) -> DataFrame:
+    """NULL ``metric`` where ``base`` is below ``minimum``; the row stays, so totals
+    computed from the rows are unchanged."""
+    return df.withColumn(metric, F.when(F.col(base) >= F.lit(minimum), F.col(metric)))
+
+
+def top_n_members(df: DataFrame, member: str, value: str, n: int, ties: bool = True) -> DataFrame:
+    """Rows of the ``n`` members with the largest ``value``; with ``ties`` equal values
+    share a rank and all rows at the cut stay, otherwise ties go to the smaller member."""
+    order = Window.orderBy(F.desc(value)) if ties else Window.orderBy(F.desc(value), F.asc(member))
+    rank = F.rank() if ties else F.row_number()
+    return df.withColumn("rank", rank.over(order).cast("int")).where(F.col("rank") <= n)
+
+
+def with_totals(
+    wh: Warehouse,
+    measures: list[str] | tuple[str, ...],
+    by: list[str] | tuple[str, ...],
+    filters: Filters = Filters(),
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Rows by ``by`` plus one total row (grouping columns NULL, ``is_total`` true)
+    recomputed from the base rows, since distinct counts and ratios do not add up."""
+    by = check_dimensions(by)
+    rows = kpi_table(wh, measures, by, filters, settings).withColumn("is_total", F.lit(False))
+    total = kpi_table(wh, measures, [], filters, settings).withColumn("is_total", F.lit(True))
+    for c in by:
+        total = total.withColumn(c, F.lit(None).cast(rows.schema[c].dataType))
+    columns = [*by, "is_total", *measures]
+    return rows.select(*columns).unionByName(total.select(*columns))

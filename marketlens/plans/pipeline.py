@@ -87,10 +87,10 @@ def build_warehouse_layer(
             "report_orders": report_orders(first["fact_orders"], first["dim_customer"]),
         },
         partition_by=None,
-        per_table={"report_orders": {"partition_by": ["year_month"]}},
+        per_table={"report_orders": {"partition_by": ["year_month"], "cluster_by": ["order_id"]}},
     )
     lines = report_lines(second["fact_order_items"], second["report_orders"], first["dim_product"], first["dim_seller"])
-    third = store.write_all("warehouse", {"report_lines": lines}, partition_by=["year_month"])
+    third = store.write_all("warehouse", {"report_lines": lines}, partition_by=["year_month"], cluster_by=["order_id"])
     tables = {**first, "fact_order_items": second["fact_order_items"]}
     wh = Warehouse(**tables, calendar=calendar, report_orders=second["report_orders"], report_lines=third["report_lines"])
     quality.assert_primary_keys(wh)
@@ -163,17 +163,20 @@ def publish_report(
     filters: Filters = Filters(period=DEFAULT_PERIOD),
     settings: Settings = Settings(),
     calendar: Period = DEFAULT_CALENDAR,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Write the twenty report datasets of the committed warehouse, one folder each.
 
     Monthly datasets are written as one file ordered by month; the others are small
-    aggregates written as they come. Returns (dataset, row_count) of what was written.
+    aggregates written as they come. ``fmt`` is "parquet" or "csv" (with a header
+    row, for spreadsheet and report tools). Returns (dataset, row_count) of what was
+    written.
     """
     wh = stored_warehouse(spark, root, calendar)
     run_id = "report-" + hashlib.sha1(repr((filters, settings, calendar)).encode()).hexdigest()[:16]
     store = LayerStore(spark, root, run_id=run_id)
     datasets = {name: build(wh, filters, settings) for name, build in REPORT_DATASETS.items()}
     sorts = {name: {"sort_by": columns} for name, columns in MONTHLY_DATASETS.items()}
-    written = store.write_all("reports", datasets, per_table=sorts)
+    written = store.write_all("reports", datasets, per_table=sorts, fmt=fmt)
     store.commit()
     return _count_rows(written, "dataset")

@@ -17,7 +17,7 @@ only unset slicers and groups under NULL.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,6 +125,69 @@ class Slicer:
         return self.lines(by, filters).select(*by, *[c for c in _ORDER_COLUMNS if c not in by]).distinct()
 
 
+def _restrict_lines(wh: Warehouse, keep_lines: DataFrame, line_filter: Column) -> Warehouse:
+    return replace(
+        wh,
+        fact_order_items=wh.fact_order_items.join(keep_lines, "product_id" if "product_id" in keep_lines.columns
+                                                  else "seller_id", "left_semi"),
+        report_lines=wh.report_lines.where(line_filter),
+    )
+
+
+def _restrict_orders(wh: Warehouse, orders: DataFrame, order_filter: Column) -> Warehouse:
+    keep = orders.select("order_id")
+    return replace(
+        wh,
+        fact_orders=orders,
+        fact_order_items=wh.fact_order_items.join(keep, "order_id", "left_semi"),
+        fact_reviews=wh.fact_reviews.join(keep, "order_id", "left_semi"),
+        report_orders=wh.report_orders.where(order_filter),
+        report_lines=wh.report_lines.where(order_filter),
+    )
+
+
+def slice_period(wh: Warehouse, period: Period) -> Warehouse:
+    """The warehouse restricted to orders purchased in ``period`` (inclusive), with
+    their lines and reviews: the period slicer reaches all three facts."""
+    cond = in_period(F.col("purchase_date"), period)
+    return _restrict_orders(wh, wh.fact_orders.where(cond), cond)
+
+
+def slice_customer_state(wh: Warehouse, states) -> Warehouse:
+    """The warehouse restricted to orders of persons whose most recent state is in
+    ``states``, with their lines and reviews."""
+    states = tuple(states)
+    people = wh.dim_customer.where(_isin(F.col("most_recent_customer_state"), states)).select("customer_unique_id")
+    orders = wh.fact_orders.join(people, "customer_unique_id", "left_semi")
+    return _restrict_orders(wh, orders, _isin(F.col("customer_state"), states))
+
+
+def slice_category(wh: Warehouse, categories) -> Warehouse:
+    """Lines restricted to products of ``categories``; orders and reviews unchanged,
+    since the category slicer reaches lines only."""
+    categories = tuple(categories)
+    products = wh.dim_product.where(_isin(F.col("category"), categories)).select("product_id")
+    return _restrict_lines(wh, products, _isin(F.col("category"), categories))
+
+
+def slice_seller_state(wh: Warehouse, states) -> Warehouse:
+    """Lines restricted to sellers located in ``states``; orders and reviews unchanged."""
+    states = tuple(states)
+    sellers = wh.dim_seller.where(_isin(F.col("seller_state"), states)).select("seller_id")
+    return _restrict_lines(wh, sellers, _isin(F.col("seller_state"), states))
+
+
+def order_bridge(wh: Warehouse, by: list[str] = (), filters: Filters = Filters()) -> DataFrame:
+    """Distinct (by..., order) pairs of the selected lines, any status: carries a line
+    selection to orders and reviews, each order once per group."""
+    return Slicer(wh, filters).bridge(check_dimensions(by))
+
+
+def exclude_partial_month(wh: Warehouse, df: DataFrame, month_col: str = "year_month") -> DataFrame:
+    """Monthly rows without the latest month when it is incomplete."""
+    return latest_complete_month_filter(wh, df, month_col)
+
+
 def latest_complete_month_filter(wh: Warehouse, df: DataFrame, month_col: str = "year_month") -> DataFrame:
     """Drop the month of the latest purchase date unless that date is a month end.
 
