@@ -350,7 +350,14 @@ def seller_scorecard(wh: Warehouse, period: Period = DEFAULT_PERIOD) -> DataFram
     orders = wh.fact_orders.where(in_period(F.col("purchase_date"), period)).select(
         "order_id", "order_status", "is_late"
     )
-    seller_orders = wh.fact_order_items.select("seller_id", "order_id").distinct().join(orders, "order_id")
+    # Restrict the lines to the period's orders first, then de-duplicate (seller, order):
+    # the distinct runs on the join's order_id partitioning over the period only.
+    seller_orders = (
+        wh.fact_order_items.select("seller_id", "order_id")
+        .join(orders, "order_id")
+        .select("seller_id", "order_id", "order_status", "is_late")
+        .distinct()
+    )
     reviews = (
         seller_orders.select("seller_id", "order_id")
         .join(wh.fact_reviews.select("order_id", "review_id", "review_score"), "order_id")
@@ -399,7 +406,14 @@ def worst_sellers(
 def cancellation_rates(wh: Warehouse, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Cancelled share of the period's orders, over all orders and over orders with lines."""
     orders = wh.fact_orders.where(in_period(F.col("purchase_date"), period)).select("order_id", "order_status")
-    with_lines = wh.fact_order_items.select("order_id").distinct().withColumn("_has_lines", F.lit(True))
+    # Orders of the period that have a line: semi join first, so only the period's
+    # lines are de-duplicated, on the same order_id partitioning as the final join.
+    with_lines = (
+        wh.fact_order_items.select("order_id")
+        .join(orders.select("order_id"), "order_id", "left_semi")
+        .distinct()
+        .withColumn("_has_lines", F.lit(True))
+    )
     flagged = orders.join(with_lines, "order_id", "left")
     cancelled = F.col("order_status").isin(*CANCELLED_STATUSES)
     has_lines = F.col("_has_lines").isNotNull()

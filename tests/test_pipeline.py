@@ -132,3 +132,12 @@ def test_business_queries_agree_with_measures(spark, sf01):
     rows = quality.kpi_reconciliation(wh).collect()
     assert len(rows) == 8
     assert all(r.matches for r in rows), [r for r in rows if not r.matches]
+
+
+def test_publish_as_csv(spark, sf001, tmp_path):
+    root = _fresh(tmp_path, "root")
+    pipeline.refresh(spark, sf001, root)
+    counts = {r.dataset: r.row_count for r in pipeline.publish_report(spark, root, fmt="csv").collect()}
+    written = spark.read.option("header", True).csv(f"{root}/reports/delivery_by_state/run=*/attempt=*")
+    assert written.columns == ["customer_state", "late_delivery_rate"]
+    assert written.count() == counts["delivery_by_state"] > 0
