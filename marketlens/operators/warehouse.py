@@ -206,15 +206,24 @@ WAREHOUSE_TABLES = (
 def build_warehouse(spark: SparkSession, staged: StagedTables, calendar: Period = DEFAULT_CALENDAR) -> Warehouse:
     """All seven tables from the staging layer (lazy); the line fact reads the order fact."""
     orders = fact_orders(staged.stg_orders, staged.stg_customers)
+    customers = dim_customer(staged.stg_customers, staged.stg_orders)
+    products = dim_product(staged.stg_products)
+    sellers = dim_seller(staged.stg_sellers)
+    orders_view = report_orders(orders, customers)
+    # The order view has one row per order of the order fact, so staged lines joined
+    # to it are exactly the line fact's rows: one join fewer than via the line fact.
+    lines_view = report_lines(staged.stg_order_items, orders_view, products, sellers)
     return Warehouse(
         dim_date=dim_date(spark, calendar),
-        dim_customer=dim_customer(staged.stg_customers, staged.stg_orders),
-        dim_product=dim_product(staged.stg_products),
-        dim_seller=dim_seller(staged.stg_sellers),
+        dim_customer=customers,
+        dim_product=products,
+        dim_seller=sellers,
         fact_orders=orders,
         fact_order_items=fact_order_items(staged.stg_order_items, orders),
         fact_reviews=fact_reviews(staged.stg_reviews),
         calendar=calendar,
+        report_orders=orders_view,
+        report_lines=lines_view,
     )
 
 
