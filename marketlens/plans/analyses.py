@@ -219,19 +219,43 @@ def review_gap_matched(wh: Warehouse, filters: Filters = Filters()) -> DataFrame
     )
 
 
-def revenue_yoy_by_month_state(
-    wh: Warehouse, filters: Filters = Filters(), settings: Settings = Settings()
-) -> DataFrame:
-    """Monthly revenue by customer state with the previous month's and year's revenue
-    and both growth rates."""
-    df = kpi_table(
-        wh,
-        ["total_revenue", "revenue_previous_month", "revenue_mom_change", "revenue_previous_year", "revenue_yoy_change"],
-        ["year_month", "customer_state"],
-        filters,
-        settings,
+def revenue_yoy_by_month_state(wh: Warehouse, filters: Filters = Filters()) -> DataFrame:
+    """Monthly revenue by customer state beside the revenue of the calendar month one
+    and twelve months earlier, and both growth rates.
+
+    Prior months are read from all delivered lines whatever the period (the other
+    slicers stay). Everything happens at (month, state) grain: monthly revenue is
+    computed once and copied forward by one and by twelve months, so no range join is
+    needed; a cell with prior revenue only shows a change of -1.
+    """
+    s = Slicer(wh, filters)
+    period = s.period
+    first, last = period.start.strftime("%Y-%m"), period.end.strftime("%Y-%m")
+    keys = ["year_month", "customer_state"]
+    current = s.delivered_lines(keys).groupBy(*keys).agg(F.sum("price").alias("cur"))
+    history = s.delivered_lines(keys, filters.without("period")).groupBy(*keys).agg(F.sum("price").alias("rev"))
+
+    def moved(months: int, name: str) -> DataFrame:
+        month = F.add_months(F.to_date(F.concat(F.col("year_month"), F.lit("-01"))), months)
+        return history.select(year_month(month).alias("year_month"), "customer_state", F.col("rev").alias(name))
+
+    cells = (
+        current.unionByName(moved(1, "prev_month"), allowMissingColumns=True)
+        .unionByName(moved(12, "prev_year"), allowMissingColumns=True)
+        .where(F.col("year_month").between(first, last))
+        .groupBy(*keys)
+        .agg(F.sum("cur").alias("cur"), F.sum("prev_month").alias("pm"), F.sum("prev_year").alias("py"))
     )
-    return df.orderBy("year_month", "customer_state")
+    cur = F.coalesce(F.col("cur"), F.lit(0))
+    return cells.select(
+        "year_month",
+        "customer_state",
+        money(F.col("cur")).alias("total_revenue"),
+        money(F.col("pm")).alias("revenue_previous_month"),
+        ratio(cur - F.col("pm"), F.col("pm")).alias("revenue_mom_change"),
+        money(F.col("py")).alias("revenue_previous_year"),
+        ratio(cur - F.col("py"), F.col("py")).alias("revenue_yoy_change"),
+    ).orderBy("year_month", "customer_state")
 
 
 def customer_frequency_by_state(

@@ -369,3 +369,12 @@ def test_median_of_even_and_odd_counts(spark):
     assert row == {"orders": 4, "mean_order_value": 25.0, "median_order_value": 25.0}
     wh = _revenue_months(spark, {"2017-03-01": 10, "2017-03-02": 40, "2017-03-03": 20})
     assert one(analyses.median_order_value(wh, Filters(period=MARCH)))["median_order_value"] == 20.0
+
+
+def test_year_on_year_by_state_compares_whole_calendar_months(spark):
+    wh = _revenue_months(spark, {"2017-04-03": 10, "2017-04-20": 30, "2017-05-25": 50, "2018-05-02": 70})
+    f = Filters(period=Period.of("2017-05-15", "2018-05-31"))
+    rows = {r.year_month: r for r in analyses.revenue_yoy_by_month_state(wh, f).collect()}
+    assert rows["2017-05"].total_revenue == 50.0 and rows["2017-05"].revenue_previous_month == 40.0
+    assert rows["2018-05"].revenue_previous_year == 50.0 and rows["2018-05"].revenue_yoy_change == 0.4
+    assert rows["2017-06"].total_revenue is None and rows["2017-06"].revenue_mom_change == -1.0
