@@ -358,7 +358,37 @@ FROM b GROUP BY seller_id ORDER BY seller_id
 
 def report_sql() -> dict[str, str]:
     """Reference SQL of the report datasets and analyses at their defaults."""
+    from marketlens.plans.business_reference_sql import business_sql
+
+    queries = _report_queries()
+    datasets = {name: queries[name] for name in _DATASETS}
+    business = business_sql()
+    queries["seller_worst"] = SELLER_WORST
+    queries["publish_report_datasets"] = publish_counts_sql(datasets)
+    queries["kpi_reconciliation"] = KPI_RECONCILIATION_TEMPLATE.format(
+        headline_period=business["headline_period"],
+        delivery_headline=business["delivery_headline"],
+        repeat_rate_period=business["repeat_rate_period"],
+        executive_cards=queries["executive_cards"],
+        category_cards=queries["category_cards"],
+        delivery_cards=queries["delivery_cards"],
+        customer_cards=queries["customer_cards"],
+    )
+    return queries
+
+
+_DATASETS = (
+    "executive_cards", "executive_monthly", "executive_top_categories", "executive_category_matrix",
+    "category_cards", "category_top_trend", "category_detail", "category_freight",
+    "customer_cards", "customer_monthly", "customer_top_states", "customer_region_detail",
+    "seller_cards", "seller_top", "seller_quality", "seller_worst",
+    "delivery_cards", "delivery_monthly", "delivery_by_state", "delivery_review_cards",
+)
+
+
+def _report_queries() -> dict[str, str]:
     return {
+        "seller_worst": SELLER_WORST,
         "executive_cards": EXECUTIVE_CARDS,
         "executive_monthly": EXECUTIVE_MONTHLY,
         "executive_top_categories": EXECUTIVE_TOP_CATEGORIES,
@@ -388,3 +418,64 @@ def report_sql() -> dict[str, str]:
         "review_coverage_by_category": REVIEW_COVERAGE_BY_CATEGORY,
         "seller_delivery_rates": SELLER_DELIVERY_RATES,
     }
+
+
+SELLER_WORST = FRAMES + f"""
+, b AS (SELECT DISTINCT seller_id, seller_state, order_id, order_status, is_late FROM l),
+  rv AS (SELECT b.seller_id, COUNT(DISTINCT r.review_id) AS ids, SUM(r.review_score) AS s, COUNT(r.review_score) AS n
+         FROM b JOIN fact_reviews r ON r.order_id = b.order_id GROUP BY 1),
+  dv AS (SELECT seller_id, COUNT(*) FILTER (WHERE order_status = 'delivered') AS d,
+                COUNT(*) FILTER (WHERE order_status = 'delivered' AND is_late = 1) AS late FROM b GROUP BY 1),
+  rev AS (SELECT seller_id, SUM(price) AS rev FROM ld GROUP BY 1),
+  q AS (SELECT DISTINCT b.seller_id, b.seller_state FROM b JOIN rv ON rv.seller_id = b.seller_id WHERE rv.ids >= 20),
+  body AS (
+    SELECT q.seller_id, FALSE AS is_total, q.seller_state, CAST(rev.rev AS DOUBLE) AS total_revenue,
+           rv.ids AS seller_review_count, {_div('rv.s', 'rv.n')} AS avg_seller_review_score,
+           {_div('dv.late', 'dv.d')} AS seller_late_delivery_rate
+    FROM q JOIN rv ON rv.seller_id = q.seller_id LEFT JOIN rev ON rev.seller_id = q.seller_id
+    LEFT JOIN dv ON dv.seller_id = q.seller_id
+  ),
+  tb AS (SELECT DISTINCT order_id, order_status, is_late FROM l WHERE seller_id IN (SELECT seller_id FROM q)),
+  tr AS (SELECT COUNT(DISTINCT r.review_id) AS ids, SUM(r.review_score) AS s, COUNT(r.review_score) AS n
+         FROM tb JOIN fact_reviews r ON r.order_id = tb.order_id),
+  td AS (SELECT COUNT(*) FILTER (WHERE order_status = 'delivered') AS d,
+                COUNT(*) FILTER (WHERE order_status = 'delivered' AND is_late = 1) AS late FROM tb),
+  total AS (
+    SELECT CAST(NULL AS VARCHAR) AS seller_id, TRUE AS is_total, CAST(NULL AS VARCHAR) AS seller_state,
+           (SELECT CAST(SUM(price) AS DOUBLE) FROM ld WHERE seller_id IN (SELECT seller_id FROM q)) AS total_revenue,
+           tr.ids AS seller_review_count,
+           CASE WHEN tr.ids >= 20 THEN {_div('tr.s', 'tr.n')} END AS avg_seller_review_score,
+           {_div('td.late', 'td.d')} AS seller_late_delivery_rate
+    FROM tr, td
+  )
+SELECT * FROM (SELECT * FROM body UNION ALL SELECT * FROM total)
+ORDER BY is_total, avg_seller_review_score ASC NULLS LAST, seller_id
+"""
+
+
+def publish_counts_sql(datasets: dict[str, str]) -> str:
+    """Row counts of the report datasets, one row each, from their reference SQL."""
+    parts = [f"SELECT '{name}' AS dataset, COUNT(*) AS row_count FROM ({sql})" for name, sql in datasets.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+KPI_RECONCILIATION_TEMPLATE = """
+WITH h AS ({headline_period}), d AS ({delivery_headline}), r AS ({repeat_rate_period}),
+     e AS ({executive_cards}), c AS ({category_cards}), dc AS ({delivery_cards}), cc AS ({customer_cards}),
+     pairs AS (
+        SELECT 'total_revenue' AS metric, CAST(h.total_revenue AS DOUBLE) AS query_value,
+               CAST(e.total_revenue AS DOUBLE) AS measure_value, 2 AS k FROM h, e
+        UNION ALL SELECT 'units_sold', h.units_sold, c.units_sold, 0 FROM h, c
+        UNION ALL SELECT 'total_orders', h.total_orders, e.total_orders, 0 FROM h, e
+        UNION ALL SELECT 'active_customers', h.active_customers, e.active_customers, 0 FROM h, e
+        UNION ALL SELECT 'average_delivery_days', d.average_delivery_days, dc.average_delivery_days, 1 FROM d, dc
+        UNION ALL SELECT 'on_time_delivery_rate_pct', d.on_time_delivery_rate_pct, dc.on_time_delivery_rate * 100, 1
+                  FROM d, dc
+        UNION ALL SELECT 'late_delivery_rate_pct', d.late_delivery_rate_pct, dc.late_delivery_rate * 100, 1 FROM d, dc
+        UNION ALL SELECT 'repeat_purchase_rate_pct', r.repeat_purchase_rate_pct, cc.repeat_purchase_rate * 100, 2
+                  FROM r, cc
+     )
+SELECT metric, CAST(query_value AS DOUBLE) AS query_value, CAST(measure_value AS DOUBLE) AS measure_value,
+       (round(measure_value, k) = query_value) OR (measure_value IS NULL AND query_value IS NULL) AS matches
+FROM pairs
+"""

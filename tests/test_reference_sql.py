@@ -37,6 +37,7 @@ ORDERED = {
     "new_customer_trend",
     "revenue_yoy_by_month_state",
     "cancellation_rate_monthly",
+    "seller_worst",
 }
 
 
