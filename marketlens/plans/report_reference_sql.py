@@ -364,6 +364,7 @@ def report_sql() -> dict[str, str]:
     datasets = {name: queries[name] for name in _DATASETS}
     business = business_sql()
     queries["seller_worst"] = SELLER_WORST
+    queries["kpi_table"] = KPI_TABLE_BY_MONTH
     queries["publish_report_datasets"] = publish_counts_sql(datasets)
     queries["kpi_reconciliation"] = KPI_RECONCILIATION_TEMPLATE.format(
         headline_period=business["headline_period"],
@@ -479,3 +480,103 @@ SELECT metric, CAST(query_value AS DOUBLE) AS query_value, CAST(measure_value AS
        (round(measure_value, k) = query_value) OR (measure_value IS NULL AND query_value IS NULL) AS matches
 FROM pairs
 """
+
+
+KPI_TABLE_BY_MONTH = FRAMES + f"""
+, months AS (
+    SELECT year_month FROM o UNION SELECT year_month FROM l
+    UNION SELECT strftime(CAST(m AS DATE) + INTERVAL 1 MONTH, '%Y-%m') FROM (
+        SELECT DISTINCT date_trunc('month', purchase_date) AS m FROM all_ld
+        WHERE purchase_date BETWEEN {PREV_MONTH}
+    )
+    UNION SELECT strftime(CAST(m AS DATE) + INTERVAL 12 MONTH, '%Y-%m') FROM (
+        SELECT DISTINCT date_trunc('month', purchase_date) AS m FROM all_ld
+        WHERE purchase_date BETWEEN DATE '2016-01-01' AND DATE '2017-07-31'
+    )
+), per AS (
+    SELECT year_month, customer_unique_id, COUNT(DISTINCT order_id) AS n, MIN(first_order_date) AS first_order_date
+    FROM ld GROUP BY 1, 2
+), lines AS (
+    SELECT ld.year_month, SUM(price) AS rev, COUNT(*) AS units, SUM(freight_value) AS freight,
+           COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT seller_id) AS sellers
+    FROM ld GROUP BY 1
+), people AS (
+    SELECT year_month, COUNT(*) AS active, COUNT(*) FILTER (WHERE n > 1) AS rep,
+           COUNT(*) FILTER (WHERE first_order_date BETWEEN {P}
+                            AND strftime(first_order_date, '%Y-%m') = year_month) AS new
+    FROM per GROUP BY 1
+), monthly_all AS (
+    SELECT strftime(purchase_date, '%Y-%m') AS year_month, SUM(price) AS rev FROM all_ld GROUP BY 1
+), shifted AS (
+    SELECT m.year_month, pm.rev AS prev_month, py.rev AS prev_year FROM months m
+    LEFT JOIN monthly_all pm ON pm.year_month = strftime(CAST(m.year_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+    LEFT JOIN monthly_all py ON py.year_month = strftime(CAST(m.year_month || '-01' AS DATE) - INTERVAL 12 MONTH, '%Y-%m')
+), seller_rev AS (
+    SELECT year_month, seller_id, SUM(price) AS rev FROM ld GROUP BY 1, 2
+), top AS (
+    SELECT year_month, SUM(rev) AS top FROM (
+        SELECT *, RANK() OVER (PARTITION BY year_month ORDER BY rev DESC) AS rk FROM seller_rev
+    ) WHERE rk <= 10 GROUP BY 1
+), b AS (SELECT DISTINCT year_month, order_id, order_status, is_late, delivery_days FROM l),
+  rt AS (SELECT order_id, COUNT(*) AS rows_, SUM(review_score) AS score FROM fact_reviews GROUP BY 1),
+  bridge AS (
+    SELECT b.year_month, COUNT(*) AS borders,
+           COUNT(*) FILTER (WHERE order_status IN ('canceled', 'unavailable')) AS bcancelled,
+           COUNT(*) FILTER (WHERE order_status = 'delivered') AS bdelivered,
+           COUNT(*) FILTER (WHERE order_status = 'delivered' AND is_late = 1) AS blate,
+           SUM(delivery_days) FILTER (WHERE order_status = 'delivered') AS bdays,
+           COUNT(delivery_days) FILTER (WHERE order_status = 'delivered') AS bdays_n,
+           SUM(rt.score) AS bscore, SUM(rt.rows_) AS bscore_n,
+           COUNT(*) FILTER (WHERE order_status = 'delivered' AND rt.rows_ IS NOT NULL) AS reviewed
+    FROM b LEFT JOIN rt ON rt.order_id = b.order_id GROUP BY 1
+), ids AS (
+    SELECT b.year_month, COUNT(DISTINCT r.review_id) AS ids FROM b JOIN fact_reviews r ON r.order_id = b.order_id GROUP BY 1
+), ord AS (
+    SELECT o.year_month, COUNT(*) AS o_all,
+           COUNT(*) FILTER (WHERE order_status IN ('canceled', 'unavailable')) AS o_cancelled,
+           COUNT(*) FILTER (WHERE order_status = 'delivered') AS od,
+           COUNT(*) FILTER (WHERE order_status = 'delivered' AND is_late = 0) AS on_time,
+           SUM(delivery_days) FILTER (WHERE order_status = 'delivered') AS days,
+           COUNT(delivery_days) FILTER (WHERE order_status = 'delivered') AS days_n,
+           SUM(rt.score) FILTER (WHERE order_status = 'delivered') AS r_sum,
+           SUM(rt.rows_) FILTER (WHERE order_status = 'delivered') AS r_n,
+           SUM(rt.score) FILTER (WHERE order_status = 'delivered' AND is_late = 0) AS r0_sum,
+           SUM(rt.rows_) FILTER (WHERE order_status = 'delivered' AND is_late = 0) AS r0_n,
+           SUM(rt.score) FILTER (WHERE order_status = 'delivered' AND is_late = 1) AS r1_sum,
+           SUM(rt.rows_) FILTER (WHERE order_status = 'delivered' AND is_late = 1) AS r1_n
+    FROM o LEFT JOIN rt ON rt.order_id = o.order_id GROUP BY 1
+), t AS (
+    SELECT m.year_month, lines.*, people.*, shifted.prev_month, shifted.prev_year, top.top, bridge.*, ids.ids, ord.*
+    FROM months m
+    LEFT JOIN lines ON lines.year_month = m.year_month LEFT JOIN people ON people.year_month = m.year_month
+    LEFT JOIN shifted ON shifted.year_month = m.year_month LEFT JOIN top ON top.year_month = m.year_month
+    LEFT JOIN bridge ON bridge.year_month = m.year_month LEFT JOIN ids ON ids.year_month = m.year_month
+    LEFT JOIN ord ON ord.year_month = m.year_month
+    WHERE m.year_month BETWEEN '2017-01' AND '2018-07'
+)
+SELECT t.year_month,
+       CAST(rev AS DOUBLE) AS total_revenue, COALESCE(orders, 0) AS total_orders,
+       {_div('rev', 'orders')} AS average_order_value, COALESCE(units, 0) AS units_sold,
+       CAST(prev_month AS DOUBLE) AS revenue_previous_month,
+       {_div('COALESCE(rev, 0) - prev_month', 'prev_month')} AS revenue_mom_change,
+       CASE WHEN COALESCE(rev, 0) >= 50000 THEN {_div('COALESCE(rev, 0) - prev_month', 'prev_month')} END
+           AS revenue_mom_change_material,
+       CAST(prev_year AS DOUBLE) AS revenue_previous_year,
+       {_div('COALESCE(rev, 0) - prev_year', 'prev_year')} AS revenue_yoy_change,
+       {_div('rev', 'rev')} AS category_revenue_share, {_div('freight', 'rev')} AS freight_cost_ratio,
+       COALESCE(active, 0) AS active_customers, COALESCE(new, 0) AS new_customers,
+       COALESCE(active, 0) - COALESCE(new, 0) AS returning_customers, COALESCE(rep, 0) AS repeat_customers,
+       {_div('rep', 'active')} AS repeat_purchase_rate, {_div('orders', 'active')} AS orders_per_customer,
+       {_div('rev', 'active')} AS revenue_per_customer, COALESCE(sellers, 0) AS total_sellers,
+       COALESCE(ids, 0) AS seller_review_count,
+       CASE WHEN COALESCE(ids, 0) >= 20 THEN {_div('bscore', 'bscore_n')} END AS avg_seller_review_score,
+       {_div('bdays', 'bdays_n')} AS avg_seller_delivery_days, {_div('blate', 'bdelivered')} AS seller_late_delivery_rate,
+       {_div('bcancelled', 'borders')} AS seller_cancellation_rate, {_div('top', 'rev')} AS top10_seller_revenue_share,
+       {_div('days', 'days_n')} AS average_delivery_days, {_div('on_time', 'od')} AS on_time_delivery_rate,
+       CAST(1 AS DOUBLE) - {_div('on_time', 'od')} AS late_delivery_rate, {_div('r_sum', 'r_n')} AS average_review_score,
+       COALESCE(reviewed, 0) AS reviewed_orders, {_div('reviewed', 'orders')} AS review_coverage,
+       {_div('r0_sum', 'r0_n')} AS avg_review_score_on_time, {_div('r1_sum', 'r1_n')} AS avg_review_score_late,
+       {_div('r0_sum', 'r0_n')} - {_div('r1_sum', 'r1_n')} AS late_delivery_review_gap,
+       {_div('o_cancelled', 'o_all')} AS cancellation_rate
+FROM t ORDER BY t.year_month
+"""

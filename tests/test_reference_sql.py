@@ -38,6 +38,7 @@ ORDERED = {
     "revenue_yoy_by_month_state",
     "cancellation_rate_monthly",
     "seller_worst",
+    "kpi_table",
 }
 
 
