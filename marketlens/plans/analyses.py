@@ -162,7 +162,7 @@ def repeat_rate_by_price_band(
     stats = banded.groupBy("price_band").agg(
         F.min("_lo").alias("band_lower"),
         F.count(F.lit(1)).cast("long").alias("orders"),
-        (F.sum("order_value") / F.count(F.lit(1))).cast("double").alias("mean_order_value"),
+        ratio(F.sum("order_value"), F.count(F.lit(1))).alias("mean_order_value"),
     )
     return per_band.join(stats, "price_band").select(
         "price_band", "band_lower", "orders", "mean_order_value", "active_customers", "repeat_customers",

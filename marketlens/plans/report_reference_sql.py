@@ -365,6 +365,7 @@ def report_sql() -> dict[str, str]:
     business = business_sql()
     queries["seller_worst"] = SELLER_WORST
     queries["kpi_table"] = KPI_TABLE_BY_MONTH
+    queries["repeat_rate_by_price_band"] = REPEAT_RATE_BY_PRICE_BAND
     queries["publish_report_datasets"] = publish_counts_sql(datasets)
     queries["kpi_reconciliation"] = KPI_RECONCILIATION_TEMPLATE.format(
         headline_period=business["headline_period"],
@@ -580,3 +581,25 @@ SELECT t.year_month,
        {_div('o_cancelled', 'o_all')} AS cancellation_rate
 FROM t ORDER BY t.year_month
 """
+
+
+REPEAT_RATE_BY_PRICE_BAND = FRAMES + """
+, v AS (SELECT order_id, SUM(price) AS value, MIN(customer_unique_id) AS person FROM ld GROUP BY order_id),
+  banded AS (
+    SELECT *,
+           CASE WHEN value >= 1000 THEN '1000+' WHEN value >= 500 THEN '500-1000' WHEN value >= 200 THEN '200-500'
+                WHEN value >= 100 THEN '100-200' WHEN value >= 50 THEN '50-100' WHEN value >= 0 THEN '0-50' END AS band,
+           CASE WHEN value >= 1000 THEN 1000.0 WHEN value >= 500 THEN 500.0 WHEN value >= 200 THEN 200.0
+                WHEN value >= 100 THEN 100.0 WHEN value >= 50 THEN 50.0 WHEN value >= 0 THEN 0.0 END AS lo
+    FROM v
+  ),
+  per AS (SELECT band, person, COUNT(*) AS n FROM banded GROUP BY 1, 2),
+  people AS (SELECT band, COUNT(*) AS active, COUNT(*) FILTER (WHERE n > 1) AS rep FROM per GROUP BY 1),
+  stats AS (SELECT band, MIN(lo) AS lo, COUNT(*) AS orders, SUM(value) AS total FROM banded GROUP BY 1)
+SELECT people.band AS price_band, CAST(stats.lo AS DOUBLE) AS band_lower, stats.orders,
+       CAST(stats.total AS DOUBLE) / CAST(stats.orders AS DOUBLE) AS mean_order_value,
+       people.active AS active_customers, people.rep AS repeat_customers,
+       CAST(people.rep AS DOUBLE) / NULLIF(CAST(people.active AS DOUBLE), 0) AS repeat_purchase_rate
+FROM people JOIN stats ON stats.band IS NOT DISTINCT FROM people.band
+ORDER BY band_lower
+"""

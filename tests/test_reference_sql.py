@@ -39,6 +39,7 @@ ORDERED = {
     "cancellation_rate_monthly",
     "seller_worst",
     "kpi_table",
+    "repeat_rate_by_price_band",
 }
 
 
