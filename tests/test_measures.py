@@ -3,6 +3,8 @@ must hold whatever the slicers."""
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketlens.operators.warehouse import warehouse_from_exports
@@ -177,3 +179,40 @@ def test_results_do_not_depend_on_partitioning(spark, wh):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_strict_mode_refuses_order_measures_by_line_columns(wh):
+    with pytest.raises(ValueError, match="line columns"):
+        kpi_table(wh, ["average_delivery_days"], ["category"], strict=True)
+    with pytest.raises(ValueError, match="unknown measures"):
+        kpi_table(wh, ["no_such_measure"])
+    with pytest.raises(ValueError, match="unknown grouping"):
+        kpi_table(wh, ["total_revenue"], ["no_such_column"])
+
+
+STATES = ["SP", "RJ", "MG", "PR", "RS", "BA", "SC"]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.one_of(st.none(), st.lists(st.sampled_from(STATES), min_size=1, max_size=3, unique=True)),
+    st.one_of(st.none(), st.lists(st.sampled_from(STATES), min_size=1, max_size=3, unique=True)),
+    st.integers(min_value=0, max_value=4),
+)
+def test_random_slicers_against_brute_force(wh, frames, customer_states, seller_states, n_categories):
+    orders, lines, reviews = frames
+    categories = _top_categories(lines, 8)[:n_categories] or None
+    f = Filters(period=PERIOD, categories=categories, customer_states=customer_states, seller_states=seller_states)
+    o, l = _slice(lines, orders, categories, customer_states, seller_states)
+    ld = l[l.order_status == "delivered"]
+    od = o[o.order_status == "delivered"]
+    got = kpi_table(wh, ["total_revenue", "total_orders", "active_customers", "average_delivery_days",
+                         "seller_cancellation_rate"], [], f).first()
+    assert (got.total_revenue or 0) == pytest.approx(round(ld.price.sum(), 2))
+    assert got.total_orders == ld.order_id.nunique()
+    assert got.active_customers == ld.customer_unique_id.nunique()
+    days = od.delivery_days.dropna()
+    assert got.average_delivery_days == (pytest.approx(days.mean()) if len(days) else None)
+    b = l[["order_id", "order_status"]].drop_duplicates()
+    cancelled = b.order_status.isin(["canceled", "unavailable"]).sum()
+    assert got.seller_cancellation_rate == (pytest.approx(cancelled / len(b)) if len(b) else None)
