@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.rounding import exact_round, money
+from marketlens.functions.rounding import money
 from marketlens.operators.staging import StagedTables
 from marketlens.operators.warehouse import Warehouse
 from marketlens.params import DEFAULT_PERIOD, DELIVERED, Period

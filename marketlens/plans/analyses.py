@@ -5,13 +5,11 @@ matched strata, year-on-year growth by state, and monthly cancellation and cover
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import in_period, lit_date, year_month
-from marketlens.functions.rounding import exact_round, money, ratio
+from marketlens.functions.dates import lit_date, year_month
+from marketlens.functions.rounding import money, ratio
 from marketlens.operators.warehouse import Warehouse
 from marketlens.params import CANCELLED_STATUSES, DEFAULT_MIN_REVIEWS, DEFAULT_PERIOD, DELIVERED, Filters, Period
 from marketlens.plans import business

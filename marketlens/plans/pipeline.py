@@ -31,7 +31,7 @@ from marketlens.params import DEFAULT_CALENDAR, DEFAULT_PERIOD, Filters, Period
 from marketlens.plans.measures import Settings
 from marketlens.plans.reports import MONTHLY_DATASETS, REPORT_DATASETS
 from marketlens.sources.layers import LayerStore
-from marketlens.sources.raw import RAW_TABLES, RawTables, load_raw_exports
+from marketlens.sources.raw import RawTables, load_raw_exports
 
 STAGING_TABLES = tuple(StagedTables.__dataclass_fields__)
 CONTROL_FIGURES = "control_figures"
