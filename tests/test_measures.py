@@ -216,3 +216,17 @@ def test_random_slicers_against_brute_force(wh, frames, customer_states, seller_
     b = l[["order_id", "order_status"]].drop_duplicates()
     cancelled = b.order_status.isin(["canceled", "unavailable"]).sum()
     assert got.seller_cancellation_rate == (pytest.approx(cancelled / len(b)) if len(b) else None)
+
+
+def test_daily_rows_shift_to_the_same_day_a_month_earlier(wh, frames):
+    import datetime as dt
+
+    _, lines, _ = frames
+    f = Filters(period=Period.of("2018-03-01", "2018-03-31"))
+    got = {r.date: r.revenue_previous_month for r in kpi_table(wh, ["revenue_previous_month"], ["date"], f).collect()}
+    daily = lines[lines.order_status == "delivered"].groupby("purchase_date").price.sum()
+    assert len(got) == 31
+    for day, value in got.items():
+        # 29, 30 and 31 March have no such day in February and all read 28 February.
+        expected = daily.get(dt.date(2018, 2, min(day.day, 28)), 0.0)
+        assert (value or 0.0) == pytest.approx(expected)
