@@ -58,6 +58,11 @@ def median_order_value(wh: Warehouse, filters: Filters = Filters()) -> DataFrame
     """
     spark = wh.fact_orders.sparkSession
     orders = Slicer(wh, filters).delivered_lines().groupBy("order_id").agg(F.sum("price").alias("value"))
+    # The narrowing rounds read the order values several times; materialise them once
+    # in the cluster's checkpoint folder (one row per order) instead of re-deriving
+    # them from the line fact each round.
+    if spark.sparkContext.getCheckpointDir():
+        orders = orders.checkpoint(eager=True)
     totals = orders.agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total")).first()
     n = totals.n
     median = None
