@@ -141,3 +141,25 @@ def test_publish_as_csv(spark, sf001, tmp_path):
     written = spark.read.option("header", True).csv(f"{root}/reports/delivery_by_state/run=*/attempt=*")
     assert written.columns == ["customer_state", "late_delivery_rate"]
     assert written.count() == counts["delivery_by_state"] > 0
+
+
+def test_a_failed_refresh_publishes_nothing(spark, sf001, tmp_path):
+    from dataclasses import replace
+
+    root = _fresh(tmp_path, "root")
+    pipeline.refresh(spark, sf001, root)
+    before = pipeline.stored_warehouse(spark, root).dim_product.count()
+
+    store = pipeline.LayerStore(spark, root, run_id="failing")
+    raw, _ = pipeline.load_raw(store, sf001)
+    staged, _ = pipeline.build_staging(store, raw)
+    # A product repeated on purpose, so the key check fails after the tables are written.
+    broken = replace(staged, stg_products=staged.stg_products.unionByName(staged.stg_products.limit(1)))
+    with pytest.raises(quality.PrimaryKeyViolation):
+        pipeline.build_warehouse_layer(store, broken)
+    assert ("warehouse", "dim_product") in store.written
+
+    readers = pipeline.LayerStore(spark, root)
+    assert readers.read("warehouse", "dim_product").count() == before
+    commits = spark.read.json(f"{root}/_commits").select("attempt_id").distinct().collect()
+    assert store.attempt_id not in {r.attempt_id for r in commits}
