@@ -147,8 +147,10 @@ def test_a_failed_refresh_publishes_nothing(spark, sf001, tmp_path):
     from dataclasses import replace
 
     root = _fresh(tmp_path, "root")
-    pipeline.refresh(spark, sf001, root)
+    first = pipeline.refresh(spark, sf001, root)
     before = pipeline.stored_warehouse(spark, root).dim_product.count()
+    first_figures = sorted(rows_of(first.control_figures))
+    first_lines = sorted(rows_of(pipeline.stored_warehouse(spark, root).report_lines), key=repr)
 
     store = pipeline.LayerStore(spark, root, run_id="failing")
     raw, _ = pipeline.load_raw(store, sf001)
@@ -163,3 +165,8 @@ def test_a_failed_refresh_publishes_nothing(spark, sf001, tmp_path):
     assert readers.read("warehouse", "dim_product").count() == before
     commits = spark.read.json(f"{root}/_commits").select("attempt_id").distinct().collect()
     assert store.attempt_id not in {r.attempt_id for r in commits}
+
+    # Running again after the stop publishes the same tables and figures as the first run.
+    again = pipeline.refresh(spark, sf001, root)
+    assert sorted(rows_of(again.control_figures)) == first_figures
+    assert sorted(rows_of(pipeline.stored_warehouse(spark, root).report_lines), key=repr) == first_lines
