@@ -138,7 +138,7 @@ def test_publish_as_csv(spark, sf001, tmp_path):
     root = _fresh(tmp_path, "root")
     pipeline.refresh(spark, sf001, root)
     counts = {r.dataset: r.row_count for r in pipeline.publish_report(spark, root, fmt="csv").collect()}
-    written = spark.read.option("header", True).csv(f"{root}/reports/delivery_by_state/run=*/attempt=*")
+    written = pipeline.LayerStore(spark, root).read("reports", "delivery_by_state", fmt="csv")
     assert written.columns == ["customer_state", "late_delivery_rate"]
     assert written.count() == counts["delivery_by_state"] > 0
 
