@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import LongType
 
-from marketlens.llm import decontamination, language, mixing, simhash, token_counts, token_store
+from marketlens.llm import decontamination, language, mixing, quality, shards, simhash, token_counts, token_store
 from marketlens.llm.common import new_folder
 
 TOKEN_LIMIT = 1024
@@ -74,7 +75,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_distance=3)
 
 
-@arrow_udf("long")
+@arrow_udf(LongType())
 def _ids_crc32(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """CRC-32 of each list of ids, written as unsigned 32-bit integers, lowest byte first."""
     for lists in batches:
@@ -94,3 +95,20 @@ def token_id_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of every document's stored token ids."""
     tokens = stored_tokens(spark, _table(spark, folder, "documents").select("doc_id", "text"))
     return tokens.select("doc_id", "start", "n_tokens", _ids_crc32("ids").alias("ids_crc32"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the labels outside fold 1 of 3."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(_fold(3) == 1, F.lit(False))
+    scored = quality.score_quality(documents, quality.train(documents, labels.where(~held_out)))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of nearly equal size, equal texts together where sizes allow."""
+    return shards.shard_documents(_table(spark, folder, "documents"), 16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
