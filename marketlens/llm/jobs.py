@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
-from marketlens.llm import decontamination, language, mixing, quality, shards, simhash, token_counts, token_store
+from marketlens.llm import decontamination, language, mixing, neighbours, quality, secrets, shards, simhash, token_counts, token_store
 from marketlens.llm.common import new_folder
 
 TOKEN_LIMIT = 1024
@@ -112,3 +112,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shards.shard_documents(_table(spark, folder, "documents"), 16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth embedding."""
+    return neighbours.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every secret in the documents, shown by its first characters and a digest."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    return found.select("doc_id", "place", F.substring("value", 1, 4).alias("begins"), F.sha2("value", 256).alias("digest"), "score")
