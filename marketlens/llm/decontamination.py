@@ -34,7 +34,7 @@ PLACEHOLDERS = {NUMBER: "<number>", NAME: "<name>", UNIT: "<unit>"}
 #: A number or word, with the sentence end before it, if there is one.
 WORD = re.compile(r"(?:[.!?\n][^\w]*)?(?:\d+(?:[.,]\d+)*|[^\W\d_]+)")
 LEADING_MARKS = re.compile(r"^\W+")
-CHARACTERS_PER_PASS = 1 << 20
+BYTES_PER_PASS = 1 << 20
 #: The windows of all items are marked in so many bits, whatever their number. Windows that
 #: are marked by chance drop out in the join.
 FILTER_BITS = 1 << 26
@@ -118,7 +118,7 @@ def template_windows(
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for some in runs_of(batch["text"].to_pylist(), CHARACTERS_PER_PASS):
+            for some in runs_of(batch["text"], BYTES_PER_PASS):
                 every, at, hashes, owner, first_word = _windows(some, window_words, most_slots)
                 for probe in range(PROBES if shared else 0):
                     bits = _marks(hashes, probe)

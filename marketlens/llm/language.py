@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from marketlens.llm.common import free_name, sampled_by_hash
+from marketlens.llm.words import runs_of, slices_of
 
 UNDETERMINED = "und"
 
@@ -53,9 +54,9 @@ BUCKETS = 1 << 16
 SCRIPT_SHARE = 0.01
 #: Log-likelihood that a word loses in a language that doesn't use its script.
 OTHER_SCRIPT_PENALTY = 50.0
-#: Letters scored at a time and words labelled at a time; they bound a task's memory.
-LETTERS_PER_PASS = 1 << 20
-WORDS_PER_PASS = 1 << 21
+#: Bytes of text scored at a time and labelled at a time; they bound a task's memory.
+SCORED_PER_PASS = 1 << 19
+LABELLED_PER_PASS = 1 << 22
 
 SPANS = "array<struct<start:int,end:int,lang:string>>"
 
@@ -131,7 +132,7 @@ def train(documents: DataFrame, sample_rows: int = 20_000, text: str = "text", l
         for batch in batches:
             for name, texts in batch.groupby("lang")["text"]:
                 counts = np.zeros(BUCKETS + OTHER_SCRIPT + 1, np.int64)
-                for some in _passes(texts.tolist()):
+                for some in runs_of(pa.array(texts, pa.string()), SCORED_PER_PASS):
                     words = _words(some)
                     counts[:BUCKETS] += np.bincount(words.buckets, minlength=BUCKETS)
                     counts[BUCKETS:] += np.bincount(words.script, words.length, OTHER_SCRIPT + 1).astype(np.int64)
@@ -148,20 +149,6 @@ def train(documents: DataFrame, sample_rows: int = 20_000, text: str = "text", l
     return LanguageModel(languages, np.log(triples / triples.sum(axis=0)).astype(np.float32), (unused * OTHER_SCRIPT_PENALTY).astype(np.float32))
 
 
-def _passes(texts: list[str | None], size: int = LETTERS_PER_PASS) -> Iterator[list[str]]:
-    """The texts in runs of about `size` characters; a longer text is a run of its own."""
-    some: list[str] = []
-    total = 0
-    for text in texts:
-        if some and total + len(text or "") > size:
-            yield some
-            some, total = [], 0
-        some.append(text)
-        total += len(text or "")
-    if some:
-        yield some
-
-
 def best_paths(scores: np.ndarray, counts: np.ndarray, switch_penalty: float) -> np.ndarray:
     """The best language of each word, over texts that have `counts` words one after another.
 
@@ -193,11 +180,10 @@ def best_paths(scores: np.ndarray, counts: np.ndarray, switch_penalty: float) ->
     return path
 
 
-def _label(texts: list[str | None], model: LanguageModel, switch_penalty: float) -> pa.StructArray:
+def _label(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa.StructArray:
     """Language, its share of the letters, and the spans of each text."""
-    whole = [text or "" for text in texts]
     scores, start, length, counts = [], [], [], []
-    for some in _passes(whole):
+    for some in runs_of(texts, SCORED_PER_PASS):
         words = _words(some)
         begins = np.cumsum([0] + [len(text) + 1 for text in some])
         scores.append(model.word_scores(words))
@@ -236,7 +222,7 @@ def label_languages(documents: DataFrame, model: LanguageModel, switch_penalty:
     def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
         for batch in batches:
-            parts = [_label(some, known, switch_penalty) for some in _passes(batch.to_pylist(), 6 * WORDS_PER_PASS)] if known.languages else []
+            parts = [_label(some, known, switch_penalty) for some in slices_of(batch, LABELLED_PER_PASS)] if known.languages else []
             yield pa.concat_arrays(parts) if parts else _undetermined(len(batch))
 
     found = free_name(documents, "language")

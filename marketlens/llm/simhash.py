@@ -14,19 +14,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from marketlens.llm.common import free_name, identity, sent_if_small, stored
 from marketlens.llm.graph import connected_components
+from marketlens.llm.words import runs_of
 
 FINGERPRINT_BITS = 64
 SEED = 42
 #: Shingle hashes that one pass of bit counting holds; bounds a task's memory.
 HASHES_PER_PASS = 1 << 18
+#: Bytes of text held as Python strings at a time.
+BYTES_PER_PASS = 1 << 20
 #: Eight counters of eight bits each fit a 64-bit word, so a run may hold 255 hashes.
 RUN = 255
 
@@ -73,11 +76,11 @@ def fingerprints(documents: DataFrame, shingle_words: int, text: str = "text") -
     Upper-case ASCII letters count as lower-case ones, and ASCII white space parts words.
     """
 
-    @pandas_udf("long")
-    def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @arrow_udf("long")
+    def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = np.fromiter((text_fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
-            yield pd.Series(found.view(np.int64))
+            each = (text_fingerprint(t, shingle_words) for some in runs_of(texts, BYTES_PER_PASS) for t in some)
+            yield pa.array(np.fromiter(each, np.uint64, len(texts)).view(np.int64))
 
     return fingerprint(documents[text])
 

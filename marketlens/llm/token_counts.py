@@ -24,8 +24,8 @@ from tokenizers import Tokenizer
 
 from marketlens.llm.words import TextPattern, WordTable, byte_letters, runs_of, sums_by
 
-#: Characters counted at a time; bounds a task's memory.
-CHARACTERS_PER_PASS = 1 << 20
+#: Bytes of text counted at a time; bounds a task's memory.
+BYTES_PER_PASS = 1 << 20
 #: Neighbouring tokens remembered as left apart or merged.
 PAIRS_KEPT = 400_000
 #: Runs of white space whose counts are remembered.
@@ -172,7 +172,7 @@ def count_prefix_tokens(documents: DataFrame, tokenizer: str | os.PathLike, text
         counter = _counter(definition.value)
         for batch in batches:
             done = 0
-            for some in runs_of(batch.column(at).to_pylist(), CHARACTERS_PER_PASS):
+            for some in runs_of(batch.column(at), BYTES_PER_PASS):
                 counts, lengths = counter.prefix_counts(some)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)), pa.array(counts))
                 part = batch.slice(done, len(some))

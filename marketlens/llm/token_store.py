@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from marketlens.llm.words import TextPattern, WordTable, byte_letters, runs_of, sums_by, unassigned
 
-CHARACTERS_PER_PASS = 1 << 20
+BYTES_PER_PASS = 1 << 20
 OWN_COLUMNS = ("part", "start", "n_tokens", "ids")
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
@@ -114,7 +114,7 @@ def write_tokens(documents: DataFrame, tokenizer: str | os.PathLike, end_id: int
         encoder, start = _encoder(definition.value), 0
         for batch in batches:
             done = 0
-            for some in runs_of(batch.column(len(kept)).to_pylist(), CHARACTERS_PER_PASS):
+            for some in runs_of(batch.column(len(kept)), BYTES_PER_PASS):
                 ids, counts = with_end(*encoder.encode(some), end_id)
                 ends = np.cumsum(counts)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)), pa.array(ids))

@@ -12,9 +12,12 @@ from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Distinct words kept by one Python process; with more, it starts afresh.
-WORDS_KEPT = 500_000
+#: Distinct words kept by one Python process, by the table that it used last. With more, it
+#: starts afresh.
+WORDS_KEPT = 300_000
 
 
 BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
@@ -89,6 +92,8 @@ class WordTable:
     `work_out` returns the arrays of all the words end to end, and their lengths.
     """
 
+    in_use: WordTable | None = None
+
     def __init__(self, work_out: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
         self.work_out = work_out
         self._clear()
@@ -103,6 +108,10 @@ class WordTable:
         """The words' arrays end to end, and the length of each."""
         if len(self.numbers) > WORDS_KEPT:
             self._clear()
+        if WordTable.in_use is not self:
+            if WordTable.in_use:
+                WordTable.in_use._clear()
+            WordTable.in_use = self
         at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         if self.numbers.new:
             values, lengths = self.work_out(self.numbers.new)
@@ -124,16 +133,18 @@ def sums_by(lengths: np.ndarray, values: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - lengths]
 
 
-def runs_of(texts: list[str | None], characters: int) -> Iterator[list[str]]:
-    """The texts in runs of about so many characters; NULL reads as empty."""
-    some: list[str] = []
-    total = 0
-    for text in texts:
-        text = text or ""
-        if some and total + len(text) > characters:
-            yield some
-            some, total = [], 0
-        some.append(text)
-        total += len(text)
-    if some:
-        yield some
+def slices_of(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """The texts in runs of about `size` bytes; a longer text is a run of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts.slice(first, last - first)
+        first = last
+
+
+def runs_of(texts: pa.Array, size: int) -> Iterator[list[str]]:
+    """The same runs as Python strings, one run at a time. NULL reads as empty."""
+    for some in slices_of(texts, size):
+        yield [text or "" for text in some.to_pylist()]
