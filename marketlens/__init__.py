@@ -10,7 +10,6 @@ Layout:
     functions/  column helpers: exact rounding, safe ratios, calendar arithmetic
     plans/      slicers, the 35 measures, business queries, report datasets,
                 follow-up analyses and the refresh / publish pipeline
-    streaming/  intentionally empty: loads are monthly full rebuilds
 """
 
 from marketlens.params import DEFAULT_CALENDAR, DEFAULT_PERIOD, Filters, Period

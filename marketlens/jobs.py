@@ -514,3 +514,9 @@ def publish_report_datasets(spark: SparkSession, exports: str) -> DataFrame:
     root = output_root(spark, exports)
     pipeline.refresh(spark, exports, root)
     return pipeline.publish_report(spark, root)
+
+
+def run_comparison(spark: SparkSession, exports: str) -> DataFrame:
+    """Refresh, then compare the control figures with those kept from the load before."""
+    kept = spark.read.parquet(f"{exports.rstrip('/')}/control_figures.parquet")
+    return quality.run_comparison(quality.latest_control_figures(kept), warehouse_refresh(spark, exports))

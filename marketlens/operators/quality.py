@@ -54,11 +54,16 @@ def warehouse_row_counts(wh: Warehouse) -> DataFrame:
     return _counts([(label, tables[name]) for name, label in WAREHOUSE_LABELS.items()], "table_name")
 
 
-def revenue_reconciliation(wh: Warehouse) -> DataFrame:
-    """Full-history control total of delivered revenue (2 decimals, exact)."""
+def delivered_revenue(wh: Warehouse) -> DataFrame:
+    """Delivered revenue of the whole history, exact."""
     orders = wh.fact_orders.where(F.col("order_status") == DELIVERED).select("order_id")
     total = wh.fact_order_items.select("order_id", "price").join(orders, "order_id").agg(F.sum("price").alias("t"))
-    return total.select(money(F.col("t")).alias("total_revenue_delivered_orders"))
+    return total.select(F.col("t").cast("decimal(38,2)").alias("value"))
+
+
+def revenue_reconciliation(wh: Warehouse) -> DataFrame:
+    """Full-history control total of delivered revenue (2 decimals, exact)."""
+    return delivered_revenue(wh).select(money(F.col("value")).alias("total_revenue_delivered_orders"))
 
 
 def customer_key_check(staged: StagedTables, wh: Warehouse) -> DataFrame:
@@ -174,6 +179,16 @@ def run_comparison(previous: DataFrame, current: DataFrame) -> DataFrame:
     ).orderBy("metric")
 
 
+def latest_control_figures(kept: DataFrame) -> DataFrame:
+    """The figures of the newest load in a table of `loaded_at`, `check_name` and `value`.
+
+    Of a name's repeated rows the greatest value counts.
+    """
+    newest = kept.agg(F.max("loaded_at").alias("newest"))
+    rows = kept.join(F.broadcast(newest), kept["loaded_at"] == newest["newest"])
+    return rows.groupBy("check_name").agg(F.max("value").alias("value"))
+
+
 def kpi_reconciliation(wh: Warehouse, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The business queries against the unrounded report measures on shared figures."""
     from marketlens.params import Filters

@@ -5,7 +5,7 @@ matched strata, year-on-year growth by state, and monthly cancellation and cover
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import lit_date, year_month
@@ -16,39 +16,6 @@ from marketlens.plans import business
 from marketlens.plans.measures import Settings, kpi_table
 from marketlens.plans.slicing import Slicer
 
-# The median is found by narrowing a value bracket with approximate quantiles until
-# the bracket holds at most this many orders; only that bracket reaches the driver.
-_MEDIAN_BRACKET_ROWS = 50_000
-_QUANTILE_ACCURACY = 10_000
-
-
-def _kth_smallest(values: DataFrame, col: str, ranks: list[int]) -> list:
-    """Exact order statistics (0-based ranks) of a distributed column.
-
-    Each round asks for approximate quantiles around the wanted ranks (rank error at
-    most n / accuracy), counts the rows below and inside the bracket exactly, and
-    recurses into the bracket; when it is small enough it is sorted on the driver.
-    No step holds more than the bracket in one place.
-    """
-    lo_rank, hi_rank = min(ranks), max(ranks)
-    frame, offset = values.select(F.col(col).alias("v")), 0
-    for _ in range(8):
-        n = frame.count()
-        if n <= _MEDIAN_BRACKET_ROWS:
-            ordered = [r.v for r in frame.orderBy("v").collect()]
-            return [ordered[k - offset] for k in ranks]
-        margin = n // _QUANTILE_ACCURACY + 2
-        p_lo = max(0.0, (lo_rank - offset - margin) / n)
-        p_hi = min(1.0, (hi_rank - offset + margin + 1) / n)
-        lo, hi = frame.agg(F.percentile_approx("v", [p_lo, p_hi], _QUANTILE_ACCURACY)).first()[0]
-        counts = frame.agg(
-            F.count_if(F.col("v") < lo).alias("below"), F.count_if(F.col("v").between(lo, hi)).alias("inside")
-        ).first()
-        if not (offset + counts.below <= lo_rank and offset + counts.below + counts.inside > hi_rank):
-            raise RuntimeError("quantile bracket missed the wanted ranks")
-        frame, offset = frame.where(F.col("v").between(lo, hi)), offset + counts.below
-    raise RuntimeError("order statistics did not converge")
-
 
 def median_order_value(wh: Warehouse, filters: Filters = Filters()) -> DataFrame:
     """Number of delivered orders, mean and exact median order value under the slicers.
@@ -56,24 +23,31 @@ def median_order_value(wh: Warehouse, filters: Filters = Filters()) -> DataFrame
     Order value is the sum of the order's delivered lines that pass the slicers. The
     median is the middle value, or the mean of the two middle values.
     """
-    spark = wh.fact_orders.sparkSession
-    orders = Slicer(wh, filters).delivered_lines().groupBy("order_id").agg(F.sum("price").alias("value"))
-    # The narrowing rounds read the order values several times; materialise them once
-    # in the cluster's checkpoint folder (one row per order) instead of re-deriving
-    # them from the line fact each round.
-    if spark.sparkContext.getCheckpointDir():
-        orders = orders.checkpoint(eager=True)
-    totals = orders.agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total")).first()
-    n = totals.n
-    median = None
-    if n:
-        a, b = _kth_smallest(orders, "value", [(n - 1) // 2, n // 2])
-        median = float((a + b) / 2)
-    row = spark.createDataFrame(
-        [(int(n), float(totals.total) / n if n else None, median)],
-        "orders bigint, mean_order_value double, median_order_value double",
+    return mean_and_median(Slicer(wh, filters).delivered_lines().groupBy("order_id").agg(F.sum("price").alias("value")))
+
+
+def mean_and_median(orders: DataFrame) -> DataFrame:
+    """Number, mean and exact median of a decimal column ``value``.
+
+    Orders are counted per value and per whole currency unit; only the units that hold the
+    middle ranks are then looked at value by value, so equal values are never sorted.
+    """
+    values = orders.groupBy("value").agg(F.count("*").alias("n")).withColumn("unit", F.floor("value"))
+    units = values.groupBy("unit").agg(F.sum("n").alias("n"), F.sum(F.col("value") * F.col("n")).alias("total"))
+    rows, everything = F.sum("n").over(Window.partitionBy()), Window.orderBy("unit")
+    middle = F.filter(F.array(F.floor((rows + 1) / 2), F.floor(rows / 2) + 1), lambda r: (r > F.col("before")) & (r <= F.col("before") + F.col("n")))
+    ranked = units.withColumn("before", F.sum("n").over(everything) - F.col("n")).select("unit", "before", middle.alias("ranks")).where("size(ranks) > 0")
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("unit").orderBy("value"))
+    found = (
+        values.join(F.broadcast(ranked), "unit")  # two units at most
+        .select("value", (upto - F.col("n")).alias("below"), upto.alias("upto"), "ranks")
+        .withColumn("rank", F.explode("ranks"))
+        .where("rank > below and rank <= upto")
+        .agg(F.avg("value").cast("double").alias("median_order_value"))
     )
-    return row
+    totals = units.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orders"), F.sum("total").alias("total"))
+    mean = F.try_divide(F.col("total").cast("double"), F.col("orders"))
+    return totals.crossJoin(found).select("orders", mean.alias("mean_order_value"), "median_order_value")
 
 
 def rolling_repeat_rate(wh: Warehouse, period: Period = DEFAULT_PERIOD) -> DataFrame:

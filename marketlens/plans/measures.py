@@ -140,7 +140,7 @@ MEASURES: dict[str, Measure] = {
         ),
         Measure("average_delivery_days", "O", ("orders",), lambda s: ratio(_c("_od_days_sum"), _c("_od_days_rows"))),
         Measure("on_time_delivery_rate", "O", ("orders",), lambda s: ratio(_c("_od_on_time"), _c("_od"))),
-        Measure("late_delivery_rate", "O", ("orders",), lambda s: F.lit(1.0) - ratio(_c("_od_on_time"), _c("_od"))),
+        Measure("late_delivery_rate", "O", ("orders",), lambda s: ratio(_c("_od") - _c("_od_on_time"), _c("_od"))),
         Measure("average_review_score", "O", ("orders",), lambda s: ratio(_c("_r_sum"), _c("_r_rows"))),
         Measure("reviewed_orders", "A", ("bridge",), _count("_reviewed_orders"), True),
         Measure("review_coverage", "A", ("bridge", "lines"), lambda s: ratio(_c("_reviewed_orders"), _c("_orders"))),

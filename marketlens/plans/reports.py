@@ -105,9 +105,13 @@ def category_top_trend(
     wh: Warehouse, filters: Filters = Filters(), settings: Settings = Settings(), n: int = 5
 ) -> DataFrame:
     """Monthly revenue of the ``n`` largest categories of the whole period."""
-    top = _top(kpi_table(wh, ["total_revenue"], ["category"], filters, settings), "category", n).select("category")
+    top = _top(kpi_table(wh, ["total_revenue"], ["category"], filters, settings), "category", n).select(
+        F.col("category").alias("top_category")
+    )
     monthly = kpi_table(wh, ["total_revenue"], ["category", "year_month"], filters, settings)
-    kept = monthly.where(F.col("total_revenue").isNotNull()).join(top, "category", "left_semi")
+    kept = monthly.where(F.col("total_revenue").isNotNull()).join(
+        top, F.col("category").eqNullSafe(F.col("top_category")), "left_semi"
+    )
     return latest_complete_month_filter(wh, kept).select("category", "year_month", "total_revenue").orderBy(
         "year_month", "category"
     )

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from marketlens.sources.schemas import RAW_SCHEMAS
 
@@ -49,7 +49,7 @@ def _compatible(declared, found) -> bool:
     if declared == found:
         return True
     # Narrower exact numerics widen losslessly; everything else must match.
-    from pyspark.sql.types import DecimalType, IntegerType, LongType, ShortType, ByteType
+    from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
     if isinstance(declared, DecimalType) and isinstance(found, DecimalType):
         return found.scale <= declared.scale and (found.precision - found.scale) <= (
@@ -95,9 +95,20 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType, multiline: boo
         raise RawSchemaError(f"{path}: columns {missing} are missing")
     declared = {f.name: f.dataType for f in schema.fields}
     # Bind by header name: the file's own column order, declared types where known.
-    file_schema = StructType([StructField(c, declared.get(c, StringType()), True) for c in header])
+    # Decimals are read as text, since the reader would round what has too many places.
+    as_read = {c: StringType() if isinstance(t, DecimalType) else t for c, t in declared.items()}
+    file_schema = StructType([StructField(c, as_read.get(c, StringType()), True) for c in header])
     df = spark.read.options(**options).schema(file_schema).csv(path)
-    return df.select([f.name for f in schema.fields])
+    return df.select([_exact(f) if isinstance(f.dataType, DecimalType) else F.col(f.name) for f in schema.fields])
+
+
+def _exact(field: StructField) -> Column:
+    """The text column as its decimal type; a value that doesn't fit fails the job."""
+    text = F.col(field.name)
+    value, precise = text.try_cast(field.dataType), text.try_cast("decimal(38,18)")
+    fits = text.isNull() | F.coalesce(value == precise, F.lit(False))
+    wrong = F.raise_error(F.concat(F.lit(f"{field.name} does not fit {field.dataType.simpleString()}: "), text))
+    return F.when(fits, value).otherwise(wrong.cast(field.dataType)).alias(field.name)
 
 
 def _export_path(spark: SparkSession, folder: str, table: str, fmt: str) -> tuple[str, str, str]:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import quality, staging
@@ -371,6 +372,30 @@ def test_median_of_even_and_odd_counts(spark):
     assert one(analyses.median_order_value(wh, Filters(period=MARCH)))["median_order_value"] == 20.0
 
 
+@pytest.mark.parametrize(("equal", "larger", "median"), [(100_000, 0, 19.9), (3, 3, 60.0), (60_000, 60_001, 100.1)])
+def test_median_with_very_many_equal_values(spark, equal, larger, median):
+    orders = spark.range(equal).selectExpr("19.90bd as value").union(spark.range(larger).selectExpr("100.10bd as value"))
+    row = one(analyses.mean_and_median(orders.selectExpr("cast(value as decimal(18,2)) as value")))
+    assert (row["orders"], row["median_order_value"]) == (equal + larger, median)
+
+
+def test_median_of_no_orders(spark):
+    row = one(analyses.mean_and_median(spark.range(0).selectExpr("cast(id as decimal(18,2)) as value")))
+    assert row == {"orders": 0, "mean_order_value": None, "median_order_value": None}
+
+
+def test_trend_keeps_the_category_of_unknown_products(spark):
+    # Nine tenths of the revenue come from a product that the product table lacks.
+    wh = warehouse(
+        spark,
+        orders=[order("o1", "c1", "delivered", "2017-03-31 10:00:00", "2017-04-02 10:00:00")],
+        customers=[customer("c1", "u1")],
+        items=[item("o1", 1, price=90.0, product="unknown")],
+    )
+    rows = reports.category_top_trend(wh, Filters(period=MARCH)).collect()
+    assert [(r.category, r.year_month, r.total_revenue) for r in rows] == [(None, "2017-03", 90.0)]
+
+
 def test_year_on_year_by_state_compares_whole_calendar_months(spark):
     wh = _revenue_months(spark, {"2017-04-03": 10, "2017-04-20": 30, "2017-05-25": 50, "2018-05-02": 70})
     f = Filters(period=Period.of("2017-05-15", "2018-05-31"))

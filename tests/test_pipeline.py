@@ -87,14 +87,15 @@ def test_missing_export_and_bad_types_fail(spark, sf001, tmp_path):
         load_raw_exports(spark, bad)
 
 
-def test_csv_value_that_does_not_fit_fails(spark, tmp_path):
+@pytest.mark.parametrize("price", ["not-a-price", "12.345", "12345678901234567.00"])
+def test_csv_value_that_does_not_fit_fails(spark, tmp_path, price):
     folder = _fresh(tmp_path, "csvbad")
     for name, schema in RAW_SCHEMAS.items():
         header = ",".join(f.name for f in schema.fields)
         row = ""
         if name == "order_items":
-            # A made-up line whose price is not a number.
-            row = "o1,1,p1,s1,2017-01-01 00:00:00,not-a-price,1.00\n"
+            # A made-up line whose price is no amount of money.
+            row = f"o1,1,p1,s1,2017-01-01 00:00:00,{price},1.00\n"
         path = tmp_path / f"{folder.rsplit('/', 1)[1]}" / f"{name}.csv"
         path.parent.mkdir(exist_ok=True)
         path.write_text(header + "\n" + row)
@@ -113,6 +114,26 @@ def test_primary_key_violation_fails(spark, sf001):
     assert all(v == (0, 0) for v in checks.values()) and len(checks) == 5
 
 
+def test_only_the_newest_load_is_compared(spark):
+    kept = spark.sql(
+        """select * from values (timestamp'2018-01-01', 'a', 9.00bd), (timestamp'2018-02-01', 'a', 1.00bd),
+        (timestamp'2018-02-01', 'a', 2.00bd), (timestamp'2018-02-01', 'b', null) as t(loaded_at, check_name, value)"""
+    )
+    found = {r.check_name: r.value for r in quality.latest_control_figures(kept).collect()}
+    assert found["b"] is None and float(found["a"]) == 2.0 and len(found) == 2
+    assert quality.latest_control_figures(kept.where("false")).count() == 0
+
+
+def test_revenue_control_figure_is_exact(spark):
+    from types import SimpleNamespace
+
+    # A total that a double can't hold to the cent.
+    orders = spark.sql("select 'o1' as order_id, 'delivered' as order_status")
+    items = spark.sql("select 'o1' as order_id, cast(9007199254740993.01 as decimal(18,2)) as price")
+    found = quality.delivered_revenue(SimpleNamespace(fact_orders=orders, fact_order_items=items)).first().value
+    assert str(found) == "9007199254740993.01"
+
+
 def test_run_comparison_matches_names_exactly(spark):
     schema = "check_name string, value decimal(38,2)"
     from decimal import Decimal
