@@ -28,6 +28,8 @@ from marketlens.llm.words import TextPattern, WordTable, byte_letters, runs_of,
 BYTES_PER_PASS = 1 << 20
 #: Neighbouring tokens remembered as left apart or merged.
 PAIRS_KEPT = 400_000
+#: Distinct words whose counts are remembered; working them out is most of the cost.
+UNITS_KEPT = 700_000
 #: Runs of white space whose counts are remembered.
 SPACES_KEPT = 1_000
 #: White space with the word, number or marks after it; how it splits depends on nothing else.
@@ -57,7 +59,7 @@ class PrefixCounter:
         special = "|".join(map(_escaped, self.specials))
         self.unit = TextPattern(rf"\s*[^\s\p{{L}}\p{{N}}]*?(?:{special})|{UNIT}") if special else self.ordinary_unit
         self.contraction = re.compile(CONTRACTION)
-        self.table = WordTable(self._work_out)
+        self.table = WordTable(self._work_out, UNITS_KEPT)
 
     def _stays_apart(self, before: int, token: int) -> bool:
         """Whether both tokens remain when their letters are encoded together; -1: no token."""

@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Distinct words kept by one Python process, by the table that it used last. With more, it
-#: starts afresh.
+#: Distinct words kept by one Python process, by the table that it used last, unless the table
+#: sets another number. With more, it starts afresh.
 WORDS_KEPT = 300_000
 
 
@@ -94,8 +94,8 @@ class WordTable:
 
     in_use: WordTable | None = None
 
-    def __init__(self, work_out: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
-        self.work_out = work_out
+    def __init__(self, work_out: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], keep: int = WORDS_KEPT) -> None:
+        self.work_out, self.keep = work_out, keep
         self._clear()
 
     def _clear(self) -> None:
@@ -106,7 +106,7 @@ class WordTable:
 
     def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The words' arrays end to end, and the length of each."""
-        if len(self.numbers) > WORDS_KEPT:
+        if len(self.numbers) > self.keep:
             self._clear()
         if WordTable.in_use is not self:
             if WordTable.in_use:
