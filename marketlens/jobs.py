@@ -478,6 +478,21 @@ def seller_delivery_rates(spark: SparkSession, exports: str) -> DataFrame:
     return analyses.seller_delivery_rates(_wh(spark, exports))
 
 
+def retention_cohorts(spark: SparkSession, exports: str) -> DataFrame:
+    """How many of each month's new customers buy again, month by month."""
+    return analyses.retention_cohorts(_wh(spark, exports))
+
+
+def delivery_estimate_review(spark: SparkSession, exports: str) -> DataFrame:
+    """Promised and actual delivery days per route, and the promise that 92 % of orders would keep."""
+    return analyses.delivery_estimate_review(_wh(spark, exports))
+
+
+def seller_score_drivers(spark: SparkSession, exports: str) -> DataFrame:
+    """What sets each seller's review score apart: categories, late delivery or the seller."""
+    return analyses.seller_score_drivers(_wh(spark, exports))
+
+
 # Layer-writing jobs
 
 

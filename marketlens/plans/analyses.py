@@ -1,15 +1,16 @@
 """Follow-up analyses beside the monthly pack: order-value median, rolling and
 segmented repeat rates, seller watchlist and delivery rates, the review gap within
-matched strata, year-on-year growth by state, and monthly cancellation and coverage.
+matched strata, year-on-year growth by state, monthly cancellation and coverage,
+retention by cohort, delivery promises per route, and what drives sellers' scores.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import lit_date, year_month
-from marketlens.functions.rounding import money, ratio
+from marketlens.functions.rounding import exact_round, money, ratio
 from marketlens.operators.warehouse import Warehouse
 from marketlens.params import CANCELLED_STATUSES, DEFAULT_MIN_REVIEWS, DEFAULT_PERIOD, DELIVERED, Filters, Period
 from marketlens.plans import business
@@ -301,3 +302,115 @@ def seller_delivery_rates(wh: Warehouse, filters: Filters = Filters()) -> DataFr
         ratio(F.col("late"), F.col("delivered_orders")).alias("seller_late_delivery_rate"),
         ratio(F.col("cancelled"), F.col("orders")).alias("seller_cancellation_rate"),
     ).orderBy("seller_id")
+
+
+def retention_cohorts(wh: Warehouse) -> DataFrame:
+    """How many of each month's new customers buy again, by months since their first order.
+
+    Buyers are reduced to one row per month with orders, so the running count of a heavy
+    buyer's orders stays short. Cohorts are followed up to the last complete month.
+    """
+    month = F.trunc("purchase_date", "month").alias("month")
+    orders = business.delivered_lines(wh).select("order_id", "customer_unique_id", month).distinct()
+    bought = orders.groupBy("customer_unique_id", "month").agg(F.count(F.lit(1)).alias("orders"))
+    so_far = F.sum("orders").over(Window.partitionBy("customer_unique_id").orderBy("month"))
+    people = wh.dim_customer.where("first_order_date is not null").select(
+        "customer_unique_id", F.trunc("first_order_date", "month").alias("cohort")
+    )
+    active = (
+        bought.withColumn("second", (so_far > 1) & (so_far - F.col("orders") <= 1))
+        .join(people, "customer_unique_id")
+        .groupBy("cohort", "month")
+        .agg(F.count(F.lit(1)).alias("active"), F.count_if("second").alias("new_repeats"))
+    )
+    latest = F.max("purchase_date")
+    complete = wh.fact_orders.agg(F.trunc(F.when(latest == F.last_day(latest), latest).otherwise(F.add_months(latest, -1)), "month").alias("last"))
+    followed = F.when(F.col("cohort") <= F.col("last"), F.sequence("cohort", "last", F.expr("interval 1 month")))
+    grid = (
+        people.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
+        .crossJoin(complete)  # one row
+        .select("cohort", "cohort_customers", F.posexplode(followed).alias("months_since", "month"))
+    )
+    repeats = F.sum(F.coalesce("new_repeats", F.lit(0))).over(Window.partitionBy("cohort").orderBy("months_since"))
+    return (
+        grid.join(active, ["cohort", "month"], "left")
+        .select(
+            year_month(F.col("cohort")).alias("cohort_month"),
+            "months_since",
+            "cohort_customers",
+            F.coalesce("active", F.lit(0)).cast("long").alias("active_customers"),
+            repeats.alias("repeat_customers"),
+            (repeats / F.col("cohort_customers")).alias("repeat_purchase_rate"),
+        )
+        .orderBy("cohort_month", "months_since")
+    )
+
+
+def delivery_estimate_review(wh: Warehouse, filters: Filters = Filters(), target: int = 92) -> DataFrame:
+    """Promised and actual delivery days per route from seller state to customer state.
+
+    ``days_needed`` is the shortest promise that at least ``target`` percent of the route's
+    orders would have kept. Orders are counted per route and number of days first, so a
+    busy route takes no more room than a quiet one.
+    """
+    if not 0 < target <= 100:
+        raise ValueError(f"target must be a percentage above 0: {target}")
+    route = ["seller_state", "customer_state"]
+    promised = wh.fact_orders.select("order_id", F.datediff("estimated_delivery_date", "purchase_date").alias("promised"))
+    delivered = Slicer(wh, filters).bridge(route).where((F.col("order_status") == DELIVERED) & F.col("delivery_days").isNotNull())
+    by_days = delivered.join(promised, "order_id").groupBy(*route, "delivery_days").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("promised").alias("promised"), F.count("promised").alias("promises"), F.count_if(F.col("is_late") == 0).alias("on_time")
+    )
+    whole = Window.partitionBy(*route)
+    kept = F.sum("n").over(whole.orderBy("delivery_days")) * 100 >= F.sum("n").over(whole) * target
+    orders = F.sum("n")
+    return (
+        by_days.withColumn("kept", kept)
+        .groupBy(*route)
+        .agg(
+            orders.alias("delivered_orders"),
+            (F.sum("promised") / F.sum("promises")).alias("average_promised_days"),
+            (F.sum(F.col("delivery_days") * F.col("n")) / orders).alias("average_delivery_days"),
+            (F.sum("on_time") / orders).alias("on_time_delivery_rate"),
+            F.min(F.when(F.col("kept"), F.col("delivery_days"))).cast("int").alias("days_needed"),
+        )
+        .orderBy(*route)
+    )
+
+
+def seller_score_drivers(wh: Warehouse, filters: Filters = Filters(), min_reviews: int = DEFAULT_MIN_REVIEWS) -> DataFrame:
+    """Why a seller's review score differs from the marketplace's: goods, lateness or the seller.
+
+    A review counts once for each seller and category on its delivered order. The category
+    effect is what the seller's categories score above the average, the delivery effect what
+    late or timely delivery adds within them, and the seller effect is the rest.
+    """
+    orders = Slicer(wh, filters).bridge(["seller_id", "category"]).where(F.col("order_status") == DELIVERED)
+    reviews = orders.join(wh.fact_reviews.select("order_id", "review_id", "review_score"), "order_id")
+    counts = reviews.groupBy("seller_id").agg(F.count_distinct("review_id").alias("review_count")).where(F.col("review_count") >= min_reviews)
+    cells = reviews.groupBy("seller_id", "category", "is_late").agg(F.count("review_score").alias("n"), F.sum("review_score").alias("score"))
+
+    def mean(over: WindowSpec) -> Column:
+        return F.sum("score").over(over) / F.sum("n").over(over)
+
+    # A row per category and lateness: few, however many sellers there are.
+    levels = cells.groupBy("category", "is_late").agg(F.sum("n").alias("n"), F.sum("score").alias("score")).select(
+        F.col("category").alias("of_category"),
+        F.col("is_late").alias("of_late"),
+        mean(Window.partitionBy()).alias("overall"),
+        mean(Window.partitionBy("category")).alias("in_category"),
+        (F.col("score") / F.col("n")).alias("in_level"),
+    )
+    placed = cells.join(levels, F.col("category").eqNullSafe(F.col("of_category")) & F.col("is_late").eqNullSafe(F.col("of_late")))
+
+    def effect(of_unit: Column) -> Column:
+        return F.round(F.sum(of_unit) / F.sum("n"), 4)
+
+    n = F.col("n")
+    effects = placed.groupBy("seller_id").agg(
+        exact_round(F.sum("score"), F.sum("n"), 4).alias("avg_review_score"),
+        effect(n * (F.col("in_category") - F.col("overall"))).alias("category_effect"),
+        effect(n * (F.col("in_level") - F.col("in_category"))).alias("delivery_effect"),
+        effect(F.col("score") - n * F.col("in_level")).alias("seller_effect"),
+    )
+    return counts.join(effects, "seller_id").orderBy("seller_id")
