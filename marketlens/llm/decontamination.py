@@ -1,15 +1,17 @@
 """Benchmark items in training texts, also with other numbers, names and units.
 
 Texts and items are reduced to templates: every number, name and unit becomes a typed
-placeholder. Windows of template words are joined by their content, and a text holds an item
-if matching windows cover most of the item in order and every value of the item always
-became the same value in the text, as it does when a question is given new parameters.
+placeholder. Windows of template words are joined by their content and show where a text may
+hold an item. There the two are compared word by word: the text holds the item if stretches of
+matching words cover most of it in order and every name always became the same name, as it
+does when a question is given new parameters. Equal numbers may have become different ones.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -40,7 +42,7 @@ BYTES_PER_PASS = 1 << 20
 FILTER_BITS = 1 << 26
 PROBES = 3
 
-WINDOWS = "hash long, position int, template string, slots array<string>"
+WINDOWS = "hash long, position int"
 
 
 def template_word(found: str) -> tuple[int, str]:
@@ -84,14 +86,14 @@ def _marks(hashes: np.ndarray, probe: int) -> np.ndarray:
     return (hashes * np.uint64(2 * probe + 1) >> np.uint64(11 * probe + 5)) & np.uint64(FILTER_BITS - 1)
 
 
-def _windows(texts: list[str], size: int, most_slots: int) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All words; each window's first word, hash and text; and each text's first word."""
+def _windows(texts: list[str], size: int, most_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's first word, hash and text; and each text's first word."""
     words = [WORD.findall("\n" + text) for text in texts]
     every = [word for of_text in words for word in of_text]
     first_word = np.concatenate(([0], np.cumsum([len(w) for w in words]))).astype(np.int64)
     n = len(every) - size + 1
     if n <= 0:
-        return every, np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), first_word
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), first_word
     described = _described().look_up(every)[0].reshape(-1, 2)
     codes, slots = described[:, 0].astype(np.uint32).astype(np.uint64), described[:, 1] != LITERAL
     hashes = np.zeros(n, np.uint64)
@@ -103,13 +105,13 @@ def _windows(texts: list[str], size: int, most_slots: int) -> tuple[list[str], n
     owner = np.repeat(np.arange(len(texts)), np.diff(first_word))
     whole = (owner[:n] == owner[size - 1 :]) & (in_window <= most_slots)
     at = np.flatnonzero(whole)
-    return every, at, hashes[at], owner[at], first_word
+    return at, hashes[at], owner[at], first_word
 
 
 def template_windows(
     texts: DataFrame, key: str, text: str, window_words: int, most_slots: int, marked: np.ndarray | None = None
 ) -> DataFrame:
-    """Template windows of each text: its `key`, position in words, template and slot values.
+    """Template windows of each text: its `key`, the template's hash and the position in words.
 
     With `marked`, only windows that are marked there.
     """
@@ -119,18 +121,15 @@ def template_windows(
         for batch in batches:
             done = 0
             for some in runs_of(batch["text"], BYTES_PER_PASS):
-                every, at, hashes, owner, first_word = _windows(some, window_words, most_slots)
+                at, hashes, owner, first_word = _windows(some, window_words, most_slots)
                 for probe in range(PROBES if shared else 0):
                     bits = _marks(hashes, probe)
                     kept = np.flatnonzero(shared.value[(bits >> np.uint64(6)).astype(np.int64)] >> (bits & np.uint64(63)) & np.uint64(1))
                     at, hashes, owner = at[kept], hashes[kept], owner[kept]
-                forms = [[(*template_word(word), word) for word in every[i : i + window_words]] for i in at.tolist()]
                 found = {
                     "key": batch["key"].take(pa.array(done + owner)),
                     "hash": pa.array(hashes.view(np.int64)),
                     "position": pa.array((at - first_word[owner]).astype(np.int32)),
-                    "template": pa.array([" ".join(form for _, form, _ in window) for window in forms], pa.string()),
-                    "slots": pa.array([[slot_value(word) for kind, _, word in window if kind] for window in forms], pa.list_(pa.string())),
                 }
                 yield pa.RecordBatch.from_pydict(found)
                 done += len(some)
@@ -153,6 +152,102 @@ def _filter_of(windows: DataFrame) -> np.ndarray:
     return marked
 
 
+class Template:
+    """The words of a text with their kinds, template forms and values."""
+
+    def __init__(self, text: str) -> None:
+        found = WORD.findall("\n" + text)
+        self.kinds, self.forms = zip(*map(template_word, found), strict=True) if found else ((), ())
+        self.values = [slot_value(word) for word in found]
+
+
+@dataclass(frozen=True)
+class Match:
+    """Stretches of an item's words that a text holds in order, up to the item's word `end`."""
+
+    end: int
+    first_shift: int
+    covered: int
+    unchanged: int
+    names: dict[str, str]
+
+
+def _stretches(item: Template, text: Template, shift: int, shortest: int) -> Iterator[tuple[int, int]]:
+    """First word and end of each long enough stretch of the item that matches at this shift."""
+    first = start = max(0, -shift)
+    end = max(first, min(len(item.forms), len(text.forms) - shift))
+    for i in range(first, end + 1):
+        if i == end or item.forms[i] != text.forms[i + shift]:
+            if i - start >= shortest:
+                yield start, i
+            start = i + 1
+
+
+def _joined(before: Match, item: Template, text: Template, first: int, end: int, shift: int) -> Match | None:
+    """The match continued by a stretch, or nothing if one name would become two."""
+    names, unchanged = dict(before.names), before.unchanged
+    for i in range(first, end):
+        value = text.values[i + shift]
+        unchanged += item.values[i] == value
+        if item.kinds[i] == NAME and names.setdefault(item.values[i], value) != value:
+            return None
+    return Match(end, before.first_shift, before.covered + end - first, unchanged, names)
+
+
+def best_match(item: Template, text: Template, shifts: list[int], shortest: int, slack: int) -> Match | None:
+    """The match that covers most of the item; of equal ones, the one with most words unchanged.
+
+    `shifts` are the places of the item's start in the text that are looked at.
+    """
+    stretches = sorted((first, end, shift) for shift in shifts for first, end in _stretches(item, text, shift, shortest))
+    ended: dict[int, list[Match]] = {}
+    best = None
+    for first, end, shift in stretches:
+        options = [_joined(Match(first, shift, 0, 0, {}), item, text, first, end, shift)]
+        for near in range(shift - slack, shift + slack + 1):
+            for before in ended.get(near, ()):
+                # Neither a word of the item nor one of the text counts twice.
+                start = max(first, before.end, before.end + near - shift)
+                if start < end and abs(shift - before.first_shift) <= slack:
+                    options.append(_joined(before, item, text, start, end, shift))
+        options = [match for match in options if match]
+        if options:
+            longest = max(options, key=lambda match: (match.covered, match.unchanged))
+            ended.setdefault(shift, []).append(longest)
+            best = max(filter(None, (best, longest)), key=lambda match: (match.covered, match.unchanged))
+    return best
+
+
+def _compared(window_words: int, min_coverage: float, slack: int):
+    """For each text, those of its possible items that it holds."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, items, coverage, changed = [], [], [], []
+            for row in range(len(batch)):
+                text = Template(batch["text"][row].as_py())
+                for place, possible in enumerate(batch["possible"][row]):
+                    item = Template(possible["item_text"].as_py())
+                    size = len(item.forms)
+                    match = best_match(item, text, possible["shifts"].as_py(), min(window_words, size), slack)
+                    if match and match.covered >= min_coverage * size:
+                        rows.append(row)
+                        items.append(batch["possible"].offsets[row].as_py() + place)
+                        coverage.append(match.covered / size)
+                        changed.append(match.unchanged < match.covered)
+            every = batch["possible"].values.field("item")
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "document": batch["document"].take(pa.array(rows, pa.int64())),
+                    "item": every.take(pa.array(items, pa.int64())),
+                    "coverage": pa.array(coverage, pa.float64()),
+                    "reparameterised": pa.array(changed, pa.bool_()),
+                }
+            )
+
+    return compare
+
+
 def find_benchmark_items(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -167,39 +262,32 @@ def find_benchmark_items(
 ) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
-    Columns: the two keys, `coverage` (share of the item's template words that matching windows
-    cover) and `reparameterised` (whether some number, name or unit differs). Words may be
-    missing or added as long as the match stays within `slack` words of its place. Windows with more than
-    `most_slots` placeholders say too little and are left out; so items without any other
-    window, among them all shorter than `window_words`, are never found. NULL and empty texts
-    match nothing, and rows with the same key count as one document.
+    Columns: the two keys, `coverage` (share of the item's words that lie in matching stretches
+    of `window_words` or more) and `reparameterised` (whether some number, name or unit
+    differs). Words may be missing or added as long as the match stays within `slack` words of
+    its place. Windows with more than `most_slots` placeholders say too little and are left out;
+    so items without any other window, among them all shorter than `window_words`, are never
+    found. NULL and empty texts match nothing, and rows with the same key count as one document.
     """
     items = benchmark.where(benchmark[item_key].isNotNull()).select(benchmark[item_key].alias("item"), benchmark[item_text].alias("item_text")).distinct()
-    theirs = stored(template_windows(items, "item", "item_text", window_words, most_slots))
-    # A word that only left-out windows hold can't be covered, so it doesn't count.
-    covers = F.sequence("position", F.col("position") + (window_words - 1))
-    lengths = theirs.select("key", F.explode(covers).alias("word")).distinct().groupBy("key").agg(F.count("*").alias("item_words"))
+    numbered = stored(items.where("item_text is not null").withColumn("number", F.monotonically_increasing_id()))
+    theirs = stored(template_windows(numbered, "number", "item_text", window_words, most_slots))
     ours = template_windows(documents, key, text, window_words, most_slots, _filter_of(theirs))
-    shift = F.col("position") - F.col("item_position")
-    matches = ours.select(F.col("key").alias("document"), "position", "template", "slots").join(
-        theirs.select(F.col("key").alias("item"), F.col("position").alias("item_position"), "template", F.col("slots").alias("item_slots")), "template"
-    )
-    # Two staggered rows of bands: what stays within half a band's shift shares a band in one.
-    band = F.explode(F.array(F.floor(shift / (2 * slack)) * 2, F.floor((shift + slack) / (2 * slack)) * 2 + 1)).alias("band")
-    placed = matches.select("document", "item", "item_position", band, F.arrays_zip("item_slots", "slots").alias("values")).groupBy("document", "item", "band").agg(
-        F.collect_set("item_position").alias("positions"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
-    )
-    covered = F.size(F.array_distinct(F.flatten(F.transform("positions", lambda p: F.sequence(p, p + (window_words - 1))))))
-    same_each_time = F.size("values") == F.size(F.array_distinct("values.item_slots"))
+    places = ours.select(F.col("key").alias("document"), "position", "hash").join(theirs.select(F.col("key").alias("number"), F.col("position").alias("item_position"), "hash"), "hash")
+    shifts = places.groupBy("document", "number").agg(F.collect_set(F.col("position") - F.col("item_position")).alias("shifts"))
+    possible = stored(shifts.join(numbered, "number").groupBy("document").agg(F.collect_list(F.struct("item", "item_text", "shifts")).alias("possible")))
+    texts = documents.where(documents[text].isNotNull()).select(documents[key].alias("key"), documents[text].alias("text"))
+    same = F.col("key").eqNullSafe(F.col("document"))
+    # Few texts hold any window, so only they are moved.
+    chosen = texts.join(sent_if_small(possible.select("document")), same, "left_semi")
+    document_kind, item_kind = possible.schema["document"].dataType.simpleString(), numbered.schema["item"].dataType.simpleString()
     return (
-        placed.where(same_each_time)
-        .withColumn("covered", covered)
-        .join(lengths.withColumnRenamed("key", "item"), "item")
-        .withColumn("coverage", F.col("covered") / F.col("item_words"))
-        .where(F.col("coverage") >= min_coverage)
+        chosen.join(possible, same)
+        .select("document", "text", "possible")
+        .mapInArrow(_compared(window_words, min_coverage, slack), f"document {document_kind}, item {item_kind}, coverage double, reparameterised boolean")
         .groupBy("document", "item")
-        .agg(F.max("coverage").alias("coverage"), F.min(F.exists("values", lambda v: v["item_slots"] != v["slots"])).alias("reparameterised"))
-        .select(F.col("document").alias(key), F.col("item").alias(item_key), "coverage", "reparameterised")
+        .agg(F.max(F.struct("coverage", (~F.col("reparameterised")).alias("same"))).alias("best"))
+        .select(F.col("document").alias(key), F.col("item").alias(item_key), "best.coverage", (~F.col("best.same")).alias("reparameterised"))
     )
 
 

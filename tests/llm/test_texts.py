@@ -118,6 +118,20 @@ def test_reparameterised_benchmark_questions_are_found(spark):
     assert [(r.doc_id, r.item_id, r.reparameterised) for r in found] == [(1, 9, True)]
 
 
+def held_items(spark, pairs):
+    """For each item and text: coverage, and whether values differ; None if the text doesn't hold it."""
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(pairs)], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(i, item) for i, (item, _) in enumerate(pairs)], "item_id int, text string")
+    found = {(r.doc_id, r.item_id): (r.coverage, r.reparameterised) for r in decontamination.find_benchmark_items(documents, benchmark).collect()}
+    return [found.get((i, i)) for i in range(len(pairs))]
+
+
+def test_benchmark_items_that_repeat_a_template_or_a_value(spark):
+    rows = "Row 1 has 5 red balls, row 2 has 7 red balls"
+    fruit = "Today she buys {} apples and {} pears at the market near the old town"
+    assert held_items(spark, [(rows, f"We read on. {rows}."), (fruit.format(2, 2), fruit.format(3, 5))]) == [(1, False), (1, True)]
+
+
 def test_mixing_targets_and_copies(spark):
     rows = [(i, "w " * (1 + i % 50), s) for i in range(3000) for s in ("a", "b", None)] + [(9000 + i, "w", "small") for i in range(9)]
     documents = spark.createDataFrame(rows, "doc_id int, text string, source string")
