@@ -31,7 +31,9 @@ UNITS = frozenset(
     "meters metre metres kilometer kilometers kilometre kilometres gram grams kilogram kilograms liter liters litre "
     "litres gallon gallons degree degrees percent".split()
 )
-LITERAL, NUMBER, NAME, UNIT = range(4)
+#: A capitalised word that starts a sentence is either a name or a plain word.
+LITERAL, NUMBER, NAME, UNIT, EITHER = range(5)
+NAMES = (NAME, EITHER)
 PLACEHOLDERS = {NUMBER: "<number>", NAME: "<name>", UNIT: "<unit>"}
 #: A number or word, with the sentence end before it, if there is one.
 WORD = re.compile(r"(?:[.!?\n][^\w]*)?(?:\d+(?:[.,]\d+)*|[^\W\d_]+)")
@@ -48,7 +50,8 @@ WINDOWS = "hash long, position int"
 def template_word(found: str) -> tuple[int, str]:
     """Kind of a word and its template form. `found` may start with a sentence end.
 
-    A capital letter makes a name, unless the word starts a sentence or is all capitals.
+    A capital letter makes a name, unless the word is all capitals. At the start of a sentence
+    it leaves the choice, and the form is that of a plain word.
     """
     starts_sentence = not found[0].isalnum()
     word = LEADING_MARKS.sub("", found) if starts_sentence else found
@@ -57,8 +60,8 @@ def template_word(found: str) -> tuple[int, str]:
         return NUMBER, PLACEHOLDERS[NUMBER]
     if lower in UNITS:
         return UNIT, PLACEHOLDERS[UNIT]
-    if not starts_sentence and word[0].isupper() and not word.isupper():
-        return NAME, PLACEHOLDERS[NAME]
+    if word[0].isupper() and not word.isupper():
+        return (EITHER, lower) if starts_sentence else (NAME, PLACEHOLDERS[NAME])
     return LITERAL, lower
 
 
@@ -72,7 +75,7 @@ def _describe(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     rows = np.empty((len(words), 2), np.int32)
     for row, found in zip(rows, words, strict=True):
         kind, form = template_word(found)
-        row[:] = np.uint32(xxhash.xxh32_intdigest(form)).astype(np.int32), kind
+        row[:] = np.uint32(_code(form)).astype(np.int32), kind
     return rows.ravel(), np.full(len(words), 2)
 
 
@@ -81,6 +84,21 @@ def _described() -> WordTable:
     return WordTable(_describe)
 
 
+def _code(form: str) -> int:
+    return xxhash.xxh32_intdigest(form)
+
+
+@cache
+def _name_code() -> np.uint64:
+    return np.uint64(_code(PLACEHOLDERS[NAME]))
+
+
+def _mixed(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The hashes of windows that go on with one more word each."""
+    hashes = (hashes ^ codes) * np.uint64(0x9E3779B97F4A7C15)
+    return hashes ^ hashes >> np.uint64(29)
+
+
 def _marks(hashes: np.ndarray, probe: int) -> np.ndarray:
     """The bit that each window has in the filter for one probe."""
     return (hashes * np.uint64(2 * probe + 1) >> np.uint64(11 * probe + 5)) & np.uint64(FILTER_BITS - 1)
@@ -95,17 +113,21 @@ def _windows(texts: list[str], size: int, most_slots: int) -> tuple[np.ndarray,
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), first_word
     described = _described().look_up(every)[0].reshape(-1, 2)
-    codes, slots = described[:, 0].astype(np.uint32).astype(np.uint64), described[:, 1] != LITERAL
-    hashes = np.zeros(n, np.uint64)
-    in_window = np.zeros(n, np.int16)
-    for k in range(size):
-        hashes = (hashes ^ codes[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
-        in_window += slots[k : k + n]
+    codes, kinds = described[:, 0].astype(np.uint32).astype(np.uint64), described[:, 1]
+    slots, either = (kinds != LITERAL) & (kinds != EITHER), kinds == EITHER
     owner = np.repeat(np.arange(len(texts)), np.diff(first_word))
-    whole = (owner[:n] == owner[size - 1 :]) & (in_window <= most_slots)
-    at = np.flatnonzero(whole)
-    return at, hashes[at], owner[at], first_word
+    at = np.flatnonzero(owner[:n] == owner[size - 1 :])
+    hashes, in_window = np.zeros(len(at), np.uint64), np.zeros(len(at), np.int16)
+    for k in range(size):
+        word = at + k
+        # A window goes on as two where a word may be a name.
+        twice = np.flatnonzero(either[word])
+        code = np.concatenate((codes[word], np.full(len(twice), _name_code())))
+        in_window = np.concatenate((in_window + slots[word], in_window[twice] + 1))
+        at, hashes = np.concatenate((at, at[twice])), _mixed(np.concatenate((hashes, hashes[twice])), code)
+    kept = np.flatnonzero(in_window <= most_slots)
+    at = at[kept]
+    return at, hashes[kept], owner[at], first_word
 
 
 def template_windows(
@@ -173,11 +195,24 @@ class Match:
 
 
 def _stretches(item: Template, text: Template, shift: int, shortest: int) -> Iterator[tuple[int, int]]:
-    """First word and end of each long enough stretch of the item that matches at this shift."""
+    """First word and end of each long enough stretch of the item that matches at this shift.
+
+    Different words that start sentences match as names, if each always became the same one.
+    """
     first = start = max(0, -shift)
     end = max(first, min(len(item.forms), len(text.forms) - shift))
+    became: dict[str, set[str]] = {}
+    for i in range(first, end):
+        if item.kinds[i] in NAMES and text.kinds[i + shift] in NAMES:
+            became.setdefault(item.values[i], set()).add(text.values[i + shift])
+
+    def matches(i: int) -> bool:
+        if item.forms[i] == text.forms[i + shift]:
+            return True
+        return item.kinds[i] in NAMES and text.kinds[i + shift] in NAMES and (item.values[i] == text.values[i + shift] or len(became[item.values[i]]) == 1)
+
     for i in range(first, end + 1):
-        if i == end or item.forms[i] != text.forms[i + shift]:
+        if i == end or not matches(i):
             if i - start >= shortest:
                 yield start, i
             start = i + 1
@@ -189,7 +224,7 @@ def _joined(before: Match, item: Template, text: Template, first: int, end: int,
     for i in range(first, end):
         value = text.values[i + shift]
         unchanged += item.values[i] == value
-        if item.kinds[i] == NAME and names.setdefault(item.values[i], value) != value:
+        if item.kinds[i] == text.kinds[i + shift] == NAME and names.setdefault(item.values[i], value) != value:
             return None
     return Match(end, before.first_shift, before.covered + end - first, unchanged, names)
 

@@ -132,6 +132,12 @@ def test_benchmark_items_that_repeat_a_template_or_a_value(spark):
     assert held_items(spark, [(rows, f"We read on. {rows}."), (fruit.format(2, 2), fruit.format(3, 5))]) == [(1, False), (1, True)]
 
 
+def test_benchmark_items_whose_sentences_start_with_names(spark):
+    item = "Tom has 5 apples. Tom gives 2 to Ann."
+    texts = ["Mia has 7 apples. Mia gives 3 to Leo.", "We saw that Mia has 7 apples. Mia gives 3 to Leo.", "Mia has 7 apples. Eva gives 3 to Leo."]
+    assert held_items(spark, [(item, text) for text in texts]) == [(1, True), (1, True), None]
+
+
 def test_mixing_targets_and_copies(spark):
     rows = [(i, "w " * (1 + i % 50), s) for i in range(3000) for s in ("a", "b", None)] + [(9000 + i, "w", "small") for i in range(9)]
     documents = spark.createDataFrame(rows, "doc_id int, text string, source string")
