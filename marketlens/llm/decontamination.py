@@ -44,7 +44,7 @@ BYTES_PER_PASS = 1 << 20
 FILTER_BITS = 1 << 26
 PROBES = 3
 
-WINDOWS = "hash long, position int"
+WINDOWS = "hash long, position int, size int"
 
 
 def template_word(found: str) -> tuple[int, str]:
@@ -71,12 +71,12 @@ def slot_value(found: str) -> str:
 
 
 def _describe(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and kind of each distinct word."""
-    rows = np.empty((len(words), 2), np.int32)
+    """Each distinct word's kind, and the hashes of its template form and of the word itself."""
+    rows = np.empty((len(words), 3), np.int32)
     for row, found in zip(rows, words, strict=True):
         kind, form = template_word(found)
-        row[:] = np.uint32(_code(form)).astype(np.int32), kind
-    return rows.ravel(), np.full(len(words), 2)
+        row[0], row[1:] = kind, np.array([_code(form), _code(slot_value(found))], np.uint32).view(np.int32)
+    return rows.ravel(), np.full(len(words), 3)
 
 
 @cache
@@ -104,38 +104,63 @@ def _marks(hashes: np.ndarray, probe: int) -> np.ndarray:
     return (hashes * np.uint64(2 * probe + 1) >> np.uint64(11 * probe + 5)) & np.uint64(FILTER_BITS - 1)
 
 
-def _windows(texts: list[str], size: int, most_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each window's first word, hash and text; and each text's first word."""
-    words = [WORD.findall("\n" + text) for text in texts]
-    every = [word for of_text in words for word in of_text]
-    first_word = np.concatenate(([0], np.cumsum([len(w) for w in words]))).astype(np.int64)
-    n = len(every) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), first_word
-    described = _described().look_up(every)[0].reshape(-1, 2)
-    codes, kinds = described[:, 0].astype(np.uint32).astype(np.uint64), described[:, 1]
+def _hashes(codes: np.ndarray, kinds: np.ndarray, at: np.ndarray, size: int, most_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the windows at these places, in each reading that says enough.
+
+    `codes` has the hashes of all template forms, and those of the words themselves.
+    """
     slots, either = (kinds != LITERAL) & (kinds != EITHER), kinds == EITHER
-    owner = np.repeat(np.arange(len(texts)), np.diff(first_word))
-    at = np.flatnonzero(owner[:n] == owner[size - 1 :])
-    hashes, in_window = np.zeros(len(at), np.uint64), np.zeros(len(at), np.int16)
+    n = len(kinds) - size + 1
+    hashes, sure, unsure = np.zeros(n, np.uint64), np.zeros(n, np.int16), np.zeros(n, np.int16)
+    for k in range(size):
+        hashes = _mixed(hashes, codes[0, k : k + n])
+        sure += slots[k : k + n]
+        unsure += either[k : k + n]
+    plain = at[sure[at] <= most_slots]
+    # A window goes on as two where a word may be a name.
+    named = at[(unsure[at] > 0) & (sure[at] < most_slots)]
+    named_hashes, names, used = np.zeros(len(named), np.uint64), np.zeros(len(named), np.int16), sure[named]
     for k in range(size):
-        word = at + k
-        # A window goes on as two where a word may be a name.
-        twice = np.flatnonzero(either[word])
-        code = np.concatenate((codes[word], np.full(len(twice), _name_code())))
-        in_window = np.concatenate((in_window + slots[word], in_window[twice] + 1))
-        at, hashes = np.concatenate((at, at[twice])), _mixed(np.concatenate((hashes, hashes[twice])), code)
-    kept = np.flatnonzero(in_window <= most_slots)
-    at = at[kept]
-    return at, hashes[kept], owner[at], first_word
+        twice = np.flatnonzero(either[named + k] & (names + used < most_slots))
+        code = np.concatenate((codes[0, named + k], np.full(len(twice), _name_code())))
+        named_hashes = _mixed(np.concatenate((named_hashes, named_hashes[twice])), code)
+        names, used, named = np.concatenate((names, names[twice] + 1)), np.concatenate((used, used[twice])), np.concatenate((named, named[twice]))
+    named, named_hashes = named[names > 0], named_hashes[names > 0]
+    dense = at[sure[at] + unsure[at] > most_slots]
+    dense_hashes = np.ones(len(dense), np.uint64)
+    for k in range(size):
+        dense_hashes = _mixed(dense_hashes, codes[1, dense + k])
+    return np.concatenate((plain, named, dense)), np.concatenate((hashes[plain], named_hashes, dense_hashes))
+
+
+def _windows(texts: list[str], sizes: list[int], literals: int, whole: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's hash, text, position in the text and size."""
+    words = [WORD.findall("\n" + text) for text in texts]
+    lengths = np.array([len(w) for w in words], np.int64)
+    first_word = np.cumsum(lengths) - lengths
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    described = _described().look_up([word for of_text in words for word in of_text])[0].reshape(-1, 3)
+    kinds, codes = described[:, 0], np.ascontiguousarray(described[:, 1:].T).view(np.uint32).astype(np.uint64)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int32))]
+    for size in sizes:
+        if len(owner) >= size:
+            inside = owner[: len(owner) - size + 1] == owner[size - 1 :]
+            if whole and size < max(sizes):
+                inside &= lengths[owner[: len(inside)]] == size
+            at, hashes = _hashes(codes, kinds, np.flatnonzero(inside), size, size - literals)
+            found.append((at, hashes, np.full(len(at), size, np.int32)))
+    at, hashes, size_of = map(np.concatenate, zip(*found, strict=True))
+    return hashes, owner[at], (at - first_word[owner[at]]).astype(np.int32), size_of
 
 
 def template_windows(
-    texts: DataFrame, key: str, text: str, window_words: int, most_slots: int, marked: np.ndarray | None = None
+    texts: DataFrame, key: str, text: str, sizes: list[int], literals: int, marked: np.ndarray | None = None
 ) -> DataFrame:
-    """Template windows of each text: its `key`, the template's hash and the position in words.
+    """Template windows of each text: its `key`, its hash, position and size in words.
 
-    With `marked`, only windows that are marked there.
+    A window with fewer than `literals` plain words stands for just these words, any other one
+    for its template. With `marked`, only windows that are marked there; without, windows of
+    less than the largest size only where they are the whole text.
     """
     shared = None if marked is None else texts.sparkSession.sparkContext.broadcast(marked)
 
@@ -143,15 +168,16 @@ def template_windows(
         for batch in batches:
             done = 0
             for some in runs_of(batch["text"], BYTES_PER_PASS):
-                at, hashes, owner, first_word = _windows(some, window_words, most_slots)
+                hashes, owner, position, size = _windows(some, sizes, literals, whole=shared is None)
                 for probe in range(PROBES if shared else 0):
                     bits = _marks(hashes, probe)
                     kept = np.flatnonzero(shared.value[(bits >> np.uint64(6)).astype(np.int64)] >> (bits & np.uint64(63)) & np.uint64(1))
-                    at, hashes, owner = at[kept], hashes[kept], owner[kept]
+                    hashes, owner, position, size = hashes[kept], owner[kept], position[kept], size[kept]
                 found = {
                     "key": batch["key"].take(pa.array(done + owner)),
                     "hash": pa.array(hashes.view(np.int64)),
-                    "position": pa.array((at - first_word[owner]).astype(np.int32)),
+                    "position": pa.array(position),
+                    "size": pa.array(size),
                 }
                 yield pa.RecordBatch.from_pydict(found)
                 done += len(some)
@@ -300,15 +326,19 @@ def find_benchmark_items(
     Columns: the two keys, `coverage` (share of the item's words that lie in matching stretches
     of `window_words` or more) and `reparameterised` (whether some number, name or unit
     differs). Words may be missing or added as long as the match stays within `slack` words of
-    its place. Windows with more than `most_slots` placeholders say too little and are left out;
-    so items without any other window, among them all shorter than `window_words`, are never
-    found. NULL and empty texts match nothing, and rows with the same key count as one document.
+    its place. Windows with more than `most_slots` placeholders say too little as templates, so
+    an item without any other window is found only where one of its windows stands unchanged.
+    An item shorter than `window_words` is one window. NULL and empty texts match nothing, and
+    rows with the same key count as one document.
     """
     items = benchmark.where(benchmark[item_key].isNotNull()).select(benchmark[item_key].alias("item"), benchmark[item_text].alias("item_text")).distinct()
     numbered = stored(items.where("item_text is not null").withColumn("number", F.monotonically_increasing_id()))
-    theirs = stored(template_windows(numbered, "number", "item_text", window_words, most_slots))
-    ours = template_windows(documents, key, text, window_words, most_slots, _filter_of(theirs))
-    places = ours.select(F.col("key").alias("document"), "position", "hash").join(theirs.select(F.col("key").alias("number"), F.col("position").alias("item_position"), "hash"), "hash")
+    literals = window_words - most_slots
+    theirs = stored(template_windows(numbered, "number", "item_text", [*range(1, window_words + 1)], literals))
+    sizes = [row[0] for row in theirs.select("size").distinct().collect()]
+    ours = template_windows(documents, key, text, sizes, literals, _filter_of(theirs))
+    item_windows = theirs.select(F.col("key").alias("number"), F.col("position").alias("item_position"), "hash", "size")
+    places = ours.withColumnRenamed("key", "document").join(sent_if_small(item_windows), ["hash", "size"])
     shifts = places.groupBy("document", "number").agg(F.collect_set(F.col("position") - F.col("item_position")).alias("shifts"))
     possible = stored(shifts.join(numbered, "number").groupBy("document").agg(F.collect_list(F.struct("item", "item_text", "shifts")).alias("possible")))
     texts = documents.where(documents[text].isNotNull()).select(documents[key].alias("key"), documents[text].alias("text"))

@@ -138,6 +138,12 @@ def test_benchmark_items_whose_sentences_start_with_names(spark):
     assert held_items(spark, [(item, text) for text in texts]) == [(1, True), (1, True), None]
 
 
+def test_short_benchmark_items_and_those_full_of_values(spark):
+    total = "What is the sum of 3 4 5 6 7 8 9"
+    pairs = [(total, "So what is the sum of 12 and more?"), (total, f"Then: {total}?"), ("12 15 19 27 33 41", "It reads 12 15 19 27 33 41 there."), ("Name four primes", "Now name four primes."), ("Der Hund Frisst Brot Und Wurst", "Hier: Der Hund Frisst Brot Und Wurst.")]
+    assert held_items(spark, pairs) == [None, (1, False), (1, False), (1, False), (1, False)]
+
+
 def test_mixing_targets_and_copies(spark):
     rows = [(i, "w " * (1 + i % 50), s) for i in range(3000) for s in ("a", "b", None)] + [(9000 + i, "w", "small") for i in range(9)]
     documents = spark.createDataFrame(rows, "doc_id int, text string, source string")
