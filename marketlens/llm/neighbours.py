@@ -32,13 +32,15 @@ BLOCKS_PER_PASS = 1_000
 def usable_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     """Columns `id` and `vector` (doubles) of the vectors that can be compared.
 
-    Left out are vectors without a key, NULL, zero or shorter than the longest ones, and those
-    with NULL or non-finite components.
+    Left out are vectors without a key, NULL or zero ones, those with NULL or non-finite
+    components, and those of another length than most; of equally frequent lengths, the
+    largest counts.
     """
     rows = vectors.select(vectors[key].cast("long").alias("id"), vectors[vector].cast("array<double>").alias("vector")).where("id is not null")
-    length = rows.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0]
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return rows.where((F.size("vector") == length) & finite & F.exists("vector", lambda x: x != 0))
+    valid = rows.where(finite & F.exists("vector", lambda x: x != 0))
+    usual = valid.groupBy(F.size("vector").alias("length")).count().orderBy(F.col("count").desc(), F.col("length").desc()).first()
+    return valid.where(F.size("vector") == (usual["length"] if usual else 0))
 
 
 def _inner(one: Column | str, other: Column | str) -> Column:

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketlens.llm.neighbours import nearest_vectors
+from marketlens.llm.neighbours import nearest_vectors, usable_vectors
 
 
 def test_recall_and_scores(spark):
@@ -29,3 +29,8 @@ def test_few_and_no_vectors(spark):
     rows = nearest_vectors(few, F.col("vec_id") == 0, 20).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in rows] == [(1, 0.5), (2, 0.5), (3, -1.0)]
     assert nearest_vectors(few.where("false"), F.col("vec_id") == 0, 20).count() == 0
+
+
+def test_one_vector_that_is_too_long(spark):
+    rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [1.0, 1.0, 1.0])], "vec_id long, embedding array<float>")
+    assert [r.id for r in usable_vectors(rows, "vec_id", "embedding").orderBy("id").collect()] == [0, 1]
