@@ -249,21 +249,43 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, most: int = 20, key: s
     holds; they are not their own neighbours. The score is the inner product of the original
     vectors; equal scores rank the smaller id first. Vectors that can't be compared
     take no part. Of rows with the same id, one counts.
+
+    The graph holds each distinct vector once, so that copies don't crowd out other neighbours.
     """
-    usable = stored(usable_vectors(vectors, key, vector).dropDuplicates(["id"]))
+    content = F.md5(F.array_join(F.transform("vector", lambda x: F.when(x == 0, 0.0).otherwise(x).cast("string")), " "))
+    usable = stored(usable_vectors(vectors, key, vector).dropDuplicates(["id"]).withColumn("content", content))
     if not usable.limit(1).count():
         return usable.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score"))
-    codes = stored(_codes(usable))
+    repeated = stored(usable.groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1").select("content", "first"))
+    known = stored(usable.join(sent_if_small(repeated), "content", "left").select("id", "vector", "first", F.coalesce("first", "id").alias("node")))
+    distinct = known.where("id = node").select("id", "vector")
+    codes = stored(_codes(distinct))
     graph = neighbour_graph(codes.select("id", "code"))
-    asked = codes.withColumnRenamed("id", key).where(is_query).withColumnRenamed(key, "id")
-    found = search(graph, asked.select("id", "query"), pool=max(256, 4 * most))
-    score = _inner("query_vector", "vector")
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return (
-        found.join(usable, "id")
-        .join(usable.select(F.col("id").alias("query_id"), F.col("vector").alias("query_vector")), "query_id")
-        .select("query_id", F.col("id").alias("vec_id"), score.alias("score"))
+    asked = stored(known.select(F.col("id").alias(key), "node").where(is_query).select(F.col(key).alias("query_id"), "node"))
+    starts = stored(codes.select("id", "query").join(asked.select(F.col("node").alias("id")).distinct(), "id"))
+    found = search(graph, starts, pool=max(256, 4 * most)).select("query_id", "id")
+    # A query's own vector counts for the copies of it.
+    found = found.unionByName(starts.select(F.col("id").alias("query_id"), "id"))
+    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
+    closest = (
+        found.join(distinct, "id")
+        .join(distinct.select(F.col("id").alias("query_id"), F.col("vector").alias("query_vector")), "query_id")
+        .select("query_id", "id", _inner("query_vector", "vector").alias("score"))
         .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= most)
-        .select("query_id", "rank", "vec_id", "score")
+        .where(F.col("rank") <= most + 1)
+    )
+    # One more than asked for, as the query itself may be among them.
+    place = F.row_number().over(Window.partitionBy("first").orderBy("id"))
+    copies = known.where("first is not null").select("first", "id").withColumn("place", place).where(F.col("place") <= most + 1)
+    copies = stored(copies.groupBy("first").agg(F.collect_list("id").alias("ids")))
+    each = closest.join(sent_if_small(copies), closest["id"] == copies["first"], "left").select(
+        F.col("query_id").alias("node"), "score", F.explode(F.coalesce("ids", F.array("id"))).alias("vec_id")
+    )
+    best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("below"), "vec_id"))), 1, most + 1)
+    others = F.slice(F.filter("best", lambda b: b["vec_id"] != F.col("query_id")), 1, most)
+    return (
+        each.groupBy("node").agg(best.alias("best"))
+        .join(sent_if_small(asked), "node")
+        .select("query_id", F.posexplode(others).alias("place", "b"))
+        .select("query_id", (F.col("place") + 1).alias("rank"), "b.vec_id", (-F.col("b.below")).alias("score"))
     )

@@ -34,3 +34,12 @@ def test_few_and_no_vectors(spark):
 def test_one_vector_that_is_too_long(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [1.0, 1.0, 1.0])], "vec_id long, embedding array<float>")
     assert [r.id for r in usable_vectors(rows, "vec_id", "embedding").orderBy("id").collect()] == [0, 1]
+
+
+def test_hundreds_of_copies(spark):
+    vectors = np.random.default_rng(3).normal(size=(100, 8))
+    common = 5 * vectors[0]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1000 + i, common.tolist()) for i in range(400)] + [(5000, (2 * common).tolist())]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id").isin(0, 1000, 1399), 20).orderBy("query_id", "rank").collect()
+    lists = {query: [r.vec_id for r in found if r.query_id == query] for query in (0, 1000, 1399)}
+    assert lists == {0: [5000, *range(1000, 1019)], 1000: [5000, *range(1001, 1020)], 1399: [5000, *range(1000, 1019)]}
