@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
-from marketlens.llm import decontamination, language, mixing, neighbours, quality, secrets, shards, simhash, token_counts, token_store
+from marketlens.llm import decontamination, language, mixing, neighbours, phrases, quality, secrets, shards, simhash, token_counts, token_store
 from marketlens.llm.common import new_folder
 
 TOKEN_LIMIT = 1024
@@ -123,3 +123,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every secret in the documents, shown by its first characters and a digest."""
     found = secrets.find_secrets(_table(spark, folder, "documents"))
     return found.select("doc_id", "place", F.substring("value", 1, 4).alias("begins"), F.sha2("value", 256).alias("digest"), "score")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language in the documents."""
+    return phrases.collocations(_table(spark, folder, "documents"), least=10, most=2000)
