@@ -37,37 +37,65 @@ RANKED = 1 << 16
 EDGE = 1 << 10
 #: A tile with so many pairs in a run is counted by direct address.
 DENSE = EDGE * EDGE // 16
-#: Words counted in one go, and distinct phrases or words that a task holds.
-RUN, HELD = 1 << 21, 1 << 20
+#: Distinct phrases or words that a task holds.
+HELD = 1 << 20
 #: Bits that tell frequent from rare, and bits in one row while they are collected.
 BITS, ROW_BITS = 1 << 24, 1 << 15
-BYTES_PER_PASS = 1 << 20
-
-ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", b"." * 10)
-GAP = re.compile(rb"[ \t.]")
-
-
-def word_runs(text: bytes) -> Iterator[list[bytes]]:
-    """The words of a text, `.` between its pieces, about a megabyte at a time."""
-    text, start = text.lower().translate(ENDS), 0
-    while start < len(text):
-        gap = GAP.search(text, start + BYTES_PER_PASS)
-        end = gap.start() if gap else len(text)
-        yield text[start:end].replace(b".", b" . ").split()
-        start = end
-
-
-def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+#: Bytes of text split into words in one go.
+RUN = 1 << 23
+
+ENDS = bytes.maketrans(b"\t.,;:!?\n\x0b\x0c\r", b" " + b"." * 10)
+BLANK, END = b" ."
+GAP = re.compile(rb"[ .]")
+
+
+def split_words(text: bytes) -> pa.DictionaryArray:
+    """The words of a text, with `.` between its pieces."""
+    letters = np.frombuffer(text, np.uint8)
+    inside = letters != BLANK
+    ends = letters == END
+    starts = ends.copy()
+    starts[:1] = True
+    starts[1:] |= ends[:-1] | ~inside[:-1]
+    packed = letters[inside]
+    offsets = np.append(np.flatnonzero(starts[inside]), len(packed)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers).dictionary_encode()
+
+
+def runs_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.DictionaryArray]]:
+    """The words of all texts, some megabytes of one language at a time; `.` ends each text."""
+    waiting: dict[str, list[bytes]] = {}
+    sizes: Counter[str] = Counter()
     for batch in batches:
         first = 0
-        for some in slices_of(batch.column(1), BYTES_PER_PASS):
+        for some in slices_of(batch.column(1), RUN):
             languages = batch.column(0).slice(first, len(some)).to_pylist()
-            yield from zip(languages, some.cast(pa.binary()).to_pylist(), strict=True)
             first += len(some)
-
-
-def word_code(word: bytes, lang: str) -> int:
-    return xxhash.xxh64_intdigest(word, zlib.crc32(lang.encode())) or 1
+            for lang, text in zip(languages, some.cast(pa.binary()).to_pylist(), strict=True):
+                text, start = text.lower().translate(ENDS), 0
+                while start < len(text):
+                    gap = GAP.search(text, start + RUN)
+                    end = gap.start() if gap else len(text)
+                    waiting.setdefault(lang, []).append(text[start:end])
+                    sizes[lang] += end - start
+                    start = end
+                    if sizes[lang] > RUN:
+                        yield lang, split_words(b"".join(waiting.pop(lang)))
+                        del sizes[lang]
+                waiting.setdefault(lang, []).append(b".")
+            while len(waiting) > 1 and sizes.total() > 4 * RUN or len(waiting) > 1000:
+                lang = next(iter(waiting))
+                yield lang, split_words(b"".join(waiting.pop(lang)))
+                del sizes[lang]
+    for lang, texts in waiting.items():
+        yield lang, split_words(b"".join(texts))
+
+
+def word_codes(words: list[bytes], lang: str) -> np.ndarray:
+    """A code for each word, other ones in each language; never zero."""
+    digest, seed = xxhash.xxh64_intdigest, zlib.crc32(lang.encode())
+    return np.maximum(np.fromiter((digest(word, seed) for word in words), np.uint64, len(words)), np.uint64(1))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +106,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in counts.items():
             words.pop(b".", None)
             names = list(words)
-            codes = np.fromiter((word_code(word, lang) for word in names), np.uint64, len(names)).view(np.int64)
+            codes = word_codes(names, lang).view(np.int64)
             total = sum(words.values())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -91,10 +119,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
         counts.clear()
 
-    for lang, text in _texts_by_language(batches):
+    for lang, run in runs_by_language(batches):
         words = counts.setdefault(lang, Counter())
-        for run in word_runs(text):
-            words.update(run)
+        times = np.bincount(run.indices, minlength=len(run.dictionary))
+        words.update(dict(zip(run.dictionary.to_pylist(), times.tolist(), strict=True)))
         if len(words) > HELD or len(counts) > 1000:
             yield from rows()
     yield from rows()
@@ -183,84 +211,58 @@ class Frequent:
         return self.rankings.get(lang, self.none)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        """False only for keys that aren't frequent."""
+        """False for most keys that aren't frequent, and for no others."""
         bit = (keys & np.uint64(BITS - 1)).astype(np.int64)
         return self.bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
 
 
-class _Codes(dict[bytes, int]):
-    """Codes of one language's words; zero for rare words and ends of pieces."""
-
-    def __init__(self, lang: str, frequent: Frequent) -> None:
-        self.lang, self.frequent = lang, frequent
-        self[b"."] = 0
-
-    def __missing__(self, word: bytes) -> int:
-        code = word_code(word, self.lang)
-        bit = code & (BITS - 1)
-        self[word] = code = code if self.frequent.bits[bit >> 3] >> (bit & 7) & 1 else 0
-        return code
-
-
-def pairs_in(codes: np.ndarray, words: Ranking) -> list[Table]:
-    """Counts of all pairs of neighbouring words."""
+def pairs_in(codes: np.ndarray, ranks: np.ndarray, words: Ranking) -> list[Table]:
+    """Counts of all pairs of neighbouring words, given their codes and ranks."""
     at = np.flatnonzero((codes[:-1] != 0) & (codes[1:] != 0))
-    ranks = words.ranks(codes)
     return count_tiles(words, words, ranks[at], ranks[at + 1], [codes[at], codes[at + 1]])
 
 
-def triples_in(codes: np.ndarray, words: Ranking, pairs: Frequent, lang: str) -> list[Table]:
+def triples_in(codes: np.ndarray, ranks: np.ndarray, words: Ranking, pairs: Frequent, lang: str) -> list[Table]:
     """Counts of all triples whose two pairs may be frequent."""
     keys = mixed([codes[:-1], codes[1:]])
     good = (codes[:-1] != 0) & (codes[1:] != 0) & pairs.may_hold(keys)
     at = np.flatnonzero(good[:-1] & good[1:])
     ranking = pairs.ranking(lang)
-    return count_tiles(ranking, words, ranking.ranks(keys[at]), words.ranks(codes[at + 2]), [codes[at + i] for i in range(3)])
+    return count_tiles(ranking, words, ranking.ranks(keys[at]), ranks[at + 2], [codes[at + i] for i in range(3)])
 
 
-def _phrase_counter(words: Frequent, count: Callable[[np.ndarray, str], list[Table]], width: int) -> Callable:
-    """A function for `mapInArrow` that counts phrases of so many words by language."""
-    names = ["lang", *(f"c{i + 1}" for i in range(width)), "n"]
+def _phrase_counter(words: Frequent, pairs: Frequent | None = None) -> Callable:
+    """A function for `mapInArrow` that counts pairs by language, or triples of frequent pairs."""
+    width = 3 if pairs else 2
+    columns = ["lang", *(f"c{i + 1}" for i in range(width)), "n"]
 
     def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicons: dict[str, _Codes] = {}
-        waiting: dict[str, list[np.ndarray]] = {}
-        tables: dict[str, list[Table]] = {}
-        words_waiting = held = 0
-
-        def take_stock() -> None:
-            nonlocal words_waiting, held
-            for lang, runs in waiting.items():
-                kept = tables.setdefault(lang, [])
-                kept += count(np.concatenate(runs), lang)
-                columns = [np.concatenate([t.columns[i] for t in kept]) for i in range(width)]
-                tables[lang] = [summed(columns, np.concatenate([t.counts for t in kept]))]
-            waiting.clear()
-            words_waiting = 0
-            held = sum(len(kept[0].counts) for kept in tables.values())
+        before: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        tables: dict[str, Table] = {}
 
         def rows() -> Iterator[pa.RecordBatch]:
-            for lang, (table,) in tables.items():
-                columns = [pa.array(column.view(np.int64)) for column in table.columns]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(table.counts), pa.string()), *columns, pa.array(table.counts, pa.int64())], names)
+            for lang, table in tables.items():
+                codes = [pa.array(column.view(np.int64)) for column in table.columns]
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(table.counts), pa.string()), *codes, pa.array(table.counts, pa.int64())], columns)
             tables.clear()
 
-        for lang, text in _texts_by_language(batches):
-            lexicon = lexicons.get(lang)
-            if lexicon is None or len(lexicon) > HELD // 2:
-                if len(lexicons) > 16:
-                    lexicons.clear()
-                lexicon = lexicons[lang] = _Codes(lang, words)
-            runs = waiting.setdefault(lang, [])
-            for run in word_runs(text):
-                runs.append(np.fromiter(map(lexicon.__getitem__, run), np.uint64, len(run)))
-                words_waiting += len(run)
-            runs.append(np.zeros(1, np.uint64))
-            if words_waiting > RUN:
-                take_stock()
-                if held > HELD:
-                    yield from rows()
-        take_stock()
+        for lang, run in runs_by_language(batches):
+            ranking = words.ranking(lang)
+            names = run.dictionary.to_pylist()
+            known = word_codes(names, lang)
+            known[~words.may_hold(known) | np.array([name == b"." for name in names], bool)] = 0
+            at = run.indices.to_numpy()
+            # The last words before a run may belong to phrases that reach into it.
+            codes, ranks = known[at], ranking.ranks(known)[at]
+            if lang in before:
+                codes, ranks = (np.concatenate(both) for both in zip(before[lang], (codes, ranks), strict=True))
+            before[lang] = codes[1 - width :], ranks[1 - width :]
+            found = triples_in(codes, ranks, ranking, pairs, lang) if pairs else pairs_in(codes, ranks, ranking)
+            if lang in tables:
+                found.append(tables[lang])
+            tables[lang] = summed([np.concatenate([t.columns[i] for t in found]) for i in range(width)], np.concatenate([t.counts for t in found]))
+            if sum(len(table.counts) for table in tables.values()) > HELD or len(tables) > 1000:
+                yield from rows()
         yield from rows()
 
     return count_phrases
@@ -297,15 +299,14 @@ def collocations(documents: DataFrame, least: int = 10, most: int = 2000, text:
     words = counted.where("word is not null").select("lang", "code", "word", "n")
     known = Frequent(words, ["code"], "code")
 
-    def frequent(count: Callable[[np.ndarray, str], list[Table]], width: int) -> DataFrame:
-        codes = [f"c{i + 1}" for i in range(width)]
+    def frequent(codes: list[str], pairs: Frequent | None = None) -> DataFrame:
         schema = f"lang string, {', '.join(f'{code} long' for code in codes)}, n long"
-        found = rows.mapInArrow(_phrase_counter(known, count, width), schema).groupBy("lang", *codes).agg(F.sum("n").alias("n"))
+        found = rows.mapInArrow(_phrase_counter(known, pairs), schema).groupBy("lang", *codes).agg(F.sum("n").alias("n"))
         return found.where(F.col("n") >= least)
 
-    pairs = stored(frequent(lambda codes, lang: pairs_in(codes, known.ranking(lang)), 2).withColumn("key", _pair_key("c1", "c2")))
+    pairs = stored(frequent(["c1", "c2"]).withColumn("key", _pair_key("c1", "c2")))
     known_pairs = Frequent(pairs, ["c1", "c2"], "key")
-    triples = stored(frequent(lambda codes, lang: triples_in(codes, known.ranking(lang), known_pairs, lang), 3))
+    triples = stored(frequent(["c1", "c2", "c3"], known_pairs))
 
     def with_count(frame: DataFrame, name: str, *codes: str) -> DataFrame:
         """Add how often the word or pair with these codes occurs."""

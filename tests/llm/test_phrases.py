@@ -37,8 +37,8 @@ def test_phrases_against_plain_counting(spark, monkeypatch):
     rows = odd + [(("en", "de")[i % 2], "".join(choose.choices(words, range(10, 0, -1))[0] + choose.choice("    \t.\n") for _ in range(60))) for i in range(60)]
     rows += rows[-3:]
     documents = spark.createDataFrame([(*row, "web", 1) for row in rows], "lang string, text string, word string, n int").repartition(3)
-    for dense, most in ((phrases.DENSE, 2000), (1, 25)):
-        monkeypatch.setattr(phrases, "DENSE", dense)
+    for run, most in ((phrases.RUN, 2000), (40, 25)):
+        monkeypatch.setattr(phrases, "RUN", run)
         assert sorted(map(tuple, collocations(documents, most=most).collect())) == counted(rows, 10, most)
 
 
@@ -49,7 +49,7 @@ def test_tiles_count_like_sorting(monkeypatch):
     codes = np.minimum(choose.geometric(0.2, 5000), 30).astype(np.uint64)
     frequent = phrases.Ranking([np.arange(1, 14, dtype=np.uint64)])
     found = Counter()
-    for table in phrases.pairs_in(codes, frequent):
+    for table in phrases.pairs_in(codes, frequent.ranks(codes), frequent):
         for first, second, n in zip(*table.columns, table.counts, strict=True):
             found[int(first), int(second)] += int(n)
     assert found == Counter(zip(codes[:-1].tolist(), codes[1:].tolist(), strict=True))
