@@ -5,7 +5,8 @@ pairs of ranks is cut into tiles. A tile that many of a run's pairs fall into is
 direct address, with one `bincount` over its cells; pairs in thin tiles, or with words
 outside the ranking, are sorted and counted as (first, second, count). Pairs that turn out
 frequent are ranked in turn and take the place of the first word, which counts triples in
-the same way. Spark sums the counts of the tasks and scores the phrases.
+the same way. The phrases go on in blocks by hash, whose counts are summed by sorting; Spark
+joins and scores the frequent ones.
 
 What every task receives has a fixed size: the ranking of the most frequent words or pairs,
 and one bit per hash value of those that are frequent enough to be in a phrase at all. Both
@@ -15,13 +16,14 @@ only save work; counts don't depend on them. Words are told apart by 64-bit hash
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +41,8 @@ EDGE = 1 << 10
 DENSE = EDGE * EDGE // 16
 #: Distinct phrases or words that a task holds.
 HELD = 1 << 20
+#: Phrases in one list on their way to their block, and words of the corpus for each block.
+LISTED, WORDS_PER_BLOCK = 1 << 10, 1 << 22
 #: Bits that tell frequent from rare, and bits in one row while they are collected.
 BITS, ROW_BITS = 1 << 24, 1 << 15
 #: Bytes of text split into words in one go.
@@ -94,36 +98,35 @@ def runs_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, p
 
 def word_codes(words: list[bytes], lang: str) -> np.ndarray:
     """A code for each word, other ones in each language; never zero."""
-    digest, seed = xxhash.xxh64_intdigest, zlib.crc32(lang.encode())
+    digest, seed = xxhash.xxh64_intdigest, xxhash.xxh64_intdigest(lang.encode())
     return np.maximum(np.fromiter((digest(word, seed) for word in words), np.uint64, len(words)), np.uint64(1))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word counts by language; the row without a word counts all words."""
-    counts: dict[str, Counter[bytes]] = {}
+    counts: dict[str, pa.Table] = {}
 
     def rows() -> Iterator[pa.RecordBatch]:
-        for lang, words in counts.items():
-            words.pop(b".", None)
-            names = list(words)
-            codes = word_codes(names, lang).view(np.int64)
-            total = sum(words.values())
+        for lang, table in counts.items():
+            words, times = table["word"].to_pylist(), table["n"].to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([lang] * (len(names) + 1), pa.string()),
-                    pa.array([*names, None], pa.binary()).cast(pa.string()),
-                    pa.array([*codes.tolist(), 0], pa.int64()),
-                    pa.array([*words.values(), total], pa.int64()),
+                    pa.array([lang] * (len(words) + 1), pa.string()),
+                    pa.array([*words, None], pa.binary()).cast(pa.string()),
+                    pa.array([*word_codes(words, lang).view(np.int64).tolist(), 0], pa.int64()),
+                    pa.array([*times, sum(times)], pa.int64()),
                 ],
                 ["lang", "word", "code", "n"],
             )
         counts.clear()
 
     for lang, run in runs_by_language(batches):
-        words = counts.setdefault(lang, Counter())
         times = np.bincount(run.indices, minlength=len(run.dictionary))
-        words.update(dict(zip(run.dictionary.to_pylist(), times.tolist(), strict=True)))
-        if len(words) > HELD or len(counts) > 1000:
+        table = pa.table({"word": run.dictionary, "n": times}).filter(pc.field("word") != b".")
+        if lang in counts:
+            table = pa.concat_tables([counts[lang], table]).group_by("word").aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+        counts[lang] = table
+        if sum(map(len, counts.values())) > HELD or len(counts) > 1000:
             yield from rows()
     yield from rows()
 
@@ -231,21 +234,33 @@ def triples_in(codes: np.ndarray, ranks: np.ndarray, words: Ranking, pairs: Freq
     return count_tiles(ranking, words, ranking.ranks(keys[at]), ranks[at + 2], [codes[at + i] for i in range(3)])
 
 
-def _phrase_counter(words: Frequent, pairs: Frequent | None = None) -> Callable:
-    """A function for `mapInArrow` that counts pairs by language, or triples of frequent pairs."""
-    width = 3 if pairs else 2
-    columns = ["lang", *(f"c{i + 1}" for i in range(width)), "n"]
+def in_blocks(table: Table, blocks: int) -> pa.RecordBatch:
+    """Phrases packed into lists, each with the number of the block that their hash puts them in."""
+    block = (mixed(table.columns) >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
+    order = np.argsort(block, kind="stable")
+    block = block[order]
+    starts = np.union1d(np.flatnonzero(np.diff(block)) + 1, np.arange(0, len(block), LISTED))
+    offsets = pa.array(np.append(starts, len(block)), pa.int32())
+    columns = [*(column.view(np.int64) for column in table.columns), table.counts]
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(column[order], pa.int64())) for column in columns]
+    return pa.RecordBatch.from_arrays([pa.array(block[starts].astype(np.int64)), *lists], ["block", *_columns(len(table.columns))])
+
+
+def _columns(width: int) -> list[str]:
+    return [*(f"c{i + 1}" for i in range(width)), "n"]
 
-    def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        tables: dict[str, Table] = {}
 
-        def rows() -> Iterator[pa.RecordBatch]:
-            for lang, table in tables.items():
-                codes = [pa.array(column.view(np.int64)) for column in table.columns]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(table.counts), pa.string()), *codes, pa.array(table.counts, pa.int64())], columns)
-            tables.clear()
+def _merged(tables: list[Table]) -> Table:
+    return summed([np.concatenate(columns) for columns in zip(*(t.columns for t in tables), strict=True)], np.concatenate([t.counts for t in tables]))
 
+
+def _phrase_counter(words: Frequent, blocks: int, pairs: Frequent | None = None) -> Callable:
+    """A function for `mapInArrow` that counts all pairs, or triples of frequent pairs."""
+    reach = 2 if pairs else 1
+
+    def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        found: list[Table] = []
         for lang, run in runs_by_language(batches):
             ranking = words.ranking(lang)
             names = run.dictionary.to_pylist()
@@ -256,18 +271,47 @@ def _phrase_counter(words: Frequent, pairs: Frequent | None = None) -> Callable:
             codes, ranks = known[at], ranking.ranks(known)[at]
             if lang in before:
                 codes, ranks = (np.concatenate(both) for both in zip(before[lang], (codes, ranks), strict=True))
-            before[lang] = codes[1 - width :], ranks[1 - width :]
-            found = triples_in(codes, ranks, ranking, pairs, lang) if pairs else pairs_in(codes, ranks, ranking)
-            if lang in tables:
-                found.append(tables[lang])
-            tables[lang] = summed([np.concatenate([t.columns[i] for t in found]) for i in range(width)], np.concatenate([t.counts for t in found]))
-            if sum(len(table.counts) for table in tables.values()) > HELD or len(tables) > 1000:
-                yield from rows()
-        yield from rows()
+            before[lang] = codes[-reach:], ranks[-reach:]
+            found += triples_in(codes, ranks, ranking, pairs, lang) if pairs else pairs_in(codes, ranks, ranking)
+            if sum(len(table.counts) for table in found) > HELD:
+                found = [_merged(found)]
+                if len(found[0].counts) > HELD // 2:
+                    yield in_blocks(found.pop(), blocks)
+        if found:
+            yield in_blocks(_merged(found), blocks)
 
     return count_phrases
 
 
+def _block_counter(width: int, least: int) -> Callable:
+    """A function for `mapInArrow` that sums the counts of each block and leaves out rare phrases."""
+
+    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[Table] = []
+        last = None
+
+        def result() -> pa.RecordBatch:
+            table = _merged(parts)
+            often = table.counts >= least
+            columns = [*(column[often].view(np.int64) for column in table.columns), table.counts[often]]
+            return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], _columns(width))
+
+        for batch in batches:
+            blocks = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+            for start, end in pairwise(edges if len(blocks) else []):
+                if last is not None and blocks[start] != last:
+                    yield result()
+                    parts = []
+                last = blocks[start]
+                *columns, counts = (c.slice(start, end - start).flatten().to_numpy() for c in batch.columns[1:])
+                parts.append(Table([column.view(np.uint64) for column in columns], counts))
+        if parts:
+            yield result()
+
+    return count_blocks
+
+
 @arrow_udf(LongType())
 def _pair_key(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array(mixed([c.to_numpy(zero_copy_only=False).view(np.uint64) for c in (first, second)]).view(np.int64))
@@ -299,14 +343,16 @@ def collocations(documents: DataFrame, least: int = 10, most: int = 2000, text:
     words = counted.where("word is not null").select("lang", "code", "word", "n")
     known = Frequent(words, ["code"], "code")
 
-    def frequent(codes: list[str], pairs: Frequent | None = None) -> DataFrame:
-        schema = f"lang string, {', '.join(f'{code} long' for code in codes)}, n long"
-        found = rows.mapInArrow(_phrase_counter(known, pairs), schema).groupBy("lang", *codes).agg(F.sum("n").alias("n"))
-        return found.where(F.col("n") >= least)
+    blocks = 64 + totals.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0] // WORDS_PER_BLOCK
+
+    def frequent(width: int, pairs: Frequent | None = None) -> DataFrame:
+        lists, numbers = (", ".join(f"{name} {kind}" for name in _columns(width)) for kind in ("array<long>", "long"))
+        found = rows.mapInArrow(_phrase_counter(known, blocks, pairs), f"block long, {lists}")
+        summed_up = found.repartition("block").sortWithinPartitions("block").mapInArrow(_block_counter(width, least), numbers)
+        return summed_up.join(words.select("lang", F.col("code").alias("c1")), "c1")
 
-    pairs = stored(frequent(["c1", "c2"]).withColumn("key", _pair_key("c1", "c2")))
-    known_pairs = Frequent(pairs, ["c1", "c2"], "key")
-    triples = stored(frequent(["c1", "c2", "c3"], known_pairs))
+    pairs = stored(frequent(2).withColumn("key", _pair_key("c1", "c2")))
+    triples = stored(frequent(3, Frequent(pairs, ["c1", "c2"], "key")))
 
     def with_count(frame: DataFrame, name: str, *codes: str) -> DataFrame:
         """Add how often the word or pair with these codes occurs."""
