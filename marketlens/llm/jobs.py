@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
-from marketlens.llm import decontamination, language, mixing, neighbours, phrases, quality, secrets, shards, simhash, token_counts, token_store
+from marketlens.llm import decontamination, language, mixing, neighbours, phrases, quality, secrets, shards, similarity, simhash, token_counts, token_store
 from marketlens.llm.common import new_folder
 
 TOKEN_LIMIT = 1024
@@ -128,3 +128,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest phrases of every language in the documents."""
     return phrases.collocations(_table(spark, folder, "documents"), least=10, most=2000)
+
+
+def near_copy_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of five-word shingles, and group of near copies, of every document."""
+    return similarity.near_copies(_table(spark, folder, "documents"), shingle_words=5)

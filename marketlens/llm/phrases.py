@@ -18,7 +18,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
+from marketlens.llm.blocks import by_block, packed
 from marketlens.llm.common import stored
 from marketlens.llm.words import slices_of
 
@@ -41,8 +41,8 @@ EDGE = 1 << 10
 DENSE = EDGE * EDGE // 16
 #: Distinct phrases or words that a task holds.
 HELD = 1 << 20
-#: Phrases in one list on their way to their block, and words of the corpus for each block.
-LISTED, WORDS_PER_BLOCK = 1 << 10, 1 << 22
+#: Words of the corpus for each block in which phrases are counted.
+WORDS_PER_BLOCK = 1 << 22
 #: Bits that tell frequent from rare, and bits in one row while they are collected.
 BITS, ROW_BITS = 1 << 24, 1 << 15
 #: Bytes of text split into words in one go.
@@ -53,11 +53,11 @@ BLANK, END = b" ."
 GAP = re.compile(rb"[ .]")
 
 
-def split_words(text: bytes) -> pa.DictionaryArray:
-    """The words of a text, with `.` between its pieces."""
+def split_words(text: bytes, end: int = END) -> pa.DictionaryArray:
+    """The words between blanks; each `end` is a word of its own."""
     letters = np.frombuffer(text, np.uint8)
     inside = letters != BLANK
-    ends = letters == END
+    ends = letters == end
     starts = ends.copy()
     starts[:1] = True
     starts[1:] |= ends[:-1] | ~inside[:-1]
@@ -234,18 +234,6 @@ def triples_in(codes: np.ndarray, ranks: np.ndarray, words: Ranking, pairs: Freq
     return count_tiles(ranking, words, ranking.ranks(keys[at]), ranks[at + 2], [codes[at + i] for i in range(3)])
 
 
-def in_blocks(table: Table, blocks: int) -> pa.RecordBatch:
-    """Phrases packed into lists, each with the number of the block that their hash puts them in."""
-    block = (mixed(table.columns) >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
-    order = np.argsort(block, kind="stable")
-    block = block[order]
-    starts = np.union1d(np.flatnonzero(np.diff(block)) + 1, np.arange(0, len(block), LISTED))
-    offsets = pa.array(np.append(starts, len(block)), pa.int32())
-    columns = [*(column.view(np.int64) for column in table.columns), table.counts]
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(column[order], pa.int64())) for column in columns]
-    return pa.RecordBatch.from_arrays([pa.array(block[starts].astype(np.int64)), *lists], ["block", *_columns(len(table.columns))])
-
-
 def _columns(width: int) -> list[str]:
     return [*(f"c{i + 1}" for i in range(width)), "n"]
 
@@ -258,6 +246,9 @@ def _phrase_counter(words: Frequent, blocks: int, pairs: Frequent | None = None)
     """A function for `mapInArrow` that counts all pairs, or triples of frequent pairs."""
     reach = 2 if pairs else 1
 
+    def sent(table: Table) -> pa.RecordBatch:
+        return packed(mixed(table.columns), [*table.columns, table.counts], blocks)
+
     def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         found: list[Table] = []
@@ -276,42 +267,13 @@ def _phrase_counter(words: Frequent, blocks: int, pairs: Frequent | None = None)
             if sum(len(table.counts) for table in found) > HELD:
                 found = [_merged(found)]
                 if len(found[0].counts) > HELD // 2:
-                    yield in_blocks(found.pop(), blocks)
+                    yield sent(found.pop())
         if found:
-            yield in_blocks(_merged(found), blocks)
+            yield sent(_merged(found))
 
     return count_phrases
 
 
-def _block_counter(width: int, least: int) -> Callable:
-    """A function for `mapInArrow` that sums the counts of each block and leaves out rare phrases."""
-
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[Table] = []
-        last = None
-
-        def result() -> pa.RecordBatch:
-            table = _merged(parts)
-            often = table.counts >= least
-            columns = [*(column[often].view(np.int64) for column in table.columns), table.counts[often]]
-            return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], _columns(width))
-
-        for batch in batches:
-            blocks = batch.column(0).to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
-            for start, end in pairwise(edges if len(blocks) else []):
-                if last is not None and blocks[start] != last:
-                    yield result()
-                    parts = []
-                last = blocks[start]
-                *columns, counts = (c.slice(start, end - start).flatten().to_numpy() for c in batch.columns[1:])
-                parts.append(Table([column.view(np.uint64) for column in columns], counts))
-        if parts:
-            yield result()
-
-    return count_blocks
-
-
 @arrow_udf(LongType())
 def _pair_key(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array(mixed([c.to_numpy(zero_copy_only=False).view(np.uint64) for c in (first, second)]).view(np.int64))
@@ -345,11 +307,13 @@ def collocations(documents: DataFrame, least: int = 10, most: int = 2000, text:
 
     blocks = 64 + totals.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0] // WORDS_PER_BLOCK
 
+    def often(columns: list[np.ndarray]) -> list[np.ndarray]:
+        table = summed([column.view(np.uint64) for column in columns[:-1]], columns[-1])
+        return [column[table.counts >= least] for column in (*table.columns, table.counts)]
+
     def frequent(width: int, pairs: Frequent | None = None) -> DataFrame:
-        lists, numbers = (", ".join(f"{name} {kind}" for name in _columns(width)) for kind in ("array<long>", "long"))
-        found = rows.mapInArrow(_phrase_counter(known, blocks, pairs), f"block long, {lists}")
-        summed_up = found.repartition("block").sortWithinPartitions("block").mapInArrow(_block_counter(width, least), numbers)
-        return summed_up.join(words.select("lang", F.col("code").alias("c1")), "c1")
+        found = by_block(rows, _phrase_counter(known, blocks, pairs), often, _columns(width), width + 1)
+        return found.join(words.select("lang", F.col("code").alias("c1")), "c1")
 
     pairs = stored(frequent(2).withColumn("key", _pair_key("c1", "c2")))
     triples = stored(frequent(3, Frequent(pairs, ["c1", "c2"], "key")))
