@@ -41,6 +41,8 @@ COUNTERS, COMMON = 1 << 22, 8
 PARTITIONED, PAIRED = 64, 16
 #: Signatures that a task sends at once, and words of the corpus for each block of signatures.
 SENT, WORDS_PER_BLOCK = 1 << 20, 1 << 23
+#: Groups of so many sets are small enough to compare all that are apart at once.
+FEW = 8
 
 BLANKS = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 
@@ -180,9 +182,8 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, text: str = "text"
 def _verified_links(rows: DataFrame, nodes: DataFrame, groups: DataFrame, shingle_words: int) -> DataFrame:
     """Links between similar sets, enough to join all that are linked.
 
-    A group of near copies is joined by comparing each set with one other of its group, again
-    and again while that goes on to find many links. The sets of a group that are still apart
-    then are compared with one another.
+    Large groups mostly hold near copies, so each of their sets is first compared with the one
+    in their middle. Sets of a group that are still apart then are compared with one another.
     """
     candidates = groups.select("node").distinct().join(nodes, "node")
     texts = written(rows.join(candidates, F.col("key") == F.col("first_key")).select("node", "size", "text"), "similar-texts")
@@ -197,23 +198,20 @@ def _verified_links(rows: DataFrame, nodes: DataFrame, groups: DataFrame, shingl
         near = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * SIMILAR
         return stored(both.where(near).where(alike("text_a", "text_b")).select("a", "b"))
 
-    links = groups.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    turn = 0
-    while True:
-        components = connected_components(links)
-        labelled = groups.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        several = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("leader"))
-        apart = stored(labelled.join(several.where("low < high").select("signature", "leader"), "signature"))
-        leaders = apart.where("component != leader.component").groupBy("node").agg(F.min("leader.node").alias("b")).select(F.col("node").alias("a"), "b")
-        compared = leaders.count()
-        if not compared:
-            return links
-        new = similar_pairs(leaders)
-        links = stored(links.unionByName(new))
-        turn += 1
-        if new.count() * 10 < compared:
-            break
-    components = connected_components(links)
-    left = apart.select("signature", "node").join(components, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
+    # A set's signatures are common if it is close to the middle of its near copies.
+    sizes = groups.groupBy("signature").agg(F.count("*").alias("sets"))
+    central = groups.join(sizes, "signature").groupBy("node").agg(F.sum("sets").alias("central"))
+    placed = groups.join(central, "node")
+    middle = placed.groupBy("signature").agg(F.count("*").alias("sets"), F.max(F.struct("central", "node")).alias("middle"))
+    near = placed.join(middle.where(F.col("sets") > FEW), "signature").groupBy("node").agg(F.max("middle")["node"].alias("b"))
+    links = similar_pairs(near.where("node != b").select(F.col("node").alias("a"), "b"))
+    left = _labelled(groups, links)
     one, other = left.toDF("signature", "a", "of_a"), left.toDF("signature", "b", "of_b")
     return links.unionByName(similar_pairs(one.join(other, "signature").where("of_a < of_b").select("a", "b")))
+
+
+def _labelled(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The component of each set in each group that still holds several components."""
+    labelled = groups.join(connected_components(links), "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
+    several = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return labelled.join(several.select("signature"), "signature")
