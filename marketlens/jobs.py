@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -535,3 +536,10 @@ def run_comparison(spark: SparkSession, exports: str) -> DataFrame:
     """Refresh, then compare the control figures with those kept from the load before."""
     kept = spark.read.parquet(f"{exports.rstrip('/')}/control_figures.parquet")
     return quality.run_comparison(quality.latest_control_figures(kept), warehouse_refresh(spark, exports))
+
+
+def monthly_reporting_run(spark: SparkSession, exports: str) -> DataFrame:
+    """The whole monthly run in a folder of its own; returns every stored table with its rows and copies."""
+    kept = spark.read.parquet(f"{exports.rstrip('/')}/control_figures.parquet")
+    root = f"{output_root(spark, exports)}/monthly-{uuid.uuid4().hex}"
+    return pipeline.monthly_run(spark, exports, root, quality.latest_control_figures(kept))

@@ -12,7 +12,11 @@ warehouse.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +34,12 @@ from marketlens.operators.warehouse import (
 from marketlens.params import DEFAULT_CALENDAR, DEFAULT_PERIOD, Filters, Period
 from marketlens.plans.measures import Settings
 from marketlens.plans.reports import MONTHLY_DATASETS, REPORT_DATASETS
-from marketlens.sources.layers import LayerStore
+from marketlens.sources.layers import UNDER_WAY, LayerStore
 from marketlens.sources.raw import RawTables, load_raw_exports
 
 STAGING_TABLES = tuple(StagedTables.__dataclass_fields__)
 CONTROL_FIGURES = "control_figures"
+RUN_COMPARISON = "run_comparison"
 REPORT_VIEWS = ("report_orders", "report_lines")
 
 
@@ -132,13 +137,33 @@ def refresh(
     same input produces the same tables under the same run id; the tables become
     visible together when the commit record is written at the end.
     """
-    run_id = _listing_fingerprint(spark, exports, f"{calendar}|{fmt}|{normalise_status}")
-    store = LayerStore(spark, root, run_id=run_id)
+    store = _new_run(spark, exports, root, calendar, fmt, normalise_status)
+    with _discarded_on_failure(store):
+        result = _rebuild(store, exports, calendar, fmt, normalise_status)
+        store.commit()
+    return result
+
+
+def _new_run(spark: SparkSession, exports: str, root: str, calendar: Period, fmt: str, normalise_status: bool) -> LayerStore:
+    return LayerStore(spark, root, run_id=_listing_fingerprint(spark, exports, f"{calendar}|{fmt}|{normalise_status}"))
+
+
+@contextmanager
+def _discarded_on_failure(store: LayerStore) -> Iterator[None]:
+    """Leave nothing behind when the run fails."""
+    try:
+        yield
+    except BaseException:
+        store.discard()
+        raise
+
+
+def _rebuild(store: LayerStore, exports: str, calendar: Period, fmt: str, normalise_status: bool) -> RefreshResult:
+    """Write all layers and their control figures; nothing is visible before the commit."""
     raw, _ = load_raw(store, exports, fmt)
     staged, _ = build_staging(store, raw, normalise_status)
     wh, _ = build_warehouse_layer(store, staged, calendar)
     figures = store.write("warehouse", CONTROL_FIGURES, control_figures(staged, wh))
-    store.commit()
     return RefreshResult(store, raw, staged, wh, figures)
 
 
@@ -172,8 +197,57 @@ def publish_report(
     wh = stored_warehouse(spark, root, calendar)
     run_id = "report-" + hashlib.sha1(repr((filters, settings, calendar)).encode()).hexdigest()[:16]
     store = LayerStore(spark, root, run_id=run_id)
+    with _discarded_on_failure(store):
+        written = _write_datasets(store, wh, filters, settings, fmt)
+        store.commit()
+    return _count_rows(written, "dataset")
+
+
+def _write_datasets(store: LayerStore, wh: Warehouse, filters: Filters, settings: Settings, fmt: str) -> dict[str, DataFrame]:
     datasets = {name: build(wh, filters, settings) for name, build in REPORT_DATASETS.items()}
     sorts = {name: {"sort_by": columns} for name, columns in MONTHLY_DATASETS.items()}
-    written = store.write_all("reports", datasets, per_table=sorts, fmt=fmt)
-    store.commit()
-    return _count_rows(written, "dataset")
+    return store.write_all("reports", datasets, per_table=sorts, fmt=fmt)
+
+
+def monthly_run(
+    spark: SparkSession,
+    exports: str,
+    root: str,
+    previous: DataFrame | None = None,
+    filters: Filters = Filters(period=DEFAULT_PERIOD),
+    settings: Settings = Settings(),
+    calendar: Period = DEFAULT_CALENDAR,
+    fmt: str = "auto",
+) -> DataFrame:
+    """The whole monthly run: refresh, comparison with the load before, report, and an audit.
+
+    ``previous`` has the control figures of the load before (``check_name``, ``value``); by
+    default they are those of the last run under ``root``, if any. The report is built only
+    once the refresh and its checks have succeeded, and one commit makes the new tables, the
+    comparison and the report visible together. A run that fails removes what it has written,
+    and everything of the last completed run stays readable.
+
+    Returns one row per stored table: ``layer``, ``table_name``, ``row_count`` as read back, and
+    ``copies``, the whole or partial copies found on storage apart from those that other runs
+    are still writing. More than one copy means output of earlier or killed runs under the
+    same root, which ``LayerStore.stored_copies`` lists.
+    """
+    store = _new_run(spark, exports, root, calendar, fmt, False)
+    with _discarded_on_failure(store):
+        if previous is None and store.holds("warehouse", CONTROL_FIGURES):
+            previous = previous_control_figures(spark, root)
+        result = _rebuild(store, exports, calendar, fmt, False)
+        figures = result.control_figures
+        store.write("warehouse", RUN_COMPARISON, quality.run_comparison(figures.limit(0) if previous is None else previous, figures))
+        reports = _write_datasets(store, result.warehouse, filters, settings, "parquet")
+        store.commit()
+    layers = {"raw": result.raw.as_dict(), "staging": result.staged.as_dict(), "warehouse": result.warehouse.tables(), "reports": reports}
+    found = Counter((layer, table) for layer, table, _, state in store.stored_copies() if state != UNDER_WAY)
+    audits = [
+        _count_rows({f"{layer}/{table}": store.read(layer, table) for table in tables}, "stored") for layer, tables in layers.items()
+    ]
+    copies = F.create_map(*(F.lit(value) for (layer, table), n in found.items() for value in (f"{layer}/{table}", n)))
+    return reduce(DataFrame.unionByName, audits).select(
+        F.regexp_replace(F.substring_index("stored", "/", 1), "reports", "report").alias("layer"),
+        F.substring_index("stored", "/", -1).alias("table_name"), "row_count", F.element_at(copies, F.col("stored")).cast("long").alias("copies"),
+    )

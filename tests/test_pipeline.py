@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import quality
 from marketlens.operators.warehouse import warehouse_from_exports
+from marketlens.params import DEFAULT_PERIOD, Filters
 from marketlens.plans import pipeline, reports
 from marketlens.sources.raw import RawSchemaError, load_raw_exports, raw_from_folder
 from marketlens.sources.schemas import RAW_SCHEMAS
@@ -191,3 +192,49 @@ def test_a_failed_refresh_publishes_nothing(spark, sf001, tmp_path):
     again = pipeline.refresh(spark, sf001, root)
     assert sorted(rows_of(again.control_figures)) == first_figures
     assert sorted(rows_of(pipeline.stored_warehouse(spark, root).report_lines), key=repr) == first_lines
+
+
+def test_monthly_run_publishes_all_or_nothing(spark, sf001, tmp_path, monkeypatch):
+    root = _fresh(tmp_path, "root")
+    rows = {(r.layer, r.table_name): (r.row_count, r.copies) for r in pipeline.monthly_run(spark, sf001, root).collect()}
+    assert len(rows) == 44 and {copies for _, copies in rows.values()} == {1}
+    lazy = warehouse_from_exports(spark, sf001)
+    assert rows["warehouse", "fact_order_items"][0] == lazy.fact_order_items.count()
+    assert rows["report", "delivery_by_state"][0] == reports.delivery_by_state(lazy, Filters(period=DEFAULT_PERIOD)).count()
+    store = pipeline.LayerStore(spark, root)
+    first = store.read("warehouse", "run_comparison").collect()
+    assert all(r.previous is None and r.delta is None for r in first) and len(first) == 11
+
+    # The last dataset of a later run fails: the run leaves nothing, and the first one stays.
+    def fails(*_):
+        raise RuntimeError("no report")
+
+    before = sorted(store.stored_copies())
+    monkeypatch.setitem(reports.REPORT_DATASETS, "delivery_cards", fails)
+    with pytest.raises(RuntimeError, match="no report"):
+        pipeline.monthly_run(spark, sf001, root)
+    monkeypatch.undo()
+    assert sorted(pipeline.LayerStore(spark, root).stored_copies()) == before
+    assert pipeline.LayerStore(spark, root).read("reports", "delivery_cards").count() == 1
+
+
+def test_copies_on_storage_are_told_apart(spark, tmp_path):
+    root = _fresh(tmp_path, "root")
+    rows = spark.range(3)
+
+    def run(**options):
+        store = pipeline.LayerStore(spark, root, **options)
+        store.write("raw", "sellers", rows)
+        return store
+
+    first, second = run(), run()
+    first.commit()
+    second.commit()
+    killed, writing = run(lease_seconds=-1), run()
+    failed = run()
+    failed.discard()
+    states = {attempt: state for _, _, attempt, state in pipeline.LayerStore(spark, root).stored_copies()}
+    assert states == {first.attempt_id: "replaced", second.attempt_id: "current", killed.attempt_id: "abandoned", writing.attempt_id: "under way"}
+    assert pipeline.LayerStore(spark, root).read("raw", "sellers").count() == 3
+    writing.commit()
+    assert pipeline.LayerStore(spark, root).read("raw", "sellers").inputFiles()[0].count(writing.attempt_id) == 1
