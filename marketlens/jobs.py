@@ -20,7 +20,7 @@ from marketlens.operators import quality, staging
 from marketlens.operators import warehouse as model
 from marketlens.operators.warehouse import Warehouse, warehouse_from_exports
 from marketlens.params import Filters
-from marketlens.plans import analyses, business, pipeline, reports
+from marketlens.plans import analyses, business, choices, pipeline, reports
 from marketlens.plans.measures import MEASURE_NAMES, kpi_table as _kpi_table
 from marketlens.sources.layers import checkpoint_root
 from marketlens.sources.raw import raw_from_folder
@@ -494,6 +494,16 @@ def seller_score_drivers(spark: SparkSession, exports: str) -> DataFrame:
     return analyses.seller_score_drivers(_wh(spark, exports))
 
 
+def cards_by_slicer_choice(spark: SparkSession, exports: str) -> DataFrame:
+    """The headline cards as every category, customer state and seller state shows them."""
+    return choices.cards_by_slicer_choice(_wh(spark, exports))
+
+
+def seller_review_words(spark: SparkSession, exports: str) -> DataFrame:
+    """The ten words that mark each seller's review messages."""
+    return choices.seller_review_words(_wh(spark, exports), raw_from_folder(spark, exports).order_reviews)
+
+
 # Layer-writing jobs
 
 

@@ -199,11 +199,18 @@ class _Bases:
                 F.min("first_order_date").alias("first_order_date"),
             )
         )
-        period = self.s.period
         first = F.col("first_order_date")
-        new = first.between(lit_date(period.start), lit_date(period.end))
-        for a in (c for c in self.by if c in DATE_ATTRIBUTES):
-            new = new & (date_attribute(a, first) == F.col(a))
+        dates = [c for c in self.by if c in DATE_ATTRIBUTES]
+        if dates:
+            # A group's dates run from its first to its last selected day, so March of two
+            # years covers what lies between as well.
+            d = F.col("_day")
+            days = self.spark.range(1).select(F.explode(F.sequence(lit_date(self.s.period.start), lit_date(self.s.period.end))).alias("_day"))
+            ranges = days.groupBy(*(date_attribute(a, d).alias(a) for a in dates)).agg(F.min(d).alias("_from"), F.max(d).alias("_to"))
+            per_person = per_person.join(F.broadcast(ranges), dates)
+            new = first.between(F.col("_from"), F.col("_to"))
+        else:
+            new = first.between(lit_date(self.s.period.start), lit_date(self.s.period.end))
         return per_person.groupBy(*self.by).agg(
             F.sum("_p_revenue").alias("_revenue"),
             F.sum("_p_units").alias("_units"),
