@@ -20,7 +20,7 @@ from marketlens.operators import quality, staging
 from marketlens.operators import warehouse as model
 from marketlens.operators.warehouse import Warehouse, warehouse_from_exports
 from marketlens.params import Filters
-from marketlens.plans import analyses, business, choices, pipeline, reports
+from marketlens.plans import analyses, business, choices, diagnostics, pipeline, reports
 from marketlens.plans.measures import MEASURE_NAMES, kpi_table as _kpi_table
 from marketlens.sources.layers import checkpoint_root
 from marketlens.sources.raw import raw_from_folder
@@ -107,6 +107,12 @@ def stg_reviews(spark: SparkSession, exports: str) -> DataFrame:
 # Warehouse
 
 
+def dim_date(spark: SparkSession, exports: str) -> DataFrame:
+    """One row per day of the calendar; purchases outside it are reported in the log."""
+    diagnostics.purchases_outside_calendar(_wh(spark, exports))
+    return _wh(spark, exports).dim_date
+
+
 def dim_customer(spark: SparkSession, exports: str) -> DataFrame:
     """One row per person with a staged order."""
     return _wh(spark, exports).dim_customer
@@ -504,6 +510,26 @@ def seller_review_words(spark: SparkSession, exports: str) -> DataFrame:
     return choices.seller_review_words(_wh(spark, exports), raw_from_folder(spark, exports).order_reviews)
 
 
+def data_quality_log(spark: SparkSession, exports: str) -> DataFrame:
+    """Every known kind of fault in the exports, with the rows it affects."""
+    return diagnostics.data_quality_log(raw_from_folder(spark, exports), _staged(spark, exports), _wh(spark, exports))
+
+
+def revenue_growth_drivers(spark: SparkSession, exports: str) -> DataFrame:
+    """Why each category's monthly revenue differs from the year before."""
+    return diagnostics.revenue_growth_drivers(_wh(spark, exports))
+
+
+def seller_freight_comparison(spark: SparkSession, exports: str) -> DataFrame:
+    """Each seller's freight beside what others charge for the same category and route."""
+    return diagnostics.seller_freight_comparison(_wh(spark, exports))
+
+
+def delivery_stage_breakdown(spark: SparkSession, exports: str) -> DataFrame:
+    """Where late orders lose their time, against punctual ones, by customer state."""
+    return diagnostics.delivery_stage_breakdown(_wh(spark, exports), raw_from_folder(spark, exports))
+
+
 # Layer-writing jobs
 
 
