@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
 
 from marketlens.llm.blocks import by_block, packed
 from marketlens.llm.common import stored, written
@@ -41,8 +41,9 @@ COUNTERS, COMMON = 1 << 22, 8
 PARTITIONED, PAIRED = 64, 16
 #: Signatures that a task sends at once, and words of the corpus for each block of signatures.
 SENT, WORDS_PER_BLOCK = 1 << 20, 1 << 23
-#: Groups of so many sets are small enough to compare all that are apart at once.
-FEW = 8
+#: Larger groups are compared in tiles of at most so many sets by so many.
+FEW, TILE = 8, 1 << 11
+SKETCH_BITS = 1 << 10
 
 BLANKS = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 
@@ -89,6 +90,15 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * shared >= SIMILAR * (len(a) + len(b) - shared)
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """For each of some hash values, whether an odd number of members has it.
+
+    Two sketches differ in no more bits than the sets have different members.
+    """
+    bits = np.bincount((shingles >> np.uint64(20) & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits(bits & 1).tobytes()
+
+
 def near_copies(documents: DataFrame, shingle_words: int = 5, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document: its key, `n_shingles` and `component_id`.
 
@@ -106,27 +116,28 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, text: str = "text"
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document's set as a hash and its size; then how often common shingles occur."""
-        names, counts = ["key", "node", "size", "counter"], np.zeros(COUNTERS, np.int64)
+        names, counts = ["key", "node", "size", "counter", "sketch"], np.zeros(COUNTERS, np.int64)
         kind = None
         for batch in batches:
-            kind, nodes, sizes = batch.schema[0].type, [], []
+            kind, nodes, sizes, sketches = batch.schema[0].type, [], [], []
             for shingles in shingle_sets(batch.column(1), shingle_words):
                 nodes.append(xxhash.xxh64_intdigest(shingles.tobytes()))
                 sizes.append(len(shingles))
+                sketches.append(parity_sketch(shingles))
                 np.add.at(counts, shingles & np.uint64(COUNTERS - 1), 1)
             none = pa.nulls(len(nodes), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), none], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), none, pa.array(sketches, pa.binary())], names)
         common = np.flatnonzero(counts >= COMMON)
         if kind is not None and len(common):
             none = pa.nulls(len(common), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(common), kind), none, pa.array(counts[common]), pa.array(common)], names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(common), kind), none, pa.array(counts[common]), pa.array(common), pa.nulls(len(common), pa.binary())], names)
 
-    schema = StructType([StructField("key", rows.schema["key"].dataType), *(StructField(name, LongType()) for name in ("node", "size", "counter"))])
+    schema = StructType([StructField("key", rows.schema["key"].dataType), *(StructField(name, LongType()) for name in ("node", "size", "counter")), StructField("sketch", BinaryType())])
     measured = stored(rows.mapInArrow(measure, schema))
     common = measured.where("counter is not null").groupBy("counter").agg(F.sum("size").alias("n")).collect()
     places, times = (np.array([row[i] for row in common], np.int64) for i in range(2))
     found = measured.where("counter is null").drop("counter")
-    nodes = stored(found.where("size > 0").groupBy("node", "size").agg(F.min("key").alias("first_key")))
+    nodes = stored(found.where("size > 0").groupBy("node", "size").agg(F.min("key").alias("first_key"), F.first("sketch").alias("sketch")))
     blocks = 64 + (nodes.agg(F.sum("size")).first()[0] or 0) // WORDS_PER_BLOCK
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +194,8 @@ def _verified_links(rows: DataFrame, nodes: DataFrame, groups: DataFrame, shingl
     """Links between similar sets, enough to join all that are linked.
 
     Large groups mostly hold near copies, so each of their sets is first compared with the one
-    in their middle. Sets of a group that are still apart then are compared with one another.
+    in their middle. Sets of a group that are still apart then are compared with one another,
+    those of large groups by sketches first.
     """
     candidates = groups.select("node").distinct().join(nodes, "node")
     texts = written(rows.join(candidates, F.col("key") == F.col("first_key")).select("node", "size", "text"), "similar-texts")
@@ -205,9 +217,42 @@ def _verified_links(rows: DataFrame, nodes: DataFrame, groups: DataFrame, shingl
     middle = placed.groupBy("signature").agg(F.count("*").alias("sets"), F.max(F.struct("central", "node")).alias("middle"))
     near = placed.join(middle.where(F.col("sets") > FEW), "signature").groupBy("node").agg(F.max("middle")["node"].alias("b"))
     links = similar_pairs(near.where("node != b").select(F.col("node").alias("a"), "b"))
-    left = _labelled(groups, links)
-    one, other = left.toDF("signature", "a", "of_a"), left.toDF("signature", "b", "of_b")
-    return links.unionByName(similar_pairs(one.join(other, "signature").where("of_a < of_b").select("a", "b")))
+    left = stored(_labelled(groups, links))
+    sizes = left.groupBy("signature").agg(F.count("*").alias("sets"))
+    small = left.join(sizes.where(F.col("sets") <= FEW), "signature").drop("sets")
+    one, other = small.toDF("signature", "a", "of_a"), small.toDF("signature", "b", "of_b")
+    close = one.join(other, "signature").where("of_a < of_b").select("a", "b")
+    large = left.join(sizes.where(F.col("sets") > FEW), "signature").join(nodes.select("node", "size", "sketch"), "node")
+    return links.unionByName(similar_pairs(close.unionByName(_close_in_tiles(large))))
+
+
+def _close_in_tiles(groups: DataFrame) -> DataFrame:
+    """Pairs of sets in large groups that are apart, and may be similar by size and sketch.
+
+    A group is dealt into slots, and each pair of slots is one tile with a task's work. Only
+    pairs whose sketches are close leave it.
+    """
+    slots = F.ceil(F.col("sets") / TILE).cast("int")
+    dealt = groups.withColumn("slot", F.pmod(F.xxhash64("node"), slots).cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), slots - 1)))
+    tiles = dealt.select("signature", F.least("slot", "with").alias("low"), F.greatest("slot", "with").alias("high"), "slot", "node", "component", "size", "sketch")
+
+    def compare(tile: pa.Table) -> pa.Table:
+        low, high, slot, node, component, size = (tile[name].to_numpy() for name in ("low", "high", "slot", "node", "component", "size"))
+        sketch = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint64).reshape(len(node), -1)
+        rows, columns = np.flatnonzero(slot == low[0]), np.flatnonzero(slot == high[0])
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        for i in rows:
+            # Within one slot, each pair is looked at once.
+            others = columns[columns > i] if low[0] == high[0] else columns
+            others = others[component[others] != component[i]]
+            apart = np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+            both = size[others] + size[i]
+            others = others[apart * (100 + SIMILAR) <= both * (100 - SIMILAR)]
+            found.append((np.full(len(others), node[i]), node[others]))
+        a, b = (np.concatenate(part) if part else node[:0] for part in zip(*found, strict=True)) if found else (node[:0], node[:0])
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return tiles.groupBy("signature", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def _labelled(groups: DataFrame, links: DataFrame) -> DataFrame:

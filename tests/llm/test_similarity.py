@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from marketlens.llm import similarity
 from marketlens.llm.similarity import near_copies
@@ -20,7 +21,10 @@ def compared(texts):
     return {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
-def test_near_copies_against_all_pairs(spark):
+@pytest.mark.parametrize("few", [similarity.FEW, 0])
+def test_near_copies_against_all_pairs(spark, monkeypatch, few):
+    monkeypatch.setattr(similarity, "FEW", few)
+    monkeypatch.setattr(similarity, "TILE", 4 if few == 0 else similarity.TILE)
     choose = random.Random(4)
     texts = [None, "", "  ", "One", "one", "one two three four five", "one two three four", "a b c d e f g h", "a b c d e f g h i", "x" * 90_000]
     passage = [f"p{i}" for i in range(60)]
