@@ -198,17 +198,26 @@ def _verified_links(rows: DataFrame, nodes: DataFrame, groups: DataFrame, shingl
     those of large groups by sketches first.
     """
     candidates = groups.select("node").distinct().join(nodes, "node")
-    texts = written(rows.join(candidates, F.col("key") == F.col("first_key")).select("node", "size", "text"), "similar-texts")
+    texts = written(rows.join(candidates, F.col("key") == F.col("first_key")).select("node", "text"), "similar-texts")
 
     @arrow_udf(BooleanType())
     def alike(first: pa.Array, second: pa.Array) -> pa.Array:
         sets = zip(shingle_sets(first, shingle_words), shingle_sets(second, shingle_words), strict=True)
         return pa.array([similar(a, b) for a, b in sets], pa.bool_())
 
+    @arrow_udf(BooleanType())
+    def close(a: pa.Array, b: pa.Array, both: pa.Array) -> pa.Array:
+        first, second = (np.frombuffer(b"".join(c.to_pylist()), np.uint64).reshape(len(c), SKETCH_BITS // 64) for c in (a, b))
+        return pa.array(_may_be_similar(first, second, both.to_numpy()))
+
     def similar_pairs(pairs: DataFrame) -> DataFrame:
-        both = pairs.distinct().join(texts.toDF("a", "size_a", "text_a"), "a").join(texts.toDF("b", "size_b", "text_b"), "b")
+        """The pairs that are similar; texts are fetched only for those with close sizes and sketches."""
+        sketches = nodes.select("node", "size", "sketch")
+        both = pairs.distinct().join(sketches.toDF("a", "size_a", "sketch_a"), "a").join(sketches.toDF("b", "size_b", "sketch_b"), "b")
         near = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * SIMILAR
-        return stored(both.where(near).where(alike("text_a", "text_b")).select("a", "b"))
+        likely = stored(both.where(near).where(close("sketch_a", "sketch_b", F.col("size_a") + F.col("size_b"))).select("a", "b"))
+        compared = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        return stored(compared.where(alike("text_a", "text_b")).select("a", "b"))
 
     # A set's signatures are common if it is close to the middle of its near copies.
     sizes = groups.groupBy("signature").agg(F.count("*").alias("sets"))
@@ -217,20 +226,30 @@ def _verified_links(rows: DataFrame, nodes: DataFrame, groups: DataFrame, shingl
     middle = placed.groupBy("signature").agg(F.count("*").alias("sets"), F.max(F.struct("central", "node")).alias("middle"))
     near = placed.join(middle.where(F.col("sets") > FEW), "signature").groupBy("node").agg(F.max("middle")["node"].alias("b"))
     links = similar_pairs(near.where("node != b").select(F.col("node").alias("a"), "b"))
-    left = stored(_labelled(groups, links))
-    sizes = left.groupBy("signature").agg(F.count("*").alias("sets"))
-    small = left.join(sizes.where(F.col("sets") <= FEW), "signature").drop("sets")
-    one, other = small.toDF("signature", "a", "of_a"), small.toDF("signature", "b", "of_b")
-    close = one.join(other, "signature").where("of_a < of_b").select("a", "b")
-    large = left.join(sizes.where(F.col("sets") > FEW), "signature").join(nodes.select("node", "size", "sketch"), "node")
-    return links.unionByName(similar_pairs(close.unionByName(_close_in_tiles(large))))
-
-
-def _close_in_tiles(groups: DataFrame) -> DataFrame:
+    # Then with the closest one that is still apart, and at last with all of those.
+    for closest in (True, False):
+        left = stored(_labelled(groups, links))
+        sizes = left.groupBy("signature").agg(F.count("*").alias("sets"))
+        small = left.join(sizes.where(F.col("sets") <= FEW), "signature").drop("sets")
+        one, other = small.toDF("signature", "a", "of_a"), small.toDF("signature", "b", "of_b")
+        pairs = one.join(other, "signature").where("of_a < of_b").select("a", "b")
+        large = left.join(sizes.where(F.col("sets") > FEW), "signature").join(nodes.select("node", "size", "sketch"), "node")
+        pairs = _close_in_tiles(large, True) if closest else pairs.unionByName(_close_in_tiles(large, False))
+        links = stored(links.unionByName(similar_pairs(pairs)))
+    return links
+
+
+def _may_be_similar(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sketches differ in no more bits than similar sets with these sizes in sum can."""
+    apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+    return apart * (100 + SIMILAR) <= sizes * (100 - SIMILAR)
+
+
+def _close_in_tiles(groups: DataFrame, closest: bool) -> DataFrame:
     """Pairs of sets in large groups that are apart, and may be similar by size and sketch.
 
     A group is dealt into slots, and each pair of slots is one tile with a task's work. Only
-    pairs whose sketches are close leave it.
+    pairs whose sketches are close leave it; with `closest`, one for each set.
     """
     slots = F.ceil(F.col("sets") / TILE).cast("int")
     dealt = groups.withColumn("slot", F.pmod(F.xxhash64("node"), slots).cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), slots - 1)))
@@ -238,16 +257,17 @@ def _close_in_tiles(groups: DataFrame) -> DataFrame:
 
     def compare(tile: pa.Table) -> pa.Table:
         low, high, slot, node, component, size = (tile[name].to_numpy() for name in ("low", "high", "slot", "node", "component", "size"))
-        sketch = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint64).reshape(len(node), -1)
+        sketch = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint64).reshape(len(node), SKETCH_BITS // 64)
         rows, columns = np.flatnonzero(slot == low[0]), np.flatnonzero(slot == high[0])
         found: list[tuple[np.ndarray, np.ndarray]] = []
         for i in rows:
             # Within one slot, each pair is looked at once.
-            others = columns[columns > i] if low[0] == high[0] else columns
+            others = columns[columns > i] if low[0] == high[0] and not closest else columns
             others = others[component[others] != component[i]]
-            apart = np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-            both = size[others] + size[i]
-            others = others[apart * (100 + SIMILAR) <= both * (100 - SIMILAR)]
+            others = others[_may_be_similar(sketch[others], sketch[i], size[others] + size[i])]
+            if closest and len(others):
+                apart = np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+                others = others[np.argmin(apart)][None]
             found.append((np.full(len(others), node[i]), node[others]))
         a, b = (np.concatenate(part) if part else node[:0] for part in zip(*found, strict=True)) if found else (node[:0], node[:0])
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
