@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
-from marketlens.llm.words import TextPattern, WordTable, byte_letters, runs_of, sums_by
+from marketlens.llm.words import WHITE_SPACE, TextPattern, WordTable, byte_letters, runs_of, sums_by
 
 #: Bytes of text counted at a time; bounds a task's memory.
 BYTES_PER_PASS = 1 << 20
@@ -109,7 +109,7 @@ class PrefixCounter:
         return self._plain_counts(unit)
 
     def _plain_counts(self, unit: str) -> list[int]:
-        word = unit.lstrip() if unit[0].isspace() else unit
+        word = unit.lstrip(WHITE_SPACE)
         space = unit[: len(unit) - len(word)]
         if not space:
             if len(unit) > 1 and self.contraction.fullmatch(unit):

@@ -14,6 +14,8 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 #: Distinct words kept by one Python process, by the table that it used last, unless the table
 #: sets another number. With more, it starts afresh.
@@ -21,14 +23,29 @@ WORDS_KEPT = 300_000
 
 
 BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
+#: What tokenizers take for white space. Python also counts U+001C to U+001F.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Unicode has letters and numbers up to here only.
+LAST_LETTER = 0x3FFFF
+
+
+def newer_characters(category: str, last: int) -> set[str]:
+    """Characters up to `last` that only the tokenizer library's newer tables put in the category."""
+    unknown = "".join(c for c in map(chr, range(min(last, LAST_LETTER) + 1)) if unicodedata.category(c) == "Cn")
+    found = Split(Regex(rf"\p{{{category}}}+"), "removed", invert=True).pre_tokenize_str(unknown)
+    return {character for piece, _ in found for character in piece}
 
 
 @cache
 def character_class(category: str, last: int) -> str:
-    """The inside of a regular expression's class: the category's code points up to `last`."""
+    """The inside of a regular expression's class: the category's code points up to `last`.
+
+    `Cn` stands for the characters that this Python doesn't know.
+    """
+    newer = newer_characters(category, last) if category != "Cn" else set()
     ranges: list[list[int]] = []
     for code in range(last + 1):
-        if unicodedata.category(chr(code)).startswith(category):
+        if unicodedata.category(chr(code)).startswith(category) or chr(code) in newer:
             if ranges and ranges[-1][1] == code - 1:
                 ranges[-1][1] = code
             else:
@@ -37,7 +54,7 @@ def character_class(category: str, last: int) -> str:
 
 
 class TextPattern:
-    r"""A pattern with `\p{L}`, `\p{N}` and `\p{Cn}` (unassigned), which `re` itself lacks.
+    r"""A pattern with `\p{L}`, `\p{N}`, `\p{Cn}` (unassigned) and `\s` as tokenizers read them.
 
     Python looks up characters of 16 bits in a table but others range by range, so texts
     without any of those get a pattern without their ranges.
@@ -49,10 +66,10 @@ class TextPattern:
     @staticmethod
     def _spelled(pattern: str, last: int) -> str:
         def spell(found: re.Match[str]) -> str:
-            inside = re.sub(r"\\p\{(\w+)\}", lambda m: character_class(m[1], last), found[0])
+            inside = re.sub(r"\\p\{(\w+)\}|\\s", lambda m: character_class(m[1], last) if m[1] else WHITE_SPACE, found[0])
             return inside if found[0][0] == "[" else f"[{inside}]"
 
-        return re.sub(r"\[[^\]]*\]|\\p\{\w+\}", spell, pattern)
+        return re.sub(r"\[[^\]]*\]|\\p\{\w+\}|\\s", spell, pattern)
 
     def for_text(self, text: str) -> re.Pattern[str]:
         return self.short if text.isascii() or not BEYOND_16_BITS.search(text) else self.full

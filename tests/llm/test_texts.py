@@ -73,6 +73,22 @@ def test_every_prefix_has_the_library_token_count():
         assert counter.prefix_counts([text])[0].tolist() == expected, text
 
 
+def test_white_space_and_new_characters_are_read_as_the_library_reads_them():
+    marks = ["\x1c", "\x1f", "\x85", "\u200b", "\u2003", "\u3000", "\U00016d40", "\U0010ffff", "'s", "'", "a", "B", "é", " ", "\n", "1", "½", "!", "Σ", "\u0300", "한"]
+    choose = random.Random(6)
+    texts = ["\x1c's", "\U00016d40's", *("".join(choose.choices(marks, k=choose.randint(1, 9))) for _ in range(3000))]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        with open(tokenizer(name), encoding="utf-8") as file:
+            definition = file.read()
+        expected = [found.ids for found in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+        if name.startswith("byte"):
+            counts, lengths = token_counts.PrefixCounter(definition).prefix_counts(texts)
+            assert counts[np.cumsum(lengths) - 1].tolist() == [len(ids) for ids in expected]
+        else:
+            ids, lengths = token_store.TextEncoder(definition).encode(texts)
+            assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+
+
 def test_token_counts_answer_budget_questions(spark, odd_documents):
     counted = token_counts.count_prefix_tokens(odd_documents, tokenizer("byte_bpe_50k.json"))
     column = F.col("prefix_tokens")
