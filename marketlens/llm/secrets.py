@@ -1,6 +1,7 @@
-"""Secrets in texts: long random-looking strings, with false positives removed by a forest.
+"""Secrets in texts: random-looking strings and passwords, with false positives removed by a forest.
 
-Every long string with a digit in it is a candidate. A random forest, trained from labelled
+Candidates are long strings with a digit, and whatever stands after a key word such as
+`password` and an equals sign or colon, however short. A random forest, trained from labelled
 findings, decides which are secrets by their length, the changes between kinds of characters,
 how much of them dictionary words cover, the path of the text, and the words beside them.
 """
@@ -8,6 +9,7 @@ how much of them dictionary words cover, the path of the text, and the words bes
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -15,14 +17,32 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import sampled_by_hash, stored
+from marketlens.llm.common import stored
 
+#: The length from which a string with a digit is a candidate wherever it stands.
 SHORTEST = 16
-#: White space, quotes and brackets end a candidate.
-BREAKS = r"[\s\"'`,;()<>{}\[\]|]+"
-#: Texts without a match hold no word of 16 characters with a digit, so they aren't split.
-MAY_HOLD = r"[0-9][^\s\"'`,;()<>{}\[\]|]{7}|[^\s\"'`,;()<>{}\[\]|]{8}[0-9]"
+#: The length from which the value after a key word is one.
+SHORTEST_NAMED = 4
 KEY_WORDS = r"(?i)token|secret|passw|pwd|api.?key|auth|credential|bearer|private.?key|access.?key"
+#: A key word at the end of a name, then an equals sign or colon.
+NAMED = r"(?i)(?:token|secret|passw(?:or)?d|passwd|pwd|key|auth|credentials?|bearer)[\w.-]{0,20} ?[=:]+$"
+#: White space, quotes, brackets, and the mark between the parameters of an address.
+BREAKS = r"[\s\"'`,;()<>{}\[\]|]+|&(?=\w+ [=:])"
+#: Texts without a match hold no candidate, so they aren't split.
+MAY_HOLD = (
+    r"[0-9][^\s\"'`,;()<>{}\[\]|]{7}|[^\s\"'`,;()<>{}\[\]|]{8}[0-9]"
+    r"|(?i:token|secret|passw|pwd|key|auth|credential|bearer)[\w.-]{0,20}[\"'`]?\s{0,3}[=:]|://[^\s/:@]*:[^\s/@]+@"
+)
+#: How widely used services begin their keys, and the form of signed web tokens.
+KNOWN_FORMATS = (
+    r"^(?:gh[pousr]_[A-Za-z0-9]{20,}|github_pat_\w{20,}|glpat-[\w-]{20,}|(?:AKIA|ASIA)[A-Z0-9]{16}|AIza[\w-]{35}"
+    r"|xox[abprs]-[\w-]{10,}|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|npm_[A-Za-z0-9]{36}|eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+)$"
+)
+#: Numbers, mail addresses, pages, machines, digests of files and commits, and words joined by marks.
+HARMLESS = (
+    r"^[0-9.:/+-]+$|@[\w-]+\.|://|^www\.|^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$"
+    r"|^(?:[A-Za-z]+|[0-9]+)(?:[-_./#?%&]+(?:[A-Za-z]+|[0-9]+))+$"
+)
 FEATURES = (
     "length",
     "digits",
@@ -31,40 +51,58 @@ FEATURES = (
     "marks",
     "transitions",
     "dictionary",
+    "known_format",
+    "harmless_format",
     "path_words",
     "key_word_before",
     "assigned",
+    "named",
     "number_beside",
 )
 
 
+def separated(text: Column) -> Column:
+    """The text with blanks around the marks that assign a value, in addresses too.
+
+    `https://user:word@host` reads as `https://user password = word @host`.
+    """
+    in_address = F.regexp_replace(text, r"(://[^\s/:@]*):([^\s/@]+)@", "$1 password = $2 @")
+    return F.regexp_replace(in_address, r"(?<=[\w\])])(:?=|:)(?=[^\s=:/\\])", " $1 ")
+
+
 def find_candidates(documents: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """Every candidate with its place: `key`, `path`, `place`, `value`, `before` and `after`.
 
-    `place` counts the words of the text, and `before` holds the two words in front.
+    `place` counts the words of the text, with assigning marks as words of their own, and
+    `before` holds the two words in front.
     """
     rows = documents.where(documents[text].rlike(MAY_HOLD)).select(
-        documents[key].alias("key"), documents[path].alias("path"), F.split(documents[text], BREAKS).alias("words")
+        documents[key].alias("key"), documents[path].alias("path"), F.split(separated(documents[text]), BREAKS).alias("words")
     )
-    value = F.regexp_replace("word", r"^[^A-Za-z0-9]+|[^A-Za-z0-9=]+$", "")
-    numbered = F.transform("words", lambda word, place: F.struct(place.alias("place"), word.alias("word")))
-    long = F.filter(numbered, lambda w: (F.length(w["word"]) >= SHORTEST) & w["word"].rlike("[0-9]"))
 
-    def beside(offset: int) -> Column:
-        return F.coalesce(F.get("words", F.col("place") + offset), F.lit(""))
+    def beside(place: Column, offset: int) -> Column:
+        return F.coalesce(F.get("words", place + offset), F.lit(""))
+
+    def before(place: Column) -> Column:
+        return F.concat_ws(" ", beside(place, -2), beside(place, -1))
 
-    return (
-        rows.withColumn("found", F.explode(long))
-        .select("key", "path", "words", "found.place", "found.word")
-        .select("key", "path", "place", value.alias("value"), F.concat_ws(" ", beside(-2), beside(-1)).alias("before"), beside(1).alias("after"))
-        .where(F.length("value") >= SHORTEST)
+    numbered = F.transform("words", lambda word, place: F.struct(place.alias("place"), word.alias("word")))
+    long = F.filter(
+        numbered,
+        lambda w: (F.length(w["word"]) >= SHORTEST) & w["word"].rlike("[0-9]")
+        | (F.length(w["word"]) >= SHORTEST_NAMED) & beside(w["place"], -1).rlike("[=:]$") & before(w["place"]).rlike(NAMED),
+    )
+    found = rows.withColumn("found", F.explode(long)).select("key", "path", "found.place", "found.word", before(F.col("found.place")).alias("before"), beside(F.col("found.place"), 1).alias("after"))
+    # A password may begin or end with any mark; around other strings, marks belong to the sentence.
+    value = F.when(F.col("before").rlike(NAMED), F.regexp_replace("word", r"[.:]+$", "")).otherwise(F.regexp_replace("word", r"^[^A-Za-z0-9]+|[^A-Za-z0-9=]+$", ""))
+    return found.select("key", "path", "place", value.alias("value"), "before", "after").where(
+        F.length("value") >= F.when(F.col("before").rlike(NAMED), SHORTEST_NAMED).otherwise(SHORTEST)
     )
 
 
-def common_words(documents: DataFrame, most: int = 1_000, sample_rows: int = 2_000, key: str = "doc_id", text: str = "text") -> list[str]:
-    """The most frequent words of four letters or more, over about so many documents."""
-    sample = sampled_by_hash(documents.select(documents[key].alias("key"), documents[text].alias("text")), F.col("key"), sample_rows, seed=3)
-    words = sample.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{4,})"))).alias("word"))
+def common_words(documents: DataFrame, most: int = 1_000, text: str = "text") -> list[str]:
+    """The `most` frequent words of four letters or more, counted over all documents."""
+    words = documents.select(F.explode(F.regexp_extract_all(F.lower(documents[text]), F.lit(r"(\p{L}{4,})"))).alias("word"))
     return [row[0] for row in words.groupBy("word").count().orderBy(F.col("count").desc(), "word").limit(most).collect()]
 
 
@@ -87,9 +125,12 @@ def with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
             "marks": share("[^A-Za-z0-9]"),
             "transitions": share("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])"),
             "dictionary": covered / length,
+            "known_format": F.col("value").rlike(KNOWN_FORMATS).cast("double"),
+            "harmless_format": F.col("value").rlike(HARMLESS).cast("double"),
             "path_words": F.coalesce(F.col("path").rlike(r"(?i)test|example|sample|doc"), F.lit(False)).cast("double"),
             "key_word_before": F.col("before").rlike(KEY_WORDS).cast("double"),
             "assigned": F.col("before").rlike("[=:]$").cast("double"),
+            "named": F.col("before").rlike(NAMED).cast("double"),
             "number_beside": F.concat_ws(" ", "before", "after").rlike("[0-9]").cast("double"),
         }
     )
@@ -98,13 +139,18 @@ def with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
 def evident_labels(candidates: DataFrame) -> DataFrame:
     """Findings that label themselves: `label` 1 or 0, others left out.
 
-    A mixed string that a key word assigns is a secret. Plain numbers, addresses of mail,
-    machines and pages, and strings with no assignment or key word near them are none.
+    Keys in the format of a known service are secrets, and so are values after a key word that
+    mix letters with digits, capitals or marks. Plain words after a key word are none, nor are
+    numbers, addresses, digests and joined words elsewhere.
     """
-    named = F.col("before").rlike(KEY_WORDS) & F.col("before").rlike("[=:]$")
-    mixed = F.col("value").rlike("[A-Za-z]") & ~F.col("value").rlike(r"@|://|^[0-9.:-]+$")
-    other = ~F.col("before").rlike(KEY_WORDS) & ~F.col("before").rlike("[=:]$")
-    return candidates.withColumn("label", F.when(named & mixed, 1.0).when(~mixed | other, 0.0)).where("label is not null")
+    value, named = F.col("value"), F.col("before").rlike(NAMED)
+    mixed = value.rlike("[A-Za-z]") & value.rlike("[0-9]|[^A-Za-z0-9]|[a-z][A-Z]") & ~value.rlike("://")
+    label = (
+        F.when(value.rlike(KNOWN_FORMATS) | named & mixed, 1.0)
+        .when(named & value.rlike(r"^[A-Za-z]?[a-z]{1,14}$"), 0.0)
+        .when(~named & ~F.col("before").rlike(KEY_WORDS) & value.rlike(HARMLESS), 0.0)
+    )
+    return candidates.withColumn("label", label).where("label is not null")
 
 
 @dataclass(frozen=True)
@@ -125,11 +171,16 @@ class SecretFilter:
 
 
 def train(findings: DataFrame, dictionary: list[str], sample_rows: int = 20_000, trees: int = 30) -> SecretFilter:
-    """Learn from candidates with a `label` of 1 (a secret) or 0; about `sample_rows` are used."""
-    sample = stored(sampled_by_hash(findings, F.concat_ws(" ", "value", "before"), sample_rows, seed=4))
-    kinds = [row[0] for row in sample.select("label").distinct().collect()]
-    if len(kinds) < 2:
-        return SecretFilter(dictionary, None, kinds[0] if kinds else 0.0)
+    """Learn from candidates with a `label` of 1 (a secret) or 0; about `sample_rows` are used.
+
+    Each label gives up to half of them, so that rare secrets aren't lost among the others.
+    """
+    counts = {row["label"]: row["count"] for row in findings.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        return SecretFilter(dictionary, None, next(iter(counts), 0.0))
+    place = F.pmod(F.xxhash64("value", "before", F.lit(4)), F.lit(1_000_000))
+    chosen = [(F.col("label") == label) & (place < int(1_000_000 * min(1.0, sample_rows / 2 / n))) for label, n in counts.items()]
+    sample = stored(findings.where(reduce(Column.__or__, chosen)))
     described = VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(with_features(sample, dictionary))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=5, featureSubsetStrategy="sqrt").fit(described.select("features", "label"))
     return SecretFilter(dictionary, forest)
@@ -139,9 +190,9 @@ def find_secrets(documents: DataFrame, findings: DataFrame | None = None, key: s
     """One row per secret: the key, `place` (its word's number), `value` and `score`.
 
     `findings` are labelled candidates to learn from; without them, those candidates of the
-    documents serve whose surroundings leave no doubt. NULL and empty texts hold none.
+    documents serve that leave no doubt. NULL and empty texts hold none.
     """
     candidates = stored(find_candidates(documents, key, text, path))
     labelled = evident_labels(candidates) if findings is None else findings
-    model = train(labelled, common_words(documents, key=key, text=text))
+    model = train(labelled, common_words(documents, text=text))
     return model.score(candidates).where("score >= 0.5").select(F.col("key").alias(key), "place", "value", "score")

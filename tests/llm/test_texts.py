@@ -204,6 +204,40 @@ def test_secrets_among_false_positives(spark):
     assert {r.doc_id for r in found} == set(range(60))
 
 
+def test_every_form_of_secret_is_found(spark):
+    # Keys, passwords and addresses are made up for the test.
+    choose = random.Random(8)
+
+    def drawn(n, letters="abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"):
+        return "".join(choose.choices(letters, k=n))
+
+    forms = {
+        "quoted": 'then token = "{}" is set',
+        "joined": "export API_KEY={} and go",
+        "address": "see postgres://admin:{}@db.example.com/main now",
+        "bare": "he pasted {} there",
+        "short": "the password: {} works",
+    }
+    values = {"quoted": lambda: drawn(40, "0123456789abcdef"), "joined": lambda: drawn(32), "address": lambda: drawn(9) + "7!x", "bare": lambda: "ghp_" + drawn(36), "short": lambda: drawn(6) + "4$"}
+    rows, expected = [], set()
+    for i in range(60):
+        for form, sentence in forms.items():
+            value = values[form]()
+            rows.append((len(rows), sentence.format(value), "src"))
+            expected.add((rows[-1][0], value))
+        others = (
+            f"card {choose.randrange(10**15, 10**16)} was used",
+            f"fixed in commit {drawn(40, '0123456789abcdef')} today",
+            f"write to name{i}.surname@mail5.example.com",
+            "enter the password: then press return",
+            f"read https://example.com/2024/05/{i}/a-long-title",
+        )
+        for harmless in others:
+            rows.append((len(rows), harmless, "src"))
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
+    assert {(r.doc_id, r.value) for r in found} == expected
+
+
 def test_operators_take_odd_and_empty_tables(spark, odd_documents):
     labels = spark.createDataFrame([(1, 1, None), (2, 0, 1), (None, 1, 0)], "doc_id long, quality int, toxic int")
     benchmark = spark.createDataFrame([(1, None)], "item_id long, text string")
