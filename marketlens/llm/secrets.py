@@ -24,14 +24,15 @@ SHORTEST = 16
 #: The length from which the value after a key word is one.
 SHORTEST_NAMED = 4
 KEY_WORDS = r"(?i)token|secret|passw|pwd|api.?key|auth|credential|bearer|private.?key|access.?key"
-#: A key word at the end of a name, then an equals sign or colon.
-NAMED = r"(?i)(?:token|secret|passw(?:or)?d|passwd|pwd|key|auth|credentials?|bearer)[\w.-]{0,20} ?[=:]+$"
+#: A key word at the end of a name, then the mark that assigns a value.
+NAMED = r"(?i)(?:token|secret|passw(?:or)?d|passwd|pwd|key|auth|credentials?|bearer)[\w.-]{0,20} =$"
 #: White space, quotes, brackets, and the mark between the parameters of an address.
-BREAKS = r"[\s\"'`,;()<>{}\[\]|]+|&(?=\w+ [=:])"
-#: Texts without a match hold no candidate, so they aren't split.
+BREAKS = r"[\s\"'`,;()<>{}\[\]|]+|&(?=\w+ =)"
+#: Texts without a match hold no candidate, so they aren't split. Every part starts at a digit
+#: or an assigning mark and looks back from there, as most characters are neither.
 MAY_HOLD = (
-    r"[0-9][^\s\"'`,;()<>{}\[\]|]{7}|[^\s\"'`,;()<>{}\[\]|]{8}[0-9]"
-    r"|(?i:token|secret|passw|pwd|key|auth|credential|bearer)[\w.-]{0,20}[\"'`]?\s{0,3}[=:]|://[^\s/:@]*:[^\s/@]+@"
+    r"[0-9](?:[^\s\"'`,;()<>{}\[\]|]{7}|(?<=[^\s\"'`,;()<>{}\[\]|]{8}[0-9]))"
+    r"|[=:](?<=(?i:token|secret|passw|pwd|key|auth|credential|bearer)[\w.-]{0,20}[\"'`]?\s{0,3}[=:])|://[^\s/:@]*:[^\s/@]+@"
 )
 #: How widely used services begin their keys, and the form of signed web tokens.
 KNOWN_FORMATS = (
@@ -62,19 +63,19 @@ FEATURES = (
 
 
 def separated(text: Column) -> Column:
-    """The text with blanks around the marks that assign a value, in addresses too.
+    """The text with every assigned value written as a word that starts with an equals sign.
 
-    `https://user:word@host` reads as `https://user password = word @host`.
+    `https://user:word@host` reads as `https://user password =word @host`.
     """
-    in_address = F.regexp_replace(text, r"(://[^\s/:@]*):([^\s/@]+)@", "$1 password = $2 @")
-    return F.regexp_replace(in_address, r"(?<=[\w\])])(:?=|:)(?=[^\s=:/\\])", " $1 ")
+    in_address = F.regexp_replace(text, r"(://[^\s/:@]*):([^\s/@]+)@", "$1 password =$2 @")
+    return F.regexp_replace(in_address, r"(?::?=|:)[\s\"'`]{0,4}(?=[^\s=:/\\\"'`])", " =")
 
 
 def find_candidates(documents: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """Every candidate with its place: `key`, `path`, `place`, `value`, `before` and `after`.
 
-    `place` counts the words of the text, with assigning marks as words of their own, and
-    `before` holds the two words in front.
+    `place` counts the words of the text. `before` holds the two words in front, and an equals
+    sign if the candidate is a value assigned to them.
     """
     rows = documents.where(documents[text].rlike(MAY_HOLD)).select(
         documents[key].alias("key"), documents[path].alias("path"), F.split(separated(documents[text]), BREAKS).alias("words")
@@ -83,21 +84,21 @@ def find_candidates(documents: DataFrame, key: str = "doc_id", text: str = "text
     def beside(place: Column, offset: int) -> Column:
         return F.coalesce(F.get("words", place + offset), F.lit(""))
 
-    def before(place: Column) -> Column:
-        return F.concat_ws(" ", beside(place, -2), beside(place, -1))
+    def before(place: Column, word: Column) -> Column:
+        return F.concat(beside(place, -2), F.lit(" "), beside(place, -1), F.when(word.startswith("="), " =").otherwise(""))
 
     numbered = F.transform("words", lambda word, place: F.struct(place.alias("place"), word.alias("word")))
-    long = F.filter(
+    wanted = F.filter(
         numbered,
         lambda w: (F.length(w["word"]) >= SHORTEST) & w["word"].rlike("[0-9]")
-        | (F.length(w["word"]) >= SHORTEST_NAMED) & beside(w["place"], -1).rlike("[=:]$") & before(w["place"]).rlike(NAMED),
+        | w["word"].startswith("=") & before(w["place"], w["word"]).rlike(NAMED),
     )
-    found = rows.withColumn("found", F.explode(long)).select("key", "path", "found.place", "found.word", before(F.col("found.place")).alias("before"), beside(F.col("found.place"), 1).alias("after"))
+    place, word = F.col("found.place"), F.col("found.word")
+    found = rows.withColumn("found", F.explode(wanted)).select("key", "path", place, word, before(place, word).alias("before"), beside(place, 1).alias("after"))
+    named = F.col("before").rlike(NAMED)
     # A password may begin or end with any mark; around other strings, marks belong to the sentence.
-    value = F.when(F.col("before").rlike(NAMED), F.regexp_replace("word", r"[.:]+$", "")).otherwise(F.regexp_replace("word", r"^[^A-Za-z0-9]+|[^A-Za-z0-9=]+$", ""))
-    return found.select("key", "path", "place", value.alias("value"), "before", "after").where(
-        F.length("value") >= F.when(F.col("before").rlike(NAMED), SHORTEST_NAMED).otherwise(SHORTEST)
-    )
+    value = F.when(named, F.regexp_replace("word", r"^=|[.:]+$", "")).otherwise(F.regexp_replace("word", r"^[^A-Za-z0-9]+|[^A-Za-z0-9=]+$", ""))
+    return found.select("key", "path", "place", value.alias("value"), "before", "after").where(F.length("value") >= F.when(named, SHORTEST_NAMED).otherwise(SHORTEST))
 
 
 def common_words(documents: DataFrame, most: int = 1_000, text: str = "text") -> list[str]:
@@ -129,7 +130,7 @@ def with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
             "harmless_format": F.col("value").rlike(HARMLESS).cast("double"),
             "path_words": F.coalesce(F.col("path").rlike(r"(?i)test|example|sample|doc"), F.lit(False)).cast("double"),
             "key_word_before": F.col("before").rlike(KEY_WORDS).cast("double"),
-            "assigned": F.col("before").rlike("[=:]$").cast("double"),
+            "assigned": F.col("before").endswith(" =").cast("double"),
             "named": F.col("before").rlike(NAMED).cast("double"),
             "number_beside": F.concat_ws(" ", "before", "after").rlike("[0-9]").cast("double"),
         }
