@@ -1,6 +1,6 @@
 """Secrets in texts: random-looking strings and passwords, with false positives removed by a forest.
 
-Candidates are long strings with a digit, and whatever stands after a key word such as
+Candidates are long strings with a digit or a known beginning, and whatever stands after a key word such as
 `password` and an equals sign or colon, however short. A random forest, trained from labelled
 findings, decides which are secrets by their length, the changes between kinds of characters,
 how much of them dictionary words cover, the path of the text, and the words beside them.
@@ -28,13 +28,16 @@ KEY_WORDS = r"(?i)token|secret|passw|pwd|api.?key|auth|credential|bearer|private
 NAMED = r"(?i)(?:token|secret|passw(?:or)?d|passwd|pwd|key|auth|credentials?|bearer)[\w.-]{0,20} =$"
 #: White space, quotes, brackets, and the mark between the parameters of an address.
 BREAKS = r"[\s\"'`,;()<>{}\[\]|]+|&(?=\w+ =)"
+#: How widely used services begin their keys, which may lack digits.
+KEY_STARTS = r"gh[pousr]_|github_pat_|glpat-|AKIA|ASIA|AIza|xox[abprs]-|[rs]k_live_|[rs]k_test_|npm_|eyJ"
 #: Texts without a match hold no candidate, so they aren't split. Every part starts at a digit
 #: or an assigning mark and looks back from there, as most characters are neither.
 MAY_HOLD = (
     r"[0-9](?:[^\s\"'`,;()<>{}\[\]|]{7}|(?<=[^\s\"'`,;()<>{}\[\]|]{8}[0-9]))"
     r"|[=:](?<=(?i:token|secret|passw|pwd|key|auth|credential|bearer)[\w.-]{0,20}[\"'`]?\s{0,3}[=:])|://[^\s/:@]*:[^\s/@]+@"
+    rf"|(?:{KEY_STARTS})[\w.-]{{12}}"
 )
-#: How widely used services begin their keys, and the form of signed web tokens.
+#: The whole form of these keys, and of signed web tokens.
 KNOWN_FORMATS = (
     r"^(?:gh[pousr]_[A-Za-z0-9]{20,}|github_pat_\w{20,}|glpat-[\w-]{20,}|(?:AKIA|ASIA)[A-Z0-9]{16}|AIza[\w-]{35}"
     r"|xox[abprs]-[\w-]{10,}|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|npm_[A-Za-z0-9]{36}|eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+)$"
@@ -90,7 +93,7 @@ def find_candidates(documents: DataFrame, key: str = "doc_id", text: str = "text
     numbered = F.transform("words", lambda word, place: F.struct(place.alias("place"), word.alias("word")))
     wanted = F.filter(
         numbered,
-        lambda w: (F.length(w["word"]) >= SHORTEST) & w["word"].rlike("[0-9]")
+        lambda w: (F.length(w["word"]) >= SHORTEST) & w["word"].rlike(f"[0-9]|{KEY_STARTS}")
         | w["word"].startswith("=") & before(w["place"], w["word"]).rlike(NAMED),
     )
     place, word = F.col("found.place"), F.col("found.word")

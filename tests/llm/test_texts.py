@@ -217,8 +217,9 @@ def test_every_form_of_secret_is_found(spark):
         "address": "see postgres://admin:{}@db.example.com/main now",
         "bare": "he pasted {} there",
         "short": "the password: {} works",
+        "without digits": "({}), he said",
     }
-    values = {"quoted": lambda: drawn(40, "0123456789abcdef"), "joined": lambda: drawn(32), "address": lambda: drawn(9) + "7!x", "bare": lambda: "ghp_" + drawn(36), "short": lambda: drawn(6) + "4$"}
+    values = {"quoted": lambda: drawn(40, "0123456789abcdef"), "joined": lambda: drawn(32), "address": lambda: drawn(9) + "7!x", "bare": lambda: "ghp_" + drawn(36), "short": lambda: drawn(6) + "4$", "without digits": lambda: "AKIA" + drawn(16, "BCDFGH")}
     rows, expected = [], set()
     for i in range(60):
         for form, sentence in forms.items():
