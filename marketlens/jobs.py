@@ -530,6 +530,11 @@ def delivery_stage_breakdown(spark: SparkSession, exports: str) -> DataFrame:
     return diagnostics.delivery_stage_breakdown(_wh(spark, exports), raw_from_folder(spark, exports))
 
 
+def repeat_purchase_diagnostic(spark: SparkSession, exports: str) -> DataFrame:
+    """What first orders have in common that led to another within a year."""
+    return diagnostics.repeat_purchase_diagnostic(_wh(spark, exports))
+
+
 # Layer-writing jobs
 
 

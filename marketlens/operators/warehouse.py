@@ -162,7 +162,11 @@ def report_lines(items: DataFrame, orders_view: DataFrame, products: DataFrame,
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The seven warehouse tables, the two reporting views and the calendar bounds."""
+    """The seven warehouse tables, the two reporting views and the calendar bounds.
+
+    ``views_by_month`` says that the views are stored tables partitioned by purchase month,
+    so that reading a period from them is cheaper than joining the facts.
+    """
 
     dim_date: DataFrame
     dim_customer: DataFrame
@@ -174,6 +178,7 @@ class Warehouse:
     calendar: Period = DEFAULT_CALENDAR
     report_orders: DataFrame | None = None
     report_lines: DataFrame | None = None
+    views_by_month: bool = False
 
     def __post_init__(self) -> None:
         if self.report_orders is None:

@@ -118,6 +118,19 @@ def repeat_rate_by_category(wh: Warehouse, filters: Filters = Filters()) -> Data
 DEFAULT_PRICE_BANDS = (0, 50, 100, 200, 500, 1000)
 
 
+def price_band(value: Column, bands: tuple[float, ...]) -> tuple[Column, Column]:
+    """The label and the lower edge of the band that an order value falls in."""
+    edges = sorted(bands)
+    band = F.lit(None).cast("string")
+    lower = F.lit(None).cast("double")
+    for i, lo in enumerate(edges):
+        label = f"{lo}+" if i == len(edges) - 1 else f"{lo}-{edges[i + 1]}"
+        hit = value >= F.lit(lo)
+        band = F.when(hit, F.lit(label)).otherwise(band)
+        lower = F.when(hit, F.lit(float(lo))).otherwise(lower)
+    return band, lower
+
+
 def repeat_rate_by_price_band(
     wh: Warehouse, filters: Filters = Filters(), bands: tuple[float, ...] = DEFAULT_PRICE_BANDS
 ) -> DataFrame:
@@ -127,14 +140,7 @@ def repeat_rate_by_price_band(
     orders = lines.groupBy("order_id").agg(
         F.sum("price").alias("order_value"), F.first("customer_unique_id").alias("customer_unique_id")
     )
-    edges = sorted(bands)
-    band = F.lit(None).cast("string")
-    lower = F.lit(None).cast("double")
-    for i, lo in enumerate(edges):
-        label = f"{lo}+" if i == len(edges) - 1 else f"{lo}-{edges[i + 1]}"
-        hit = F.col("order_value") >= F.lit(lo)
-        band = F.when(hit, F.lit(label)).otherwise(band)
-        lower = F.when(hit, F.lit(float(lo))).otherwise(lower)
+    band, lower = price_band(F.col("order_value"), bands)
     banded = orders.select("order_id", "customer_unique_id", "order_value", band.alias("price_band"), lower.alias("_lo"))
     per_band = _repeat_by(banded, "price_band")
     stats = banded.groupBy("price_band").agg(

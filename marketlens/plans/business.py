@@ -23,19 +23,26 @@ from marketlens.params import (
     DEFAULT_PERIOD,
     DEFAULT_TOP_SELLERS,
     DELIVERED,
+    Filters,
     Period,
 )
+from marketlens.plans.slicing import Slicer
 
 ALL_TIME = None
 
 
 def delivered_orders(wh: Warehouse, period: Period | None = ALL_TIME) -> DataFrame:
     """Orders whose status is exactly 'delivered', purchased within ``period``."""
+    if wh.views_by_month:
+        return Slicer(wh, Filters(period=period)).delivered_orders()
     return wh.fact_orders.where((F.col("order_status") == DELIVERED) & in_period(F.col("purchase_date"), period))
 
 
 def delivered_lines(wh: Warehouse, period: Period | None = ALL_TIME, order_columns=("purchase_date",)) -> DataFrame:
     """Lines of delivered orders in ``period``, carrying the order's ``order_columns``."""
+    if wh.views_by_month:
+        lines = Slicer(wh, Filters(period=period)).delivered_lines()
+        return lines.select("order_id", "product_id", "seller_id", "customer_unique_id", "price", "freight_value", *order_columns)
     orders = delivered_orders(wh, period).select("order_id", *order_columns)
     return wh.fact_order_items.join(orders, "order_id", "inner")
 

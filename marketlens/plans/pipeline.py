@@ -171,7 +171,7 @@ def stored_warehouse(spark: SparkSession, root: str, calendar: Period = DEFAULT_
     """The warehouse of the newest committed refresh under ``root``."""
     store = LayerStore(spark, root)
     tables = {t: store.read("warehouse", t) for t in (*WAREHOUSE_TABLES, *REPORT_VIEWS)}
-    return Warehouse(**tables, calendar=calendar)
+    return Warehouse(**tables, calendar=calendar, views_by_month=True)
 
 
 def previous_control_figures(spark: SparkSession, root: str) -> DataFrame:

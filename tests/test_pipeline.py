@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import quality
 from marketlens.operators.warehouse import warehouse_from_exports
 from marketlens.params import DEFAULT_PERIOD, Filters
-from marketlens.plans import pipeline, reports
+from marketlens.plans import business, pipeline, reports
 from marketlens.sources.raw import RawSchemaError, load_raw_exports, raw_from_folder
 from marketlens.sources.schemas import RAW_SCHEMAS
 from tests.conftest import rows_of
@@ -35,6 +35,39 @@ def test_refresh_is_repeatable_and_matches_the_lazy_plan(spark, sf001, tmp_path)
     assert sorted(rows_of(stored.dim_customer)) == sorted(rows_of(lazy.dim_customer))
 
 
+PERIOD_QUERIES = (
+    "headline_period",
+    "category_mix",
+    "category_mom_material",
+    "category_mom_total",
+    "repeat_rate_period",
+    "new_vs_returning",
+    "new_vs_returning_monthly",
+    "revenue_by_customer_state",
+    "seller_concentration",
+    "top_sellers",
+    "worst_sellers",
+    "cancellation_rates",
+    "delivery_headline",
+    "review_gap",
+    "late_rate_by_state",
+    "monthly_delivery_trend",
+)
+
+
+def test_period_queries_read_the_months_they_need(spark, sf001, tmp_path):
+    root = _fresh(tmp_path, "root")
+    pipeline.refresh(spark, sf001, root)
+    stored, lazy = pipeline.stored_warehouse(spark, root), warehouse_from_exports(spark, sf001)
+    for name in PERIOD_QUERIES:
+        query = getattr(business, name)
+        assert sorted(rows_of(query(stored)), key=repr) == sorted(rows_of(query(lazy)), key=repr), name
+    for name in ("headline_period", "seller_concentration", "top_sellers", "delivery_headline"):
+        plan = getattr(business, name)(stored)._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(year_month" in plan, name
+        assert "fact_order" not in plan, name
+
+
 def test_publish_writes_every_dataset(spark, sf001, tmp_path):
     root = _fresh(tmp_path, "root")
     with pytest.raises(FileNotFoundError):

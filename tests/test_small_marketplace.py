@@ -167,3 +167,25 @@ def test_purchases_outside_the_calendar_are_reported(wh, caplog):
     assert diagnostics.purchases_outside_calendar(wh) == 0
     assert diagnostics.purchases_outside_calendar(replace(wh, calendar=Period.of("2017-03-11", "2017-12-31"))) == 1
     assert "outside the calendar" in caplog.text
+
+
+def test_what_first_orders_of_returning_people_were_like(spark):
+    """u1 returns the same day, u2 after exactly ten days, u3 after eleven; u4 had too little time."""
+    days = {"a1": ("u1", "2017-03-01"), "a0": ("u1", "2017-03-01"), "b1": ("u2", "2017-03-02"), "b2": ("u2", "2017-03-12"), "c1": ("u3", "2017-03-03"), "c2": ("u3", "2017-03-14"), "d1": ("u4", "2017-03-05")}
+    wh = b.warehouse(
+        spark,
+        orders=[b.order(o, f"k{o}", "delivered", f"{day} 10:00:00", f"{day} 20:00:00", "2017-03-03 00:00:00") for o, (_, day) in days.items()],
+        customers=[b.customer(f"k{o}", person, "RJ" if person == "u3" else "SP") for o, (person, _) in days.items()],
+        items=[b.item(o, 1, "p1", "s1", 40, 1) for o in days] + [b.item("a0", 2, "p2", "s1", 30, 1), b.item("a0", 3, "gone", "s1", 30, 1), b.item("a1", 2, "p2", "s1", 900, 1)],
+        products=[b.product("p1", "toys"), b.product("p2", "books")],
+        sellers=[b.seller("s1")],
+        reviews=[b.review("r1", "a0", 5), b.review("r2", "a0", 5), b.review("r3", "a0", 1), b.review("r4", "b1", 5)],
+    )
+    found = {(factor, value): (people, back) for factor, value, people, back, _ in rows(diagnostics.repeat_purchase_diagnostic(wh, window_days=10))}
+    assert found == {
+        ("category", "toys"): (3, 2), ("category", "books"): (1, 1), ("category", None): (1, 1),
+        ("price_band", "100-200"): (1, 1), ("price_band", "0-50"): (2, 1),
+        ("customer_state", "SP"): (2, 2), ("customer_state", "RJ"): (1, 0),
+        ("delivery", "on time"): (2, 2), ("delivery", "late"): (1, 0),
+        ("review_score", "5"): (2, 2), ("review_score", "1"): (1, 1), ("review_score", "none"): (1, 0),
+    }
