@@ -164,12 +164,16 @@ def _current_and_prior(lines: DataFrame, period: Period) -> tuple[F.Column, F.Co
     return scan, cur, prev
 
 
+def _with_month_before(period: Period) -> Period:
+    return Period(shift_back(period, 1).start, period.end)
+
+
 def category_mom_material(
     wh: Warehouse, period: Period = DEFAULT_PERIOD, materiality: float = DEFAULT_MATERIALITY
 ) -> DataFrame:
     """Category revenue against the period shifted back a month, change shown only
     for material categories; one scan with two conditional sums."""
-    lines = _with_category(delivered_lines(wh), wh)
+    lines = _with_category(delivered_lines(wh, _with_month_before(period)), wh)
     scan, cur, prev = _current_and_prior(lines, period)
     cats = lines.where(scan).groupBy("category").agg(cur, prev).where(F.col("cur").isNotNull())
     change = exact_round(F.col("cur") - F.col("prev"), F.col("prev"), 1, num_scale=2, den_scale=2, multiplier=100)
@@ -196,7 +200,7 @@ def category_mom_material(
 
 def category_mom_total(wh: Warehouse, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The total row of the category change table (no threshold, share 100)."""
-    lines = delivered_lines(wh)
+    lines = delivered_lines(wh, _with_month_before(period))
     scan, cur, prev = _current_and_prior(lines, period)
     totals = lines.where(scan).agg(cur, prev)
     return totals.select(
@@ -211,6 +215,8 @@ def category_mom_total(wh: Warehouse, period: Period = DEFAULT_PERIOD) -> DataFr
 
 def _delivered_order_buyers(wh: Warehouse, period: Period | None) -> DataFrame:
     """Delivered orders in ``period`` that have at least one line: (order_id, person)."""
+    if wh.views_by_month:
+        return delivered_lines(wh, period).select("order_id", "customer_unique_id", "purchase_date").distinct()
     orders = delivered_orders(wh, period).select("order_id", "customer_unique_id", "purchase_date")
     with_lines = wh.fact_order_items.select("order_id")
     return orders.join(with_lines, "order_id", "left_semi")
@@ -412,15 +418,15 @@ def worst_sellers(
 
 def cancellation_rates(wh: Warehouse, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Cancelled share of the period's orders, over all orders and over orders with lines."""
-    orders = wh.fact_orders.where(in_period(F.col("purchase_date"), period)).select("order_id", "order_status")
-    # Orders of the period that have a line: semi join first, so only the period's
-    # lines are de-duplicated, on the same order_id partitioning as the final join.
-    with_lines = (
-        wh.fact_order_items.select("order_id")
-        .join(orders.select("order_id"), "order_id", "left_semi")
-        .distinct()
-        .withColumn("_has_lines", F.lit(True))
-    )
+    if wh.views_by_month:
+        selected = Slicer(wh, Filters(period=period))
+        orders, lines = selected.orders().select("order_id", "order_status"), selected.lines().select("order_id")
+    else:
+        orders = wh.fact_orders.where(in_period(F.col("purchase_date"), period)).select("order_id", "order_status")
+        # Semi join first, so only the period's lines are de-duplicated, on the same
+        # order_id partitioning as the final join.
+        lines = wh.fact_order_items.select("order_id").join(orders.select("order_id"), "order_id", "left_semi")
+    with_lines = lines.distinct().withColumn("_has_lines", F.lit(True))
     flagged = orders.join(with_lines, "order_id", "left")
     cancelled = F.col("order_status").isin(*CANCELLED_STATUSES)
     has_lines = F.col("_has_lines").isNotNull()

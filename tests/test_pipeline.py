@@ -62,7 +62,7 @@ def test_period_queries_read_the_months_they_need(spark, sf001, tmp_path):
     for name in PERIOD_QUERIES:
         query = getattr(business, name)
         assert sorted(rows_of(query(stored)), key=repr) == sorted(rows_of(query(lazy)), key=repr), name
-    for name in ("headline_period", "seller_concentration", "top_sellers", "delivery_headline"):
+    for name in set(PERIOD_QUERIES) - {"worst_sellers"}:
         plan = getattr(business, name)(stored)._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(year_month" in plan, name
         assert "fact_order" not in plan, name
