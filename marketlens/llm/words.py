@@ -26,12 +26,13 @@ BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
 #: What tokenizers take for white space. Python also counts U+001C to U+001F.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Unicode has letters and numbers up to here only.
-LAST_LETTER = 0x3FFFF
+LAST_LETTER = 0x33FFF
 
 
-def newer_characters(category: str, last: int) -> set[str]:
-    """Characters up to `last` that only the tokenizer library's newer tables put in the category."""
-    unknown = "".join(c for c in map(chr, range(min(last, LAST_LETTER) + 1)) if unicodedata.category(c) == "Cn")
+@cache
+def newer_characters(category: str) -> set[str]:
+    """Characters that only the tokenizer library's newer tables put in the category."""
+    unknown = "".join(c for c in map(chr, range(LAST_LETTER + 1)) if unicodedata.category(c) == "Cn")
     found = Split(Regex(rf"\p{{{category}}}+"), "removed", invert=True).pre_tokenize_str(unknown)
     return {character for piece, _ in found for character in piece}
 
@@ -42,7 +43,7 @@ def character_class(category: str, last: int) -> str:
 
     `Cn` stands for the characters that this Python doesn't know.
     """
-    newer = newer_characters(category, last) if category != "Cn" else set()
+    newer = newer_characters(category) if category != "Cn" else set()
     ranges: list[list[int]] = []
     for code in range(last + 1):
         if unicodedata.category(chr(code)).startswith(category) or chr(code) in newer:
