@@ -35,8 +35,9 @@ from marketlens.llm.words import slices_of
 SIMILAR = 80
 #: Bytes of text split into words in one go.
 RUN = 1 << 22
-#: Counters that tell common shingles from rare ones, and the least count that a task reports.
-COUNTERS, COMMON = 1 << 22, 8
+#: Counters that tell common shingles from rare ones, how many of them are summed up together,
+#: and the least count that a task reports.
+COUNTERS, SUMMED, COMMON = 1 << 22, 1 << 12, 8
 #: Bands of smaller sets have partitions of one possible shingle each, and the smallest ones pairs.
 PARTITIONED, PAIRED = 64, 16
 #: Signatures that a task sends at once, and words of the corpus for each block of signatures.
@@ -65,6 +66,33 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             start = end + 1
 
 
+def listed_counts(counts: np.ndarray) -> tuple[list[int], list[bytes]]:
+    """The counters of common shingles, as packed lists of places and counts, and each list's number."""
+    common = np.flatnonzero(counts >= COMMON)
+    lists, starts = np.unique(common // SUMMED, return_index=True)
+    pairs = np.stack((common % SUMMED, counts[common]), axis=1)
+    return lists.tolist(), [part.tobytes() for part in np.split(pairs, starts[1:])] if len(lists) else []
+
+
+def common_levels(counted: DataFrame) -> np.ndarray:
+    """How common the shingles of each counter are, in one byte: eight levels to every doubling.
+
+    `counted` has the packed lists of all tasks (`sketch`) by their number (`counter`). They
+    are summed up where they are, so that only the levels reach the driver.
+    """
+
+    def sum_up(lists: pa.Table) -> pa.Table:
+        pairs = np.frombuffer(b"".join(lists["sketch"].to_pylist()), np.int64).reshape(-1, 2)
+        sums = np.bincount(pairs[:, 0], pairs[:, 1], SUMMED)
+        levels = np.minimum(8 * np.log2(1 + sums), 255).astype(np.uint8)
+        return pa.table({"counter": lists["counter"].slice(0, 1), "levels": pa.array([levels.tobytes()], pa.binary())})
+
+    levels = np.zeros((COUNTERS // SUMMED, SUMMED), np.uint8)
+    for row in counted.groupBy("counter").applyInArrow(sum_up, "counter long, levels binary").collect():
+        levels[row["counter"]] = np.frombuffer(row["levels"], np.uint8)
+    return levels.reshape(-1)
+
+
 def signatures(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The PartEnum signatures of one sorted set, given how common each hash value is."""
     size, found = len(shingles), []
@@ -127,22 +155,19 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, text: str = "text"
                 np.add.at(counts, shingles & np.uint64(COUNTERS - 1), 1)
             none = pa.nulls(len(nodes), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), none, pa.array(sketches, pa.binary())], names)
-        common = np.flatnonzero(counts >= COMMON)
-        if kind is not None and len(common):
-            none = pa.nulls(len(common), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(common), kind), none, pa.array(counts[common]), pa.array(common), pa.nulls(len(common), pa.binary())], names)
+        lists, packed_counts = listed_counts(counts)
+        if kind is not None and lists:
+            none = pa.nulls(len(lists), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(lists), kind), none, none, pa.array(lists, pa.int64()), pa.array(packed_counts, pa.binary())], names)
 
     schema = StructType([StructField("key", rows.schema["key"].dataType), *(StructField(name, LongType()) for name in ("node", "size", "counter")), StructField("sketch", BinaryType())])
-    measured = stored(rows.mapInArrow(measure, schema))
-    common = measured.where("counter is not null").groupBy("counter").agg(F.sum("size").alias("n")).collect()
-    places, times = (np.array([row[i] for row in common], np.int64) for i in range(2))
+    measured = written(rows.mapInArrow(measure, schema), "shingle-sets")
+    counts = common_levels(measured.where("counter is not null").select("counter", "sketch"))
     found = measured.where("counter is null").drop("counter")
-    nodes = stored(found.where("size > 0").groupBy("node", "size").agg(F.min("key").alias("first_key"), F.first("sketch").alias("sketch")))
+    nodes = written(found.where("size > 0").groupBy("node", "size").agg(F.min("key").alias("first_key"), F.first("sketch").alias("sketch")), "distinct-sets")
     blocks = 64 + (nodes.agg(F.sum("size")).first()[0] or 0) // WORDS_PER_BLOCK
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        counts[places] = times
         seen: set[int] = set()
         signed: list[tuple[np.ndarray, int]] = []
 
@@ -180,7 +205,7 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, text: str = "text"
         often = np.concatenate((again, [False])) | np.concatenate(([False], again))
         return [keys[often], owners[often]]
 
-    groups = stored(by_block(rows.select("text"), sign, shared, ["signature", "node"], 2))
+    groups = written(by_block(rows.select("text"), sign, shared, ["signature", "node"], 2), "signature-groups")
     links = _verified_links(rows, nodes, groups, shingle_words)
     linked = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = linked.groupBy("component").agg(F.min("first_key").alias("component_id"))
@@ -228,7 +253,7 @@ def _verified_links(rows: DataFrame, nodes: DataFrame, groups: DataFrame, shingl
     links = similar_pairs(near.where("node != b").select(F.col("node").alias("a"), "b"))
     # Then with the closest one that is still apart, and at last with all of those.
     for closest in (True, False):
-        left = stored(_labelled(groups, links))
+        left = written(_labelled(groups, links), "groups-apart")
         sizes = left.groupBy("signature").agg(F.count("*").alias("sets"))
         small = left.join(sizes.where(F.col("sets") <= FEW), "signature").drop("sets")
         one, other = small.toDF("signature", "a", "of_a"), small.toDF("signature", "b", "of_b")

@@ -60,3 +60,14 @@ def test_similar_sets_share_a_signature():
 
 def test_no_documents(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_common_shingles_reach_the_driver_in_few_rows(spark, monkeypatch):
+    # Made-up texts: nine copies of one long text make each of its 12,000 shingles common.
+    text = " ".join(f"w{i}" for i in range(12_004))
+    documents = spark.createDataFrame([(i, text) for i in range(9)], "doc_id long, text string").coalesce(1)
+    collected, collect = [], type(documents).collect
+    monkeypatch.setattr(type(documents), "collect", lambda frame: collected.append(collect(frame)) or collected[-1])
+    grouped = near_copies(documents)
+    assert max(map(len, collected)) <= 1024
+    assert {tuple(row) for row in grouped.select("n_shingles", "component_id").toLocalIterator()} == {(12_000, 0)}
