@@ -95,7 +95,7 @@ def seller_review_words(
     comments; as the latter has one denominator, whole numbers decide the order exactly.
     Sellers need ``min_reviews`` different reviews, with or without a message.
     """
-    bridge = Slicer(wh, filters).bridge(["seller_id"]).select("seller_id", "order_id")
+    bridge = Slicer(wh, filters).bridge(["seller_id"], columns=("order_id",))
     reviewed = bridge.join(wh.fact_reviews.select("order_id", "review_id"), "order_id")
     sellers = reviewed.groupBy("seller_id").agg(F.count_distinct("review_id").alias("reviews")).where(F.col("reviews") >= min_reviews).select("seller_id")
 
