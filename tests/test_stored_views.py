@@ -1,13 +1,20 @@
-"""The reporting rows that a refresh stores."""
+"""Reports over the stored reporting rows: same figures as over the planned facts, and orders
+and reviews counted without moving rows between tasks by order id."""
 
 import pytest
 
 from marketlens.operators.staging import stage
 from marketlens.operators.warehouse import build_warehouse
-from marketlens.plans import pipeline
+from marketlens.params import Filters
+from marketlens.plans import pipeline, reports
+from marketlens.plans.measures import Settings, kpi_table
+from marketlens.plans.slicing import slice_category
 from tests import builders as b
 from tests.conftest import assert_same_rows, rows_of
 
+MEASURES = ["total_revenue", "total_orders", "active_customers", "repeat_customers", "seller_review_count", "avg_seller_review_score",
+            "seller_cancellation_rate", "reviewed_orders", "average_review_score"]
+
 
 @pytest.fixture(scope="module")
 def warehouses(spark, tmp_path_factory):
@@ -29,11 +36,40 @@ def warehouses(spark, tmp_path_factory):
     return build_warehouse(spark, staged), pipeline.build_warehouse_layer(store, staged)[0]
 
 
+@pytest.mark.parametrize("by, slicers", [
+    ([], {}),
+    ([], {"categories": ("brinquedos",)}),
+    (["category"], {}),
+    (["category"], {"seller_states": ("RJ",)}),
+    (["seller_id", "seller_state"], {"seller_states": ("RJ",)}),
+    (["seller_state"], {}),
+    (["year_month", "customer_state"], {}),
+])
+def test_stored_rows_give_the_figures_of_the_facts(warehouses, by, slicers):
+    planned, stored = (rows_of(kpi_table(wh, MEASURES, by, Filters(**slicers), Settings(min_reviews=1))) for wh in warehouses)
+    assert_same_rows(stored, planned)
+    assert planned
+
+
+def test_a_sliced_warehouse_still_counts_each_order_once(warehouses):
+    planned, stored = (rows_of(kpi_table(slice_category(wh, ["brinquedos"]), MEASURES, [], Filters())) for wh in warehouses)
+    assert stored == planned
+    assert stored[0][1] == 2
+
+
 def test_views_keep_orders_without_lines_and_repeated_lines(warehouses):
     for planned, stored in zip(*(wh.views().values() for wh in warehouses)):
         assert_same_rows(rows_of(stored.select(*planned.columns)), rows_of(planned))
 
 
+@pytest.mark.parametrize("dataset", ["category_detail", "category_cards", "executive_monthly", "delivery_cards", "delivery_review_cards", "seller_cards", "seller_quality"])
+def test_stored_reports_move_no_rows_by_order(warehouses, dataset):
+    plan = reports.REPORT_DATASETS[dataset](warehouses[1], Filters(), Settings())._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange " in line]
+    assert exchanges
+    assert not [line for line in exchanges if "order_id" in line]
+
+
 def test_a_refresh_shuffles_no_rows_by_month(warehouses, spark, tmp_path):
     written = pipeline.LayerStore(spark, str(tmp_path)).write(
         "warehouse", "spread", spark.range(0, 100, 1, 4).selectExpr("id", "id % 2 AS year_month"), partition_by=["year_month"]
