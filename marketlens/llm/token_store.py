@@ -9,6 +9,7 @@ in the whole sequence of ids.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import unicodedata
@@ -21,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from marketlens.llm.words import TextPattern, WordTable, byte_letters, runs_of, sums_by, unassigned
+from marketlens.llm.words import UNKNOWN, WORDS, WordTable, byte_letters, character_kinds, code_points, distinct_words, runs_of, sums_by
 
 BYTES_PER_PASS = 1 << 20
 OWN_COLUMNS = ("part", "start", "n_tokens", "ids")
@@ -44,32 +46,40 @@ class TextEncoder:
         self.specials = [token["content"] for token in described["added_tokens"]]
         steps = (described["pre_tokenizer"] or {}).get("pretokenizers", [])
         normal = [step["type"] for step in (described["normalizer"] or {}).get("normalizers", [])]
-        by_word = (
+        self.by_word = (
             [step["type"] for step in steps] == ["Split", "ByteLevel"]
             and (steps[0]["behavior"], steps[0]["invert"], steps[1]["use_regex"]) == ("Removed", True, False)
-            and r"\s" in steps[0]["pattern"].get("Regex", "")
+            and steps[0]["pattern"] == {"Regex": WORDS}
+            and bool(described["model"].get("end_of_word_suffix"))
             and normal == ["NFC", "Replace", "Lowercase"]
             and described["normalizer"]["normalizers"][1]["pattern"] == {"Regex": r"\s+"}
         )
-        self.word = TextPattern(steps[0]["pattern"]["Regex"]) if by_word else None
-        self.model, self.letters = self.tokenizer.model, byte_letters()
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = CharDelimiterSplit(" ")
+        self.letters = "".join((byte_letters() | {ord(" "): " "}).values())
+        if self.by_word:
+            vocabulary, suffix = described["model"]["vocab"], described["model"]["end_of_word_suffix"]
+            self.last = np.zeros(1 + max(vocabulary.values()), bool)
+            self.last[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self.table = WordTable(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        tokens = [self.model.tokenize(word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)) for word in words]
-        return np.array([token.id for of_word in tokens for token in of_word], np.int32), np.fromiter(map(len, tokens), np.int32, len(tokens))
+        """The ids of all words, encoded in one go; the last one of each word tells that it is."""
+        letters = codecs.charmap_decode(" ".join(words).encode("utf-8"), "strict", self.letters)[0]
+        ids = np.array(self.words.encode_batch_fast([letters], add_special_tokens=False)[0].ids, np.int32)
+        return ids, np.diff(np.flatnonzero(self.last[ids]), prepend=-1)
 
     def _splits(self, text: str) -> bool:
-        if self.word is None or any(special in text for special in self.specials):
+        if not self.by_word or any(special in text for special in self.specials):
             return False
-        return text.isascii() or "Σ" not in text and not unassigned().for_text(text).search(text)
+        return text.isascii() or "Σ" not in text and not (character_kinds()[code_points(text)] == UNKNOWN).any()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number of each text's ids."""
         whole = {at: text for at, text in enumerate(texts) if not self._splits(text)}
-        words = [[] if at in whole else self.word.findall(unicodedata.normalize("NFC", text).lower()) for at, text in enumerate(texts)]
-        ids, lengths = self.table.look_up([word for of_text in words for word in of_text])
-        counts = sums_by(np.fromiter(map(len, words), np.int64, len(words)), lengths)
+        words, places, of_text = distinct_words(["" if at in whole else unicodedata.normalize("NFC", text).lower() for at, text in enumerate(texts)])
+        ids, lengths = self.table.look_up(words, places)
+        counts = sums_by(of_text, lengths)
         if not whole:
             return ids, counts
         parts = np.split(ids, np.cumsum(counts)[:-1])

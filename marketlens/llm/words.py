@@ -27,6 +27,11 @@ BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Unicode has letters and numbers up to here only.
 LAST_LETTER = 0x33FFF
+#: Kinds of characters that words consist of; `UNKNOWN` ones are settled by a tokenizer only.
+SPACE, LETTER, NUMBER, MARK, UNKNOWN = range(5)
+#: The pattern by which `distinct_words` splits texts.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
 @cache
@@ -39,11 +44,8 @@ def newer_characters(category: str) -> set[str]:
 
 @cache
 def character_class(category: str, last: int) -> str:
-    """The inside of a regular expression's class: the category's code points up to `last`.
-
-    `Cn` stands for the characters that this Python doesn't know.
-    """
-    newer = newer_characters(category) if category != "Cn" else set()
+    """The inside of a regular expression's class: the category's code points up to `last`."""
+    newer = newer_characters(category)
     ranges: list[list[int]] = []
     for code in range(last + 1):
         if unicodedata.category(chr(code)).startswith(category) or chr(code) in newer:
@@ -55,7 +57,7 @@ def character_class(category: str, last: int) -> str:
 
 
 class TextPattern:
-    r"""A pattern with `\p{L}`, `\p{N}`, `\p{Cn}` (unassigned) and `\s` as tokenizers read them.
+    r"""A pattern with `\p{L}`, `\p{N}` and `\s` as tokenizers read them.
 
     Python looks up characters of 16 bits in a table but others range by range, so texts
     without any of those get a pattern without their ranges.
@@ -80,9 +82,50 @@ class TextPattern:
 
 
 @cache
-def unassigned() -> TextPattern:
-    """Characters whose category this Python doesn't know but a newer library may."""
-    return TextPattern(r"\p{Cn}")
+def character_kinds() -> np.ndarray:
+    """The kind of every code point. A newer library may know those that are `UNKNOWN` here."""
+    known = {"L": LETTER, "N": NUMBER}
+    kinds = np.full(0x110000, UNKNOWN, np.uint8)
+    for code in range(LAST_LETTER + 1):
+        category = unicodedata.category(chr(code))
+        if category != "Cn":
+            kinds[code] = known.get(category[0], MARK)
+    kinds[[ord(character) for character in WHITE_SPACE]] = SPACE
+    return kinds
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+
+
+def distinct_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of all texts, each word's place among them, and how many each text has.
+
+    Words are what `WORDS` finds in texts without `UNKNOWN` characters.
+    """
+    # The blanks at the end leave room to look for endings.
+    letters = code_points("\n".join([*texts, "\n\n"]))
+    kinds = character_kinds()[letters]
+    starts = kinds == NUMBER
+    starts[1:] |= kinds[1:] != kinds[:-1]
+    starts[0] = True
+    apostrophes = np.flatnonzero((letters == ord("'")) & starts)
+    for ending in ENDINGS:
+        found = apostrophes
+        for place, letter in enumerate(ending, 1):
+            found = found[letters[found + place] == ord(letter)]
+        starts[found + 1] = False
+        starts[found + 1 + len(ending)] = True
+    inside = kinds != SPACE
+    starts &= inside
+    inner = letters[inside]
+    # Short strings are quicker to tell apart, so the words are looked up in UTF-8.
+    widths = 1 + (inner > 0x7F).view(np.uint8) + (inner > 0x7FF) + (inner > 0xFFFF)
+    offsets = np.append(0, np.cumsum(widths, dtype=np.int64))[np.append(np.flatnonzero(starts[inside]), len(inner))]
+    data = pa.py_buffer(inner.tobytes().decode("utf-32-le").encode())
+    words = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), data]).dictionary_encode()
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    return words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(), np.diff(np.searchsorted(np.flatnonzero(starts), ends), prepend=0)
 
 
 def byte_letters() -> dict[int, str]:
@@ -122,8 +165,8 @@ class WordTable:
         self.lengths = np.zeros(0, np.int32)
         self.starts = np.zeros(0, np.int64)
 
-    def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The words' arrays end to end, and the length of each."""
+    def look_up(self, words: list[str], places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The words' arrays end to end, and the length of each; with `places`, of the words at these."""
         if len(self.numbers) > self.keep:
             self._clear()
         if WordTable.in_use is not self:
@@ -137,6 +180,8 @@ class WordTable:
             self.lengths = np.concatenate((self.lengths, lengths.astype(np.int32)))
             self.starts = np.cumsum(self.lengths, dtype=np.int64) - self.lengths
             self.numbers.new = []
+        if places is not None:
+            at = at[places]
         lengths = self.lengths[at]
         ends = np.cumsum(lengths, dtype=np.int64)
         shift = np.repeat(self.starts[at] - ends + lengths, lengths)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlens.llm import decontamination, language, mixing, quality, secrets, shards, simhash, token_counts, token_store
+from marketlens.llm import decontamination, language, mixing, quality, secrets, shards, simhash, token_counts, token_store, words
 from marketlens.llm.common import new_folder
 
 ODD_TEXTS = [None, "", "   ", "one", "one", "a\nb\tc", "x" * 70_000, "word " * 20_000, "🙂 日本語 ½ Ⅷ", "don't  stop<|endoftext|> now", "'S ΟΔΟΣ ͸"]
@@ -89,6 +89,19 @@ def test_white_space_and_new_characters_are_read_as_the_library_reads_them():
             assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
 
 
+def test_each_distinct_word_is_looked_up_once(monkeypatch):
+    marks = ["'s", "'RE", "'ll", "'", "''", "a", "é", "日本", " ", "\n", "\u2003", "12", "½", "!", "\u0300", "🙂", "<", "/w>"]
+    choose = random.Random(8)
+    texts = ["", *("".join(choose.choices(marks, k=choose.randint(1, 12))) for _ in range(2000)), "the same words, the same words " * 50]
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    looked_up, look_up = [], words.WordTable.look_up
+    monkeypatch.setattr(words.WordTable, "look_up", lambda table, found, *places: looked_up.append(found) or look_up(table, found, *places))
+    ids, lengths = token_store.TextEncoder(definition).encode(texts)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == [found.ids for found in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    assert len(looked_up[0]) == len(set(looked_up[0]))
+
+
 def test_token_counts_answer_budget_questions(spark, odd_documents):
     counted = token_counts.count_prefix_tokens(odd_documents, tokenizer("byte_bpe_50k.json"))
     column = F.col("prefix_tokens")
