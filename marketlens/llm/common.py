@@ -5,8 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import BooleanType
 
 
 def use_checkpoint_folder(spark: SparkSession) -> None:
@@ -48,6 +52,30 @@ def sent_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MOST_SENT else rows
 
 
+#: Bits that tell wanted keys from others, and how many `bitmap_construct_agg` puts in one row.
+WANTED_BITS, ROW_BITS = 1 << 25, 1 << 15
+
+
+def likely_wanted(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows without most of those whose key isn't in the only column of `wanted`.
+
+    A join with the wanted keys finds the same rows as before, but fewer of them go through
+    its shuffle. Tasks get one bit for each hash value, however many keys there are.
+    """
+    bit = F.pmod(F.xxhash64(wanted.columns[0]), F.lit(WANTED_BITS))
+    table = np.zeros((WANTED_BITS // ROW_BITS, ROW_BITS // 8), np.uint8)
+    for row in wanted.groupBy(F.floor(bit / ROW_BITS).alias("row")).agg(F.bitmap_construct_agg(bit % ROW_BITS).alias("bits")).collect():
+        table[row["row"]] = np.frombuffer(row["bits"], np.uint8)
+    bits = rows.sparkSession.sparkContext.broadcast(table.ravel())
+
+    @arrow_udf(BooleanType())
+    def marked(places: pa.Array) -> pa.Array:
+        at = places.to_numpy()
+        return pa.array(bits.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
+
+    return rows.where(marked(F.pmod(F.xxhash64(key), F.lit(WANTED_BITS))))
+
+
 def identity(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Column:
     """The key, NULLs ordered last, and for documents without one a digest of the text."""
     digest = F.when(documents[key].isNull(), F.coalesce(F.md5(documents[text].cast("binary")), F.lit("")))

@@ -26,7 +26,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
 
 from marketlens.llm.blocks import by_block, packed
-from marketlens.llm.common import stored, written
+from marketlens.llm.common import likely_wanted, stored, written
 from marketlens.llm.graph import connected_components
 from marketlens.llm.phrases import mixed, split_words
 from marketlens.llm.words import slices_of
@@ -222,8 +222,9 @@ def _verified_links(rows: DataFrame, nodes: DataFrame, groups: DataFrame, shingl
     in their middle. Sets of a group that are still apart then are compared with one another,
     those of large groups by sketches first.
     """
-    candidates = groups.select("node").distinct().join(nodes, "node")
-    texts = written(rows.join(candidates, F.col("key") == F.col("first_key")).select("node", "text"), "similar-texts")
+    candidates = stored(groups.select("node").distinct().join(nodes, "node").select("node", "first_key"))
+    shared = likely_wanted(rows, "key", candidates.select("first_key"))
+    texts = written(shared.join(candidates, F.col("key") == F.col("first_key")).select("node", "text"), "similar-texts")
 
     @arrow_udf(BooleanType())
     def alike(first: pa.Array, second: pa.Array) -> pa.Array:
@@ -241,7 +242,8 @@ def _verified_links(rows: DataFrame, nodes: DataFrame, groups: DataFrame, shingl
         both = pairs.distinct().join(sketches.toDF("a", "size_a", "sketch_a"), "a").join(sketches.toDF("b", "size_b", "sketch_b"), "b")
         near = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * SIMILAR
         likely = stored(both.where(near).where(close("sketch_a", "sketch_b", F.col("size_a") + F.col("size_b"))).select("a", "b"))
-        compared = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        first, second = (likely_wanted(texts, "node", likely.select(side)).toDF(side, f"text_{side}") for side in ("a", "b"))
+        compared = likely.join(first, "a").join(second, "b")
         return stored(compared.where(alike("text_a", "text_b")).select("a", "b"))
 
     # A set's signatures are common if it is close to the middle of its near copies.

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from marketlens.llm import similarity
+from marketlens.llm.common import likely_wanted
 from marketlens.llm.similarity import near_copies
 
 
@@ -71,3 +72,10 @@ def test_common_shingles_reach_the_driver_in_few_rows(spark, monkeypatch):
     grouped = near_copies(documents)
     assert max(map(len, collected)) <= 1024
     assert {tuple(row) for row in grouped.select("n_shingles", "component_id").toLocalIterator()} == {(12_000, 0)}
+
+
+def test_few_rows_without_a_partner_are_left_for_a_join(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 0, null, id) as key", "cast(id as string) as text")
+    wanted = rows.where("key is null or key % 100 = 0").select("key")
+    left = {row.key for row in likely_wanted(rows, "key", wanted).collect()}
+    assert left >= {row.key for row in wanted.collect()} and len(left) < 250
